@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from murmur.functions.fuzzy import lcs_lengths
 from murmur.functions.pii import mask_pii_intake, mask_pronouns
 from murmur.functions.text import strip_non_alphanumeric, strip_whitespace
 
@@ -93,22 +93,7 @@ def english_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def lcs_length(a: str, b: str) -> int:
-    """Longest common subsequence length (dynamic programming over two short strings)."""
-    if not a or not b:
-        return 0
-    prev = [0] * (len(b) + 1)
-    for ch in a:
-        cur = [0] * (len(b) + 1)
-        for j, other in enumerate(b, start=1):
-            cur[j] = prev[j - 1] + 1 if ch == other else max(prev[j], cur[j - 1])
-        prev = cur
-    return prev[-1]
-
-
-@F.pandas_udf(T.IntegerType())
-def _lcs_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([lcs_length(x, y) for x, y in zip(a, b)], dtype="int32")
+_lcs_udf = F.pandas_udf(lcs_lengths, T.IntegerType())
 
 
 def fuzzy_score(a: Column, b: Column, lcs: Column) -> Column:
