@@ -45,18 +45,15 @@ def conform_schema(df: DataFrame) -> DataFrame:
 def length_outliers(df: DataFrame, max_length: int = MAX_LENGTH, col: str = "complaint") -> DataFrame:
     """Rows longer than ``max_length`` code points, with the count and percent of all rows.
 
-    The totals come from one aggregate that is cross-joined as a single row (broadcast).
+    The totals are scalar subqueries over the same input.
     """
     n = code_point_length(F.col(col))
-    totals = df.agg(
-        F.count_if(F.coalesce(n > max_length, F.lit(False))).alias("n_outliers"),
-        F.count("*").alias("n_rows"),
-    ).select(
-        "n_outliers",
-        (F.col("n_outliers") * 100.0 / F.col("n_rows")).alias("pct_outliers"),
+    n_out = df.agg(F.count_if(F.coalesce(n > max_length, F.lit(False)))).scalar()
+    n_rows = df.agg(F.count("*")).scalar()
+    return df.where(n > max_length).select(
+        "complaint_id", n.cast("int").alias("complaint_length"),
+        n_out.alias("n_outliers"), (n_out * 100.0 / n_rows).alias("pct_outliers"),
     )
-    rows = df.where(n > max_length).select("complaint_id", n.cast("int").alias("complaint_length"))
-    return rows.crossJoin(F.broadcast(totals))
 
 
 def drop_length_outliers(df: DataFrame, max_length: int = MAX_LENGTH, col: str = "complaint") -> DataFrame:
@@ -306,9 +303,9 @@ def detect_anomalies(batch: DataFrame, expectations: DataFrame, min_domain_share
         .where(F.col("n_rows") / F.col("_nn") > min_domain_share)
         .select("column_name", F.lit("out_of_domain").alias("kind"), "n_rows")
     )
-    total = stats.select(F.col("_n").alias("_total"))
+    total = batch.agg(F.count("*")).scalar()
     found = reduce(DataFrame.unionByName, [schema_rows, null_rows, ood])
-    return found.crossJoin(F.broadcast(total)).select(
+    return found.select(
         "column_name", "kind", F.col("n_rows").cast("bigint").alias("n_rows"),
-        (F.col("n_rows") / F.col("_total")).alias("share"),
+        (F.col("n_rows") / total).alias("share"),
     )

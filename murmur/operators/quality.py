@@ -77,14 +77,14 @@ def parse_iso_date(c: Column) -> Column:
 
 def parse_dates(df: DataFrame, col: str = "date_sent_to_company", strict: bool = True) -> DataFrame:
     """Parse the sent date. With ``strict``, any non-NULL value that does not parse makes
-    the result empty: the rows are guarded by a one-row count of bad values, joined as a
-    broadcast, so the check runs inside the same distributed plan."""
+    the result empty: the rows are guarded by a scalar subquery counting bad values, so
+    the check runs inside the same distributed plan."""
     parsed = parse_iso_date(F.col(col))
     out = df.withColumn(col, parsed)
     if not strict:
         return out
-    bad = df.agg(F.count_if(F.col(col).isNotNull() & parsed.isNull()).alias("_bad"))
-    return out.crossJoin(F.broadcast(bad)).where(F.col("_bad") == 0).drop("_bad")
+    bad = df.agg(F.count_if(F.col(col).isNotNull() & parsed.isNull())).scalar()
+    return out.where(bad == 0)
 
 
 def drop_future_dates(df: DataFrame, as_of=None, col: str = "date_received") -> DataFrame:
