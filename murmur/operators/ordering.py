@@ -44,6 +44,8 @@ def key_bucket(df: DataFrame, key: str, n_buckets: int, out_col: str = "_bucket"
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * n_buckets)))) if probs else []
     splits = [-math.inf] + [float(c) for c in cuts if c is not None] + [math.inf]
+    if len(splits) < 3:
+        return df.withColumn(out_col, F.lit(0.0))
     keyed = df.withColumn("_key_d", F.col(key).cast("double"))
     out = Bucketizer(splits=splits, inputCol="_key_d", outputCol=out_col, handleInvalid="keep").transform(keyed)
     return out.drop("_key_d")
@@ -87,3 +89,31 @@ def global_positions(df: DataFrame, key: str, out_col: str = "position", n_rows:
     keyed = key_bucket(df, key, buckets).withColumn("_one", F.lit(1))
     pos = running_before(keyed, [], "_bucket", [key], "_one")
     return pos.withColumn(out_col, F.col("_before") + 1).drop("_bucket", "_one", "_before")
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str = "_max_before",
+                       n_buckets: int | None = None) -> DataFrame:
+    """Add ``out_col``: the largest ``value_col`` among rows strictly earlier in
+    ``order_col`` order (NULL for the first). Buckets are ranges of the order value, so
+    equal order values share a bucket; the prefix over earlier buckets is computed on the
+    per-bucket maxima, the rest by a range window inside the bucket."""
+    n = n_buckets or 2 ** (bucket_bits(df.count()) - 1)
+    keyed = df.withColumn("_ord", F.unix_micros(F.col(order_col).cast("timestamp")) if _is_time(df, order_col)
+                          else F.col(order_col).cast("long"))
+    keyed = key_bucket(keyed, "_ord", n)
+    per_bucket = keyed.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
+    prefix = per_bucket.withColumn(
+        "_prefix", F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_bucket", "_prefix")
+    inside = F.max(value_col).over(
+        Window.partitionBy("_bucket").orderBy("_ord").rangeBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        keyed.join(F.broadcast(prefix), "_bucket")
+        .withColumn(out_col, F.greatest(F.col("_prefix"), inside))
+        .drop("_bucket", "_prefix", "_ord")
+    )
+
+
+def _is_time(df: DataFrame, col: str) -> bool:
+    return df.schema[col].dataType.typeName() in ("timestamp", "timestamp_ntz", "date")
