@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from murmur.functions.text import col_of, is_blank, remove_newlines
+from murmur.functions.text import col_of
 
 # Frequent function words per language (lower case). The lists avoid words that are
 # common in more than one of these languages, so a hit is evidence for one language.
@@ -42,34 +42,64 @@ FUNCTION_WORDS = {
     ],
 }
 
-SCRIPT_CODES = [
-    ("HI", r"\p{InDevanagari}"),
-    ("AR", r"\p{InArabic}"),
-    ("RU", r"\p{InCyrillic}"),
-    ("ZH", r"\p{IsHan}"),
-]
+# Runs of Devanagari and of Latin letters; a text with at least as many Devanagari runs
+# (words) as Latin ones is Hindi. Counting runs costs one match per word.
+_DEVANAGARI_RUN = r"\p{InDevanagari}+"
+_LATIN_RUN = r"[A-Za-z\x{C0}-\x{24F}]+"
+# Lower-case Latin word pieces used for function-word scoring.
+_NOT_LATIN_LOWER = r"[^a-z\x{DF}-\x{FF}]+"
+# Newline characters removed before judging, and the characters Python treats as
+# whitespace (used for the blank test without a regex).
+_NEWLINES = "\r\n"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+_ALL_WORDS = [w for words in FUNCTION_WORDS.values() for w in words]
+_WORD_LANGUAGE = {w: code for code, words in FUNCTION_WORDS.items() for w in words}
 
-_LATIN = r"\p{IsLatin}"
 
+def _function_word_language(text: Column) -> Column:
+    """Language with the most distinct function words in the text, NULL when none.
 
-def _count(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern))
+    The distinct hits are folded into per-language counts by one ``aggregate``, whose
+    finish step picks the winner (earlier languages win ties); every costly
+    sub-expression appears once, so it is evaluated once per row.
+    """
+    hits = F.array_intersect(F.split(F.lower(text), _NOT_LATIN_LOWER, -1), F.array(*[F.lit(w) for w in _ALL_WORDS]))
+    lookup = F.create_map(*[x for w, code in _WORD_LANGUAGE.items() for x in (F.lit(w), F.lit(code))])
+    codes = list(FUNCTION_WORDS)
+    zero = F.struct(*[F.lit(0).alias(code) for code in codes])
+
+    def merge(acc, word):
+        lang = F.element_at(lookup, word)
+        return F.struct(*[(acc[code] + F.when(lang == code, 1).otherwise(0)).alias(code) for code in codes])
+
+    def finish(acc):
+        top = F.greatest(*[acc[code] for code in codes])
+        pick = F.when(top == 0, F.lit(None).cast("string"))
+        for code in codes:
+            pick = pick.when(acc[code] == top, F.lit(code))
+        return pick
+
+    return F.aggregate(hits, zero, merge, finish)
 
 
 def detect_language(c: str | Column) -> Column:
-    """Upper-case language code of a text: 'EN', 'HI', 'FR', 'ES', 'DE', ..., or 'UND'."""
-    text = remove_newlines(col_of(c))
-    latin = _count(text, _LATIN)
-    tokens = F.split(F.lower(text), r"[^\p{L}\p{M}]+", -1)
-    result = F.when(text.isNull() | is_blank(text), F.lit("UND"))
-    for code, pattern in SCRIPT_CODES:
-        n = _count(text, pattern)
-        result = result.when((n > 0) & (n >= latin), F.lit(code))
-    scores = [
-        (code, F.size(F.array_intersect(tokens, F.array(*[F.lit(w) for w in words]))))
-        for code, words in FUNCTION_WORDS.items()
-    ]
-    best = F.greatest(*[s for _, s in scores])
-    for code, score in scores:
-        result = result.when((best > 0) & (score == best), F.lit(code))
-    return result.otherwise(F.lit("UND"))
+    """Upper-case language code of a text: 'EN', 'HI', 'FR', 'ES', 'DE', or 'UND'.
+
+    Blank or NULL text is 'UND'. Text with at least as many Devanagari words as Latin
+    ones is 'HI'. Otherwise the function-word vote decides, on the text with its line
+    breaks removed; 'UND' when no function word occurs.
+    """
+    raw = col_of(c)
+    blank = F.coalesce(F.length(F.translate(raw, WHITESPACE_CHARS, "")) == 0, F.lit(True))
+    deva = F.regexp_count(raw, F.lit(_DEVANAGARI_RUN))
+    latin = F.regexp_count(raw, F.lit(_LATIN_RUN))
+    vote = _function_word_language(F.translate(raw, _NEWLINES, ""))
+    return (
+        F.when(blank, F.lit("UND"))
+        .when(deva >= F.greatest(latin, F.lit(1)), F.lit("HI"))
+        .otherwise(F.coalesce(vote, F.lit("UND")))
+    )

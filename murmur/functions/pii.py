@@ -111,12 +111,23 @@ PRONOUNS = ["he", "she", "him", "her", "his", "hers", "himself", "herself"]
 PRONOUN_PLACEHOLDER = "<gender>"
 
 
-def apply_rules(c: str | Column, rules: list[tuple[str, str]]) -> Column:
-    """Fold the ordered rules over a text column; NULL stays NULL."""
-    out = col_of(c)
+# The leading rules (account numbers to passport numbers) can only match where a digit
+# is; masking only removes digits, so a text without one skips them all, unchanged.
+DIGIT_RULES_PREFIX = 25
+
+
+def _fold(text: Column, rules: list[tuple[str, str]]) -> Column:
     for placeholder, pattern in rules:
-        out = F.regexp_replace(out, "(?iU)" + pattern, f"<{placeholder}>")
-    return out
+        text = F.regexp_replace(text, "(?iU)" + pattern, f"<{placeholder}>")
+    return text
+
+
+def apply_rules(c: str | Column, rules: list[tuple[str, str]], digit_prefix: int = DIGIT_RULES_PREFIX) -> Column:
+    """Fold the ordered rules over a text column; NULL stays NULL. The first
+    ``digit_prefix`` rules run only on texts containing a digit."""
+    text = col_of(c)
+    head = F.when(text.rlike(r"(?U)\d"), _fold(text, rules[:digit_prefix])).otherwise(text)
+    return _fold(head, rules[digit_prefix:])
 
 
 def mask_pii(c: str | Column) -> Column:
