@@ -33,45 +33,58 @@ def class_list(labels: DataFrame, label_col: str) -> list[str]:
 
 def train_naive_bayes(weights: DataFrame, labels: DataFrame, vocab: DataFrame, label_col: str = "label",
                       id_cols: list[str] | None = None, smoothing: float = NB_SMOOTHING) -> DataFrame:
-    """Fitted parameters, one row per (label, vocabulary term).
+    """Fitted parameters, one row per (label, vocabulary term), from row-keyed inputs.
 
     ``weights`` holds (ids..., term, weight) of the training rows and ``labels`` holds
-    (ids..., label) with one row per training row. log_prior is the label's row share;
-    log_prob smooths the label's term-weight sums. Each vocabulary term is expanded over
-    the (bounded) class list.
+    (ids..., label) with one row per training row (the ids are unique). log_prior is the
+    label's row share; log_prob smooths the label's term-weight sums.
     """
     ids = id_cols or ["_row"]
-    classes = class_list(labels, label_col)
-    prior = labels.groupBy(label_col).agg(F.count("*").alias("_n"))
-    total = labels.agg(F.count("*")).scalar()
-    per_term = weights.join(labels, ids).groupBy(label_col, "term").agg(F.sum("weight").alias("_tw"))
-    per_label = per_term.groupBy(label_col).agg(F.sum("_tw").alias("_lw"))
+    lab = labels.select(*ids, F.col(label_col).alias("label"))
+    per_term = weights.join(lab, ids).groupBy("label", "term").agg(F.sum("weight").alias("_tw"))
+    prior = lab.groupBy("label").agg(F.count("*").alias("_n"))
+    return _naive_bayes_params(per_term, prior, vocab, smoothing)
+
+
+def train_naive_bayes_texts(rows: DataFrame, text_col: str, label_col: str, idf: DataFrame,
+                            smoothing: float = NB_SMOOTHING) -> DataFrame:
+    """Naive Bayes parameters straight from (text, label) rows, repeats counted.
+
+    Rows are collapsed to (text key, label, multiplicity) and each distinct text is
+    weighted once, so no row identifier is needed and a heavily repeated text adds one
+    weighted row to the shuffle.
+    """
+    data = rows.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
+    mult = data.groupBy(doc_key(text_col).alias("doc"), F.col(label_col).alias("label")).agg(F.count("*").alias("_m"))
+    weights = doc_weights(distinct_docs(data, text_col), idf)
+    per_term = weights.join(mult, "doc").groupBy("label", "term").agg(F.sum(F.col("weight") * F.col("_m")).alias("_tw"))
+    labels = mult.groupBy("label").agg(F.sum("_m").alias("_n"))
+    return _naive_bayes_params(per_term, labels, idf, smoothing)
+
+
+def _naive_bayes_params(per_term: DataFrame, prior: DataFrame, vocab: DataFrame, smoothing: float) -> DataFrame:
+    classes = class_list(prior, "label")
+    total = prior.agg(F.sum("_n")).scalar()
+    per_label = per_term.groupBy("label").agg(F.sum("_tw").alias("_lw"))
     v = vocab.select("term").distinct()
     n_vocab = v.agg(F.count("*")).scalar()
-    grid = v.select("term", F.explode(F.array(*[F.lit(c) for c in classes])).alias(label_col))
+    grid = v.select("term", F.explode(F.array(*[F.lit(c) for c in classes])).alias("label"))
     out = (
-        grid.join(F.broadcast(prior), label_col)
-        .join(per_term, [label_col, "term"], "left")
-        .join(F.broadcast(per_label), label_col, "left")
+        grid.join(F.broadcast(prior), "label")
+        .join(per_term, ["label", "term"], "left")
+        .join(F.broadcast(per_label), "label", "left")
     )
     log_prior = F.log(F.col("_n") / total)
     log_prob = F.log(
         (F.coalesce("_tw", F.lit(0.0)) + F.lit(smoothing))
         / (F.coalesce("_lw", F.lit(0.0)) + F.lit(smoothing) * n_vocab)
     )
-    return out.select(F.col(label_col).alias("label"), "term", log_prior.alias("log_prior"), log_prob.alias("log_prob"))
+    return out.select("label", "term", log_prior.alias("log_prior"), log_prob.alias("log_prob"))
 
 
-def naive_bayes_scores(texts: DataFrame, params: DataFrame, idf: DataFrame, text_col: str = "complaint",
-                       id_cols: list[str] | None = None) -> DataFrame:
-    """Class scores (log prior + sum of weight x log_prob) per row, in sorted label order,
-    with the decoded label (first label wins a tie).
-
-    Each distinct text is scored once: its TF-IDF weights meet the broadcast parameter
-    table (classes x vocabulary, bounded) and are summed per (text, class); a text with
-    no vocabulary term scores its priors. Rows are then joined back by text key.
-    """
-    ids = id_cols or ["complaint_id"]
+def naive_bayes_doc_scores(texts: DataFrame, params: DataFrame, idf: DataFrame, text_col: str) -> DataFrame:
+    """(doc, scores, predicted_label) for every distinct non-NULL text, keyed by the text's
+    hash key (see ``doc_key``), so callers join predictions back without row ids."""
     prior_rows = params.select("label", "log_prior").distinct().collect()
     classes = sorted(r.label for r in prior_rows)
     priors = dict((r.label, r.log_prior) for r in prior_rows)
@@ -88,9 +101,22 @@ def naive_bayes_scores(texts: DataFrame, params: DataFrame, idf: DataFrame, text
         F.lit(priors[c]) + F.coalesce(F.try_element_at(F.col("_ev"), F.lit(c)), F.lit(0.0)) for c in classes
     ])
     labels = F.array(*[F.lit(c) for c in classes])
-    per_doc = per_doc.select("doc", scores.alias("scores")).withColumn(
+    return per_doc.select("doc", scores.alias("scores")).withColumn(
         "predicted_label", F.element_at(labels, F.array_position("scores", F.array_max("scores")).cast("int"))
     )
+
+
+def naive_bayes_scores(texts: DataFrame, params: DataFrame, idf: DataFrame, text_col: str = "complaint",
+                       id_cols: list[str] | None = None) -> DataFrame:
+    """Class scores (log prior + sum of weight x log_prob) per row, in sorted label order,
+    with the decoded label (first label wins a tie).
+
+    Each distinct text is scored once: its TF-IDF weights meet the broadcast parameter
+    table (classes x vocabulary, bounded) and are summed per (text, class); a text with
+    no vocabulary term scores its priors. Rows are then joined back by text key.
+    """
+    ids = id_cols or ["complaint_id"]
+    per_doc = naive_bayes_doc_scores(texts, params, idf, text_col)
     keyed = texts.where(F.col(text_col).isNotNull()).select(*ids, doc_key(text_col).alias("doc"))
     return keyed.join(per_doc, "doc").select(*ids, "scores", "predicted_label")
 

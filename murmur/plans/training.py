@@ -163,12 +163,10 @@ def label_keywords(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataF
 
 
 def _nb_fit(train: DataFrame, text_col: str, fit_rows: DataFrame):
-    """Fit TF-IDF on ``fit_rows`` and naive Bayes on ``train`` (rows keyed by _row)."""
-    idf = fe.fit_idf(fit_rows, text_col, fe.MAX_FEATURES)
-    keyed = train.withColumn("_row", F.monotonically_increasing_id()).persist()
-    weights = fe.tfidf(keyed, fit_rows, text_col, ["_row"])
-    params = mo.train_naive_bayes(weights, keyed.select("_row", "label"), idf.select("term"), "label", ["_row"])
-    return params, idf, keyed
+    """Fit TF-IDF on ``fit_rows`` and naive Bayes on the (text, label) rows of ``train``."""
+    idf = fe.fit_idf(fit_rows, text_col, fe.MAX_FEATURES).persist()
+    params = mo.train_naive_bayes_texts(train, text_col, "label", idf)
+    return params, idf
 
 
 def train_naive_bayes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -177,11 +175,11 @@ def train_naive_bayes(spark: SparkSession, data_dir: str, model_dir: str | None
     raw = src.read_complaints(spark, data_dir)
     s = c.standardize_labels(raw).where(F.col("complaint").isNotNull() & _before())
     train = s.select("complaint", F.col("product").alias("label"))
-    params, idf, keyed = _nb_fit(train, "complaint", _tfidf_fit_rows(raw))
+    params, idf = _nb_fit(train, "complaint", _tfidf_fit_rows(raw))
     path = model_dir or scratch_path(spark, "naive-bayes")
-    params.write.mode("overwrite").parquet(f"{path}/params")
     idf.write.mode("overwrite").parquet(f"{path}/vocabulary")
-    keyed.unpersist()
+    params.write.mode("overwrite").parquet(f"{path}/params")
+    idf.unpersist()
     return spark.read.parquet(f"{path}/params")
 
 
@@ -250,26 +248,26 @@ def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
     m = _choose_min_count(in_range, min_count)
     data = build_training_set(spark, data_dir, "product", 2018, 2020, m, f"{out}/training_set").persist()
     train = data.where(F.col("split") == "train").where(F.col("complaints").isNotNull())
-    holdout = data.where(F.col("split") == "holdout").where(F.col("complaints").isNotNull()).withColumn(
-        "_row", F.monotonically_increasing_id()
-    ).persist()
+    holdout = data.where(F.col("split") == "holdout").where(F.col("complaints").isNotNull()).persist()
+    key = ["complaint_id", "source_column"]
     predictions = []
-    params, idf, keyed = _nb_fit(train, "complaints", train.select("complaints"))
-    nb = mo.naive_bayes_scores(holdout, params, idf, "complaints", ["_row"])
+    params, idf = _nb_fit(train, "complaints", train.select("complaints"))
+    nb = mo.naive_bayes_scores(holdout, params, idf, "complaints", key)
     params.write.mode("overwrite").parquet(f"{out}/models/naive_bayes/params")
     idf.write.mode("overwrite").parquet(f"{out}/models/naive_bayes/vocabulary")
-    predictions.append(("naive_bayes", nb.select("_row", "predicted_label")))
+    predictions.append(("naive_bayes", nb.select(*key, "predicted_label")))
     gbt = mo.fit_boosted_trees(train, "complaints", "label")
     mo.save_model(gbt, f"{out}/models/boosted_trees")
-    predictions.append(("boosted_trees", gbt.transform(holdout).select("_row", "predicted_label")))
+    predictions.append(("boosted_trees", gbt.transform(holdout).select(*key, "predicted_label")))
     inner = sa.ordered_split(train, "complaint_id", extra_cols=["source_column", "complaints", "label"])
     soft, loss, _ = mo.fit_softmax(inner.where("split = 'train'"), inner.where("split = 'validation'"), "complaints", "label")
     mo.save_model(soft, f"{out}/models/softmax_classifier", {"validation_loss": loss})
-    predictions.append(("softmax_classifier", soft.transform(holdout).select("_row", "predicted_label")))
-    truth = holdout.select("_row", "complaint_id", "source_column", F.col("label").alias("true_label"))
+    predictions.append(("softmax_classifier", soft.transform(holdout).select(*key, "predicted_label")))
+    truth = holdout.select(*key, F.col("label").alias("true_label"))
     scored = None
     for name, pred in predictions:
-        rows = truth.join(pred, "_row", "left").select(
+        # Copies of a holdout row share a key and a text, hence a prediction.
+        rows = truth.join(pred.dropDuplicates(key), key, "left").select(
             F.lit(name).alias("model_name"), F.lit("product").alias("target"), "complaint_id",
             F.when(F.col("source_column") == "complaint_hindi", "hi").otherwise("en").alias("language"),
             "true_label", "predicted_label",
@@ -290,7 +288,7 @@ def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
                          "model_name", "left")
     holdout.unpersist()
     data.unpersist()
-    keyed.unpersist()
+    idf.unpersist()
     return result.select(
         "model_name", "position", "precision", "recall", "f1",
         F.coalesce("selected", F.lit(False)).alias("selected"),
