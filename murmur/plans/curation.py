@@ -175,6 +175,12 @@ def curate_rows(raw: DataFrame, lexicon: DataFrame, as_of=None) -> DataFrame:
     """
     validated = q.validate_rows(raw, as_of)
     profiled = p.drop_length_outliers(q.fill_defaults(p.conform_schema(validated), tags=False, sub_issue=True))
+    return curate_profiled(profiled, lexicon)
+
+
+def curate_profiled(profiled: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The curation steps after profiling: word, date and language filters, cleaning,
+    personal-data and profanity masking, label standardisation."""
     filtered = c.filter_language(c.filter_date_range(c.filter_word_count(profiled)))
     cleaned = c.clean_stage(filtered)
     masked = cleaned.withColumn("complaint", mask_pii_column("complaint"))
@@ -186,15 +192,17 @@ def curate_complaints(spark: SparkSession, data_dir: str, out_dir: str | None =
                       publish_to: str | None = None) -> DataFrame:
     """The daily curation job.
 
-    Writes, under ``out_dir``: the quality report, the profile reports, and the curated
-    table (replacing any previous one). With ``publish_to`` the curated rows are also
-    appended to that feature table. Returns the curated table as written.
+    Writes, under ``out_dir``: the quality report, the validated and profiled tables with
+    the profile reports, and the curated table (replacing any previous one). Each stage
+    reads the table the previous stage wrote, so no stage is computed twice and a lost
+    executor only repeats the current stage. With ``publish_to`` the curated rows are
+    also appended to that feature table. Returns the curated table as written.
     """
     out = out_dir or scratch_path(spark, "curated")
     raw = _raw(spark, data_dir)
     q.violation_report(raw, as_of).coalesce(1).write.mode("overwrite").parquet(f"{out}/quality_report")
-    profile_stage(spark, data_dir, out_dir=f"{out}/profile", as_of=as_of)
-    curate_rows(raw, _lexicon(spark, data_dir), as_of).write.mode("overwrite").parquet(f"{out}/curated")
+    profiled = profile_stage(spark, data_dir, out_dir=f"{out}/profile", as_of=as_of)
+    curate_profiled(profiled, _lexicon(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/curated")
     curated = spark.read.parquet(f"{out}/curated")
     if publish_to:
         publish(curated, publish_to, dry_run=False)

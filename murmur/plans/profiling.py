@@ -216,11 +216,11 @@ def profile_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Validated rows -> conformed, NULL sub-issue defaulted, over-long or missing texts
     dropped. Writes the profiled table and the statistics reports, returns the table."""
     out = out_dir or scratch_path(spark, "profiled")
-    validated = q.validate_rows(_raw(spark, data_dir), as_of)
-    rows = p.drop_length_outliers(q.fill_defaults(p.conform_schema(validated), tags=False, sub_issue=True))
+    q.validate_rows(_raw(spark, data_dir), as_of).write.mode("overwrite").parquet(f"{out}/validated")
+    conformed = p.conform_schema(spark.read.parquet(f"{out}/validated"))
+    rows = p.drop_length_outliers(q.fill_defaults(conformed, tags=False, sub_issue=True))
     rows.write.mode("overwrite").parquet(f"{out}/rows")
     profiled = spark.read.parquet(f"{out}/rows")
-    conformed = p.conform_schema(validated)
     reports = {
         "length_outliers": p.length_outliers(conformed),
         "category_distribution": p.category_distribution(profiled),
