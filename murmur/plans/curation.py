@@ -13,6 +13,7 @@ from murmur.operators import cleaning as c
 from murmur.operators import masking as m
 from murmur.operators import profile as p
 from murmur.operators import quality as q
+from murmur.operators.translation import learn_memory, translate_with_memory
 from murmur.plans.profiling import profile_stage, profiled_rows
 from murmur.session import scratch_path
 from murmur.sources import complaints as src
@@ -263,3 +264,12 @@ k AS (SELECT * FROM d WHERE rn = 1 AND product IS NOT NULL AND department IS NOT
         AND lower(product) <> 'other financial service')
 SELECT year(date_received)::INT AS year, {_SYNONYM_CASE} AS product, count(*) AS n_complaints FROM k GROUP BY ALL
 """
+
+
+def translate_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hindi translation of every English complaint text from the translation memory
+    learned over the table's own English/Hindi pairs (NULL for texts never seen with a
+    translation)."""
+    raw = _raw(spark, data_dir).select("complaint_id", "complaint", "complaint_hindi")
+    memory = learn_memory(raw)
+    return translate_with_memory(raw, memory).select("complaint_id", "complaint", "translated_hindi")

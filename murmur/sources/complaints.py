@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from murmur.sources.tables import COMPLAINTS, table_path
+from murmur.sources.tables import COMPLAINTS, spread, table_path
 
 # The 22 raw columns, in stored order, with their declared types.
 RAW_COLUMNS: list[tuple[str, T.DataType]] = [
@@ -73,7 +73,8 @@ def scan_complaints(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_complaints(spark: SparkSession, root: str) -> DataFrame:
-    return scan_complaints(spark, table_path(root, COMPLAINTS))
+    """The checked raw table, spread over the cores when it is stored in few splits."""
+    return spread(scan_complaints(spark, table_path(root, COMPLAINTS)))
 
 
 # CSV settings that keep quoted multi-line text, quotes, CR, tabs and edge spaces

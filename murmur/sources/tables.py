@@ -24,6 +24,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when a scan yields fewer splits than
+    that (a table stored as one large row group is read by a single task). Large inputs
+    already have enough splits and are returned untouched, so no shuffle is added."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+# Tables whose rows carry long texts and feed CPU-heavy text operators.
+TEXT_TABLES = {COMPLAINTS, INTAKE_REQUESTS}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Lazily read one input table."""
-    return spark.read.parquet(table_path(root, name))
+    """Lazily read one input table; text tables are spread over the cores when stored in
+    fewer splits than that."""
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if name in TEXT_TABLES else df
