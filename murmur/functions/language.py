@@ -97,9 +97,11 @@ def detect_language(c: str | Column) -> Column:
     blank = F.coalesce(F.length(F.translate(raw, WHITESPACE_CHARS, "")) == 0, F.lit(True))
     deva = F.regexp_count(raw, F.lit(_DEVANAGARI_RUN))
     latin = F.regexp_count(raw, F.lit(_LATIN_RUN))
-    vote = _function_word_language(F.translate(raw, _NEWLINES, ""))
+    vote = F.coalesce(_function_word_language(F.translate(raw, _NEWLINES, "")), F.lit("UND"))
+    # Texts without Devanagari (most English ones) skip the Latin-run count.
     return (
         F.when(blank, F.lit("UND"))
+        .when(deva == 0, vote)
         .when(deva >= F.greatest(latin, F.lit(1)), F.lit("HI"))
-        .otherwise(F.coalesce(vote, F.lit("UND")))
+        .otherwise(vote)
     )
