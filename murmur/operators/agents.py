@@ -30,7 +30,7 @@ def assign_agents(log: DataFrame, agents: DataFrame) -> DataFrame:
     )
     sizes = ranked.groupBy("language", "_dept").agg(F.count("*").alias("_k"))
     rows = log_language(log).withColumn("_dept", dept)
-    sized = rows.join(F.broadcast(sizes), ["language", "_dept"], "left").withColumn(
+    sized = rows.join(sizes, ["language", "_dept"], "left").withColumn(
         "_pos", F.when(F.col("_k") > 0, F.pmod(F.col("entity_id"), F.col("_k")))
     )
     picked = sized.join(ranked, ["language", "_dept", "_pos"], "left")

@@ -109,7 +109,7 @@ def label_keywords(rows: DataFrame, text_col: str = "complaint", label_col: str
     sums = weights.join(per_label_doc, "doc").groupBy(label_col, "term").agg(
         F.sum(F.col("weight") * F.col("_m")).alias("_s")
     )
-    scores = sums.join(F.broadcast(label_n), label_col).select(
+    scores = sums.join(label_n, label_col).select(
         F.col(label_col).alias("label"), F.col("term").alias("keyword"), (F.col("_s") / F.col("_n")).alias("score")
     )
     w = Window.partitionBy("label").orderBy(F.desc("score"), F.asc("keyword"))
@@ -125,9 +125,15 @@ def encode_labels_fixed(df: DataFrame, product: str = "product", department: str
     )
 
 
+MAX_CLASSES = 10_000
+
+
 def fit_label_encoder(df: DataFrame, label: str) -> list[str]:
-    """Sorted distinct labels (NULL read as ''); a bounded list of class names."""
-    rows = df.select(F.coalesce(F.col(label), F.lit("")).alias("v")).distinct().orderBy("v").collect()
+    """Sorted distinct labels (NULL read as ''): a class list, refused beyond MAX_CLASSES."""
+    rows = (df.select(F.coalesce(F.col(label), F.lit("")).alias("v")).distinct()
+            .orderBy("v").limit(MAX_CLASSES + 1).collect())
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} distinct values in {label}; not a label column")
     return [r.v for r in rows]
 
 

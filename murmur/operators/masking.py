@@ -105,7 +105,7 @@ def fuzzy_matches(tokens: DataFrame, words: DataFrame, threshold: float = FUZZY_
 
     The score is 200 * LCS / (len(a) + len(b)). Candidates are limited without loss:
     (1) a length band, as an equi-join on token length against each word's compatible
-    lengths (the lexicon side is tiny and broadcast), then (2) Levenshtein distance,
+    lengths (the lexicon side is small, so the planner broadcasts it), then (2) Levenshtein distance,
     since score >= t implies 100 * lev <= (100 - t) * (len(a) + len(b)) (a substitution
     costs one edit but two insert/delete steps). Only the
     survivors get the exact LCS, computed in an Arrow-batched pandas UDF.
@@ -121,7 +121,7 @@ def fuzzy_matches(tokens: DataFrame, words: DataFrame, threshold: float = FUZZY_
             )
         ).alias("_lt"),
     )
-    cand = tokens.select("token", F.length("token").alias("_lt")).join(F.broadcast(band), "_lt")
+    cand = tokens.select("token", F.length("token").alias("_lt")).join(band, "_lt")
     total = F.length("token") + F.length("word")
     cand = cand.where(F.levenshtein("token", "word") * F.lit(100.0) <= F.lit(100.0 - threshold) * total + F.lit(1e-9))
     scored = cand.withColumn("_lcs", _lcs_udf("token", "word"))

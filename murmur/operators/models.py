@@ -21,6 +21,8 @@ NB_SMOOTHING = 0.8
 # ---- naive Bayes ------------------------------------------------------------------------
 
 MAX_CLASSES = 10_000
+# Parameter tables up to this many (class, term) rows are broadcast to the scoring join.
+MAX_BROADCAST_PARAMS = 2_000_000
 
 
 def class_list(labels: DataFrame, label_col: str) -> list[str]:
@@ -91,8 +93,10 @@ def naive_bayes_doc_scores(texts: DataFrame, params: DataFrame, idf: DataFrame,
     docs = distinct_docs(texts, text_col)
     w = doc_weights(docs, idf)
     p = params.select("label", "term", "log_prob")
+    if len(classes) * idf.count() <= MAX_BROADCAST_PARAMS:
+        p = F.broadcast(p)
     evidence = (
-        w.join(F.broadcast(p), "term")
+        w.join(p, "term")
         .groupBy("doc", "label").agg(F.sum(F.col("weight") * F.col("log_prob")).alias("_e"))
         .groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("label", "_e"))).alias("_ev"))
     )

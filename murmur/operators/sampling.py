@@ -39,7 +39,7 @@ def undersample(df: DataFrame, label: str = "label", min_count: int = 500, seed:
     counts = rows.groupBy(label).agg(F.count("*").alias("_n")).where(F.col("_n") >= min_count)
     m = counts.agg(F.min("_n")).scalar()
     kept = counts.select(label, m.alias("_m"))
-    d = _collapse(rows, cols).join(F.broadcast(kept), label)
+    d = _collapse(rows, cols).join(kept, label)
     bits = bucket_bits(_largest(counts, "_n"))
     d = d.withColumn("_h", seeded_hash(seed, *cols)).withColumn("_bucket", hash_bucket(F.col("_h"), bits))
     order = ["_h", *[F.col(c).asc_nulls_first() for c in cols]]
@@ -68,7 +68,7 @@ def stratified_split(df: DataFrame, label: str = "label", id_col: str = "complai
     k = ids.groupBy("_label").agg(F.count("*").alias("_k")).withColumn(
         "_quota", F.floor(F.col("_k") * F.lit(holdout_share) + F.lit(0.5))
     )
-    d = ids.join(F.broadcast(k.select("_label", "_quota")), "_label", "left").withColumn("_w", F.lit(1))
+    d = ids.join(k.select("_label", "_quota"), "_label", "left").withColumn("_w", F.lit(1))
     bits = bucket_bits(_largest(k, "_k"))
     d = d.withColumn("_h", seeded_hash(seed, id_col)).withColumn("_bucket", hash_bucket(F.col("_h"), bits))
     taken = take_first(d, ["_label"], ["_h", id_col], "_bucket", "_w", F.coalesce(F.col("_quota"), F.lit(0)))
@@ -87,7 +87,7 @@ def random_split(df: DataFrame, id_col: str = "complaint_id", holdout_share: flo
 def drop_unseen_labels(validation: DataFrame, train: DataFrame, label: str = "label") -> DataFrame:
     """Validation rows whose label occurs among the training labels."""
     seen = train.select(label).where(F.col(label).isNotNull()).distinct()
-    return validation.join(F.broadcast(seen), label, "left_semi")
+    return validation.join(seen, label, "left_semi")
 
 
 def ordered_split(df: DataFrame, order_col: str = "complaint_id", train_share: float = TRAIN_SHARE,
@@ -123,7 +123,7 @@ def oversample(df: DataFrame, label: str = "label", seed: int = SEED) -> DataFra
     plan = counts.select(
         label, (top / F.col("_n")).cast("long").alias("_base"), (top % F.col("_n")).alias("_extra")
     )
-    d = _collapse(rows, cols).join(F.broadcast(plan), label)
+    d = _collapse(rows, cols).join(plan, label)
     bits = bucket_bits(_largest(counts, "_n"))
     d = d.withColumn("_h", seeded_hash(seed, *cols)).withColumn("_bucket", hash_bucket(F.col("_h"), bits))
     order = ["_h", *[F.col(c).asc_nulls_first() for c in cols]]

@@ -232,7 +232,8 @@ CANDIDATES = ["naive_bayes", "boosted_trees", "softmax_classifier"]
 def _choose_min_count(rows: DataFrame, wanted: int) -> int:
     """``wanted`` when at least two labels reach it, else the largest smaller step that
     keeps two labels (small tables)."""
-    counts = sorted((r[0] for r in rows.groupBy("label").count().select("count").collect()), reverse=True)
+    per_label = rows.groupBy("label").count().select("count").limit(fe.MAX_CLASSES + 1).collect()
+    counts = sorted((r[0] for r in per_label), reverse=True)
     for m in (wanted, 250, 100, 50, 20, 10, 5, 2, 1):
         if m <= wanted and len([x for x in counts if x >= m]) >= 2:
             return m
