@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from murmur.functions.text import col_of
+from murmur.functions.text import WHITESPACE_CHARS, col_of
 
 # Frequent function words per language (lower case). The lists avoid words that are
 # common in more than one of these languages, so a hit is evidence for one language.
@@ -48,14 +48,8 @@ _DEVANAGARI_RUN = r"\p{InDevanagari}+"
 _LATIN_RUN = r"[A-Za-z\x{C0}-\x{24F}]+"
 # Lower-case Latin word pieces used for function-word scoring.
 _NOT_LATIN_LOWER = r"[^a-z\x{DF}-\x{FF}]+"
-# Newline characters removed before judging, and the characters Python treats as
-# whitespace (used for the blank test without a regex).
+# Newline characters removed before judging.
 _NEWLINES = "\r\n"
-WHITESPACE_CHARS = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
-    + "".join(chr(c) for c in range(0x2000, 0x200B))
-    + "\u2028\u2029\u202f\u205f\u3000"
-)
 _ALL_WORDS = [w for words in FUNCTION_WORDS.values() for w in words]
 _WORD_LANGUAGE = {w: code for code, words in FUNCTION_WORDS.items() for w in words}
 

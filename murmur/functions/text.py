@@ -26,9 +26,18 @@ def strip_whitespace(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), f"^{_WS}+|{_WS}+$", "")
 
 
+# The characters Python's str.isspace() accepts, for regex-free blank tests.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def is_blank(c: str | Column) -> Column:
-    """True for an empty or whitespace-only text, NULL for NULL."""
-    return F.regexp_replace(col_of(c), f"{_WS}+", "") == F.lit("")
+    """True for an empty or whitespace-only text, NULL for NULL (a character translation,
+    no regex)."""
+    return F.length(F.translate(col_of(c), WHITESPACE_CHARS, "")) == 0
 
 
 def collapse_whitespace(c: str | Column) -> Column:
@@ -68,12 +77,15 @@ def scrub_redactions(c: str | Column) -> Column:
     """Remove redaction markers, slashes, line breaks and punctuation; NULL stays NULL.
 
     'Paid XXXX on XX/XX/2020, ref xxxx77; see abcxxx.' becomes 'Paid on ref see abc'.
+    Whitespace is collapsed once, at the end: no step looks at whitespace (the marker
+    rule's word boundary treats every whitespace character alike, and no deletion spans
+    one), so this equals collapsing after every step, with three fewer passes.
     """
-    x = collapse_whitespace(F.regexp_replace(col_of(c), _SCRUB_DELETE, ""))
-    x = collapse_whitespace(F.regexp_replace(x, _SCRUB_MARKER_WORD, ""))
-    x = collapse_whitespace(F.regexp_replace(x, _SCRUB_PUNCT, " "))
-    x = collapse_whitespace(F.regexp_replace(x, _SCRUB_MARKER_RUN, " "))
-    return F.btrim(x, F.lit(" "))
+    x = F.regexp_replace(col_of(c), _SCRUB_DELETE, "")
+    x = F.regexp_replace(x, _SCRUB_MARKER_WORD, "")
+    x = F.regexp_replace(x, _SCRUB_PUNCT, " ")
+    x = F.regexp_replace(x, _SCRUB_MARKER_RUN, " ")
+    return F.btrim(collapse_whitespace(x), F.lit(" "))
 
 
 def strip_non_alphanumeric(c: str | Column) -> Column:

@@ -252,3 +252,28 @@ def test_translation_memory_and_model_backend(spark):
     df = spark.createDataFrame([(1, long_text), (2, None), (3, "two words")], "complaint_id long, complaint string")
     out = dict(translate_with_model(df, make_translator).select("complaint_id", "translated_hindi").collect())
     assert out == {1: "tokens=512", 2: None, 3: "tokens=2"}
+
+
+def _scrub_stepwise(text):
+    """The scrub as specified: collapse whitespace after each of the four steps."""
+    import re
+
+    def collapse(x):
+        return re.sub(r"[\s\x1c-\x1f\x85]+", " ", x)
+
+    text = collapse(re.sub(r"[\\/\n\t]", "", text))
+    text = collapse(re.sub(r"(?<!\w)[xX]{2,}\w*", "", text))
+    text = collapse(re.sub(r"""[!"#%&'()*+,\-./:;=?@\[\]^_`|~]""", " ", text))
+    text = collapse(re.sub(r"[xX]{2,}", " ", text))
+    return text.strip(" ")
+
+
+def test_scrub_matches_stepwise_definition_on_random_text(spark):
+    import random
+
+    rnd = random.Random(7)
+    alphabet = list("xXab1 \t\n\r/\\.,;é_-{}$<>") + [" ", " "]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 20))) for _ in range(400)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
+    got = dict(df.select("i", scrub_redactions("t")).collect())
+    assert got == {i: _scrub_stepwise(t) for i, t in enumerate(texts)}
