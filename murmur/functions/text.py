@@ -93,9 +93,5 @@ def strip_non_alphanumeric(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), r"[^a-zA-Z0-9\s]", "")
 
 
-def remove_newlines(c: str | Column) -> Column:
-    return F.regexp_replace(col_of(c), r"[\r\n]", "")
-
-
 def newlines_to_spaces(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), r"\r\n|[\r\n]", " ")

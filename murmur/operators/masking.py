@@ -96,10 +96,6 @@ def english_stop_words() -> list[str]:
 _lcs_udf = F.pandas_udf(lcs_lengths, T.IntegerType())
 
 
-def fuzzy_score(a: Column, b: Column, lcs: Column) -> Column:
-    return F.lit(200.0) * lcs / (F.length(a) + F.length(b))
-
-
 def fuzzy_matches(tokens: DataFrame, words: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Distinct tokens scoring at least ``threshold`` against some lexicon word.
 
@@ -190,4 +186,3 @@ def process_by_language(df: DataFrame, lexicon: DataFrame, col: str = "text", la
     both = process_hindi(en, lexicon, col="_hi", out_col="_hi_out")
     out = F.when(lang == "EN", F.col("_en_out")).when(lang == "HI", F.col("_hi_out")).otherwise(F.lit(""))
     return both.withColumn(out_col, out).drop("_en", "_hi", "_en_out", "_hi_out")
-

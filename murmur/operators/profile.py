@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from murmur.functions.text import code_point_length
 from murmur.operators.quality import parse_iso_date
-from murmur.sources.complaints import CONFORMED_COLUMNS, SPARSE_COLUMNS
+from murmur.sources.complaints import CONFORMED_COLUMNS
 
 MAX_LENGTH = 6000
 
@@ -103,7 +103,11 @@ def year_over_year(df: DataFrame) -> DataFrame:
 
     The window runs over the per-year table (one row per year), never over raw rows.
     """
-    stats = yearly_stats(df)
+    return changes_from_stats(yearly_stats(df))
+
+
+def changes_from_stats(stats: DataFrame) -> DataFrame:
+    """Year-over-year changes from a per-year statistics table."""
     w = Window.orderBy("year")
 
     def change(c):
@@ -118,7 +122,11 @@ def year_over_year(df: DataFrame) -> DataFrame:
 
 
 def significant_changes(df: DataFrame, volume: float = 0.5, variety: float = 0.3) -> DataFrame:
-    yoy = year_over_year(df)
+    return sharp_changes(year_over_year(df), volume, variety)
+
+
+def sharp_changes(yoy: DataFrame, volume: float = 0.5, variety: float = 0.3) -> DataFrame:
+    """Years whose absolute changes exceed the bounds (strictly)."""
     return yoy.where(
         (F.abs("volume_change") > volume) | (F.abs("product_change") > variety) | (F.abs("issue_change") > variety)
     )

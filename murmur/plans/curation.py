@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.functions.language import detect_language as language_of
 from murmur.functions.pii import mask_pii as mask_pii_column
 from murmur.functions.pii import mask_pronouns as mask_pronouns_column
 from murmur.functions.text import scrub_redactions as scrub_column
@@ -50,11 +49,7 @@ WHERE date_received BETWEEN DATE '2015-03-19' AND DATE '2024-07-28'
 
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _raw(spark, data_dir).select(
-        "complaint_id",
-        language_of("complaint").alias("complaint_language"),
-        language_of("complaint_hindi").alias("hindi_language"),
-    )
+    return c.with_languages(_raw(spark, data_dir)).select("complaint_id", "complaint_language", "hindi_language")
 
 
 def filter_language(spark: SparkSession, data_dir: str) -> DataFrame:

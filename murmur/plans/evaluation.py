@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from murmur.operators import evaluation as ev
@@ -212,8 +211,3 @@ def metrics_store(spark: SparkSession, data_dir: str, out_dir: str | None = None
     path = out_dir or scratch_path(spark, "metrics")
     write_metrics_records(ev.metrics_records(_scored(spark, data_dir)), path)
     return read_metrics_records(spark, path)
-
-
-def scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded holdout rows, for callers composing their own reports."""
-    return _scored(spark, data_dir).withColumn("correct", F.col("predicted_label") == F.col("true_label"))

@@ -221,13 +221,15 @@ def profile_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None
     rows = p.drop_length_outliers(q.fill_defaults(conformed, tags=False, sub_issue=True))
     rows.write.mode("overwrite").parquet(f"{out}/rows")
     profiled = spark.read.parquet(f"{out}/rows")
+    yearly_path = f"{out}/reports/yearly_stats"
+    p.yearly_stats(profiled).write.mode("overwrite").parquet(yearly_path)
+    yoy = p.changes_from_stats(spark.read.parquet(yearly_path))
     reports = {
         "length_outliers": p.length_outliers(conformed),
         "category_distribution": p.category_distribution(profiled),
         "minority_classes": p.minority_classes(profiled),
-        "yearly_stats": p.yearly_stats(profiled),
-        "year_over_year": p.year_over_year(profiled),
-        "significant_changes": p.significant_changes(profiled),
+        "year_over_year": yoy,
+        "significant_changes": p.sharp_changes(yoy),
         "duplicate_texts": p.duplicate_texts(profiled),
         "duplicate_rows": p.duplicate_rows(profiled).select("complaint_id", "complaint", "product"),
     }

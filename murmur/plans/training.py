@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.functions.labels import PRODUCT_LABELS
 from murmur.operators import cleaning as c
 from murmur.operators import evaluation as ev
 from murmur.operators import features as fe
@@ -295,11 +294,3 @@ def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
         F.coalesce("selected", F.lit(False)).alias("selected"),
         F.coalesce("_p", F.lit(False)).alias("promoted"),
     )
-
-
-def majority_baseline(labels: DataFrame, label_col: str = "label") -> float:
-    return sa.majority_share(labels, label_col)
-
-
-def product_labels() -> list[str]:
-    return list(PRODUCT_LABELS)

@@ -7,11 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock (timestamps in the tables carry no zone),
-# adaptive execution for runtime coalescing and skew splitting.
+# adaptive execution for runtime coalescing and skew splitting. Coalesced partitions may
+# be as small as 64 KB: text rows are CPU-heavy (regex masking, language detection), so on
+# small inputs parallelism matters more than partition count; large inputs are unaffected.
 _JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
