@@ -185,21 +185,31 @@ def curate_profiled(profiled: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def curate_complaints(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=None,
-                      publish_to: str | None = None) -> DataFrame:
+                      publish_to: str | None = None, partition_by_year: bool = False) -> DataFrame:
     """The daily curation job.
 
     Writes, under ``out_dir``: the quality report, the validated and profiled tables with
     the profile reports, and the curated table (replacing any previous one). Each stage
     reads the table the previous stage wrote, so no stage is computed twice and a lost
     executor only repeats the current stage. With ``publish_to`` the curated rows are
-    also appended to that feature table. Returns the curated table as written.
+    also appended to that feature table. With ``partition_by_year`` the curated table is
+    laid out in one folder per year received, so year-range readers prune folders.
+    Returns the curated table as written.
     """
     out = out_dir or scratch_path(spark, "curated")
     raw = _raw(spark, data_dir)
     q.violation_report(raw, as_of).coalesce(1).write.mode("overwrite").parquet(f"{out}/quality_report")
     profiled = profile_stage(spark, data_dir, out_dir=f"{out}/profile", as_of=as_of)
-    curate_profiled(profiled, _lexicon(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/curated")
-    curated = spark.read.parquet(f"{out}/curated")
+    curated = curate_profiled(profiled, _lexicon(spark, data_dir))
+    if partition_by_year:
+        # Every task writes its own files per year, so a year holding most rows is still
+        # written by all tasks.
+        (curated.withColumn("year", F.year("date_received"))
+         .write.mode("overwrite").partitionBy("year").parquet(f"{out}/curated"))
+        curated = spark.read.parquet(f"{out}/curated").drop("year")
+    else:
+        curated.write.mode("overwrite").parquet(f"{out}/curated")
+        curated = spark.read.parquet(f"{out}/curated")
     if publish_to:
         publish(curated, publish_to, dry_run=False)
     return curated

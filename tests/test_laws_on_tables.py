@@ -73,3 +73,11 @@ def test_validate_intake_bounds(spark, odd):
     for r in rows:
         if r.is_valid:
             assert 5 < r.n_words < 300 and r.language in ("EN", "HI")
+
+
+def test_curated_table_by_year_prunes_partitions(spark, odd, tmp_dir):
+    flat = curation.curate_complaints(spark, odd, out_dir=f"{tmp_dir}/flat")
+    by_year = curation.curate_complaints(spark, odd, out_dir=f"{tmp_dir}/by_year", partition_by_year=True)
+    assert sorted(map(tuple, flat.collect()), key=str) == sorted(map(tuple, by_year.select(*flat.columns).collect()), key=str)
+    plan = spark.read.parquet(f"{tmp_dir}/by_year/curated").where("year = 2019")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
