@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 TARGET_BUCKET_ROWS = 100_000
 MIN_BITS, MAX_BITS = 4, 24
+# Quantile buckets are capped so the approximate-quantile sketch stays small.
+MAX_KEY_BUCKETS = 16_384
 
 
 def bucket_bits(n_rows: int) -> int:
@@ -41,6 +43,7 @@ def hash_bucket(h: Column, bits: int) -> Column:
 def key_bucket(df: DataFrame, key: str, n_buckets: int, out_col: str = "_bucket") -> DataFrame:
     """Range buckets of a numeric key from approximate quantiles (only the bucket
     boundaries reach the driver); monotone in the key."""
+    n_buckets = min(n_buckets, MAX_KEY_BUCKETS)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * n_buckets)))) if probs else []
     splits = [-math.inf] + [float(c) for c in cuts if c is not None] + [math.inf]
