@@ -81,3 +81,21 @@ def test_curated_table_by_year_prunes_partitions(spark, odd, tmp_dir):
     assert sorted(map(tuple, flat.collect()), key=str) == sorted(map(tuple, by_year.select(*flat.columns).collect()), key=str)
     plan = spark.read.parquet(f"{tmp_dir}/by_year/curated").where("year = 2019")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_routing_outcomes(spark, sf001, tmp_dir):
+    routed = intake.route_complaints(spark, sf001, out_dir=f"{tmp_dir}/route")
+    rows = routed.collect()
+    statuses = Counter(r.status for r in rows)
+    assert {"accepted", "rejected", "drifted"} <= set(statuses)
+    assert len({r.request_id for r in rows}) == len(rows)
+    for r in rows:
+        assert (r.status, r.error_code) in {("accepted", None), ("rejected", 1001), ("drifted", 1002)}
+        if r.status != "accepted":
+            assert r.processed_text is None and r.product is None and r.department is None
+    accepted = [r for r in rows if r.status == "accepted"]
+    assert all(r.product is not None and r.department is not None for r in accepted)
+    log = spark.read.parquet(f"{tmp_dir}/route/prediction_log").collect()
+    assert len(log) == len(accepted) and len({r.entity_id for r in log}) == len(log)
+    events = spark.read.parquet(f"{tmp_dir}/route/events")
+    assert events.where("event_type = 'request_received'").count() == len(rows)
