@@ -221,20 +221,24 @@ def profile_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None
     rows = p.drop_length_outliers(q.fill_defaults(conformed, tags=False, sub_issue=True))
     rows.write.mode("overwrite").parquet(f"{out}/rows")
     profiled = spark.read.parquet(f"{out}/rows")
-    yearly_path = f"{out}/reports/yearly_stats"
-    p.yearly_stats(profiled).write.mode("overwrite").parquet(yearly_path)
-    yoy = p.changes_from_stats(spark.read.parquet(yearly_path))
-    reports = {
+    reports = f"{out}/reports"
+    # Reports that others derive from are written first and read back.
+    p.yearly_stats(profiled).write.mode("overwrite").parquet(f"{reports}/yearly_stats")
+    p.category_distribution(profiled).write.mode("overwrite").parquet(f"{reports}/category_distribution")
+    p.duplicate_texts(profiled).write.mode("overwrite").parquet(f"{reports}/duplicate_texts")
+    yoy = p.changes_from_stats(spark.read.parquet(f"{reports}/yearly_stats"))
+    shares = spark.read.parquet(f"{reports}/category_distribution")
+    repeated = spark.read.parquet(f"{reports}/duplicate_texts").where(F.col("complaint").isNotNull())
+    derived = {
         "length_outliers": p.length_outliers(conformed),
-        "category_distribution": p.category_distribution(profiled),
-        "minority_classes": p.minority_classes(profiled),
+        "minority_classes": shares.where(F.col("share") < 0.01),
         "year_over_year": yoy,
         "significant_changes": p.sharp_changes(yoy),
-        "duplicate_texts": p.duplicate_texts(profiled),
-        "duplicate_rows": p.duplicate_rows(profiled).select("complaint_id", "complaint", "product"),
+        "duplicate_rows": profiled.join(repeated.select("complaint"), "complaint", "left_semi").select(
+            "complaint_id", "complaint", "product"),
     }
-    for name, report in reports.items():
-        report.write.mode("overwrite").parquet(f"{out}/reports/{name}")
+    for name, report in derived.items():
+        report.write.mode("overwrite").parquet(f"{reports}/{name}")
     return profiled
 
 
