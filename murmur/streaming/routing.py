@@ -1,7 +1,10 @@
 """Streaming intake: route requests as they arrive and append to the logs.
 
 Repeated deliveries of a request id are dropped by Structured Streaming's stateful
-de-duplication (checkpointed, so a restart never routes a request twice). Each micro-batch
+de-duplication (checkpointed, so a restart never routes a request twice). The state holds
+every request id seen; sessions built by ``murmur.session`` keep it in RocksDB. An
+event-time watermark would bound it, but would also drop first deliveries that arrive
+late, which the intake log contains. Each micro-batch
 is routed with the batch router and writes its routed rows and log rows into folders of
 its own batch id; the entity-id base of a batch comes only from the initial logs and the
 rows of earlier batches, so a replayed batch reproduces the same ids and replaces its
