@@ -294,3 +294,18 @@ def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
         F.coalesce("selected", F.lit(False)).alias("selected"),
         F.coalesce("_p", F.lit(False)).alias("promoted"),
     )
+
+
+KEYWORD_CSV_SCHEMA = "Label string, Keyword string, `Importance Score` double"
+
+
+def write_keywords_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, top_n: int = 10) -> DataFrame:
+    """Write the per-label keyword report as a headed CSV (scores to 4 places, half to
+    even) and read it back with a declared schema."""
+    keywords = label_keywords(spark, data_dir, top_n).select(
+        F.col("label").alias("Label"), F.col("keyword").alias("Keyword"),
+        F.bround("score", 4).alias("Importance Score"),
+    )
+    path = out_dir or scratch_path(spark, "keywords-csv")
+    keywords.write.mode("overwrite").option("header", "true").csv(path)
+    return spark.read.schema(KEYWORD_CSV_SCHEMA).option("header", "true").csv(path)

@@ -99,3 +99,12 @@ def test_routing_outcomes(spark, sf001, tmp_dir):
     assert len(log) == len(accepted) and len({r.entity_id for r in log}) == len(log)
     events = spark.read.parquet(f"{tmp_dir}/route/events")
     assert events.where("event_type = 'request_received'").count() == len(rows)
+
+
+def test_keyword_csv_round_trip(spark, sf001, tmp_dir):
+    back = training.write_keywords_csv(spark, sf001, out_dir=f"{tmp_dir}/kw")
+    direct = training.label_keywords(spark, sf001).collect()
+    got = sorted((r.Label, r.Keyword, r["Importance Score"]) for r in back.collect())
+    want = sorted((r.label, r.keyword, round(r.score, 4)) for r in direct)
+    assert [g[:2] for g in got] == [w[:2] for w in want]
+    assert all(abs(g[2] - w[2]) <= 1e-4 for g, w in zip(got, want))
