@@ -101,7 +101,7 @@ def fuzzy_matches(tokens: DataFrame, words: DataFrame, threshold: float = FUZZY_
 
     The score is 200 * LCS / (len(a) + len(b)). Candidates are limited without loss:
     (1) a length band, as an equi-join on token length against each word's compatible
-    lengths (the lexicon side is small, so the planner broadcasts it), then (2) Levenshtein distance,
+    lengths (the planner broadcasts the lexicon side when it is small), then (2) Levenshtein distance,
     since score >= t implies 100 * lev <= (100 - t) * (len(a) + len(b)) (a substitution
     costs one edit but two insert/delete steps). Only the
     survivors get the exact LCS, computed in an Arrow-batched pandas UDF.

@@ -115,9 +115,10 @@ def naive_bayes_scores(texts: DataFrame, params: DataFrame, idf: DataFrame, text
     """Class scores (log prior + sum of weight x log_prob) per row, in sorted label order,
     with the decoded label (first label wins a tie).
 
-    Each distinct text is scored once: its TF-IDF weights meet the broadcast parameter
-    table (classes x vocabulary, bounded) and are summed per (text, class); a text with
-    no vocabulary term scores its priors. Rows are then joined back by text key.
+    Each distinct text is scored once: its TF-IDF weights meet the parameter table
+    (classes x vocabulary; broadcast when it has at most MAX_BROADCAST_PARAMS rows, joined
+    otherwise) and are summed per (text, class); a text with no vocabulary term scores its
+    priors. Rows are then joined back by text key.
     """
     ids = id_cols or ["complaint_id"]
     per_doc = naive_bayes_doc_scores(texts, params, idf, text_col)
