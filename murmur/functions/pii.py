@@ -111,9 +111,11 @@ PRONOUNS = ["he", "she", "him", "her", "his", "hers", "himself", "herself"]
 PRONOUN_PLACEHOLDER = "<gender>"
 
 
-# The leading rules (account numbers to passport numbers) can only match where a digit
-# is; masking only removes digits, so a text without one skips them all, unchanged.
-DIGIT_RULES_PREFIX = 25
+# Rules that can match a text without any digit (by position in either rule set): the
+# e-mail rule (which needs an '@'), the second phone rule (a run of ten or more dots,
+# dashes or spaces), and the four word lists. Every other rule needs a digit.
+DIGIT_FREE_RULES = (25, 27, 30, 31, 32, 33)
+AT_SIGN_RULES = (25,)
 
 
 def _fold(text: Column, rules: list[tuple[str, str]]) -> Column:
@@ -122,12 +124,22 @@ def _fold(text: Column, rules: list[tuple[str, str]]) -> Column:
     return text
 
 
-def apply_rules(c: str | Column, rules: list[tuple[str, str]], digit_prefix: int = DIGIT_RULES_PREFIX) -> Column:
-    """Fold the ordered rules over a text column; NULL stays NULL. The first
-    ``digit_prefix`` rules run only on texts containing a digit."""
+def apply_rules(c: str | Column, rules: list[tuple[str, str]]) -> Column:
+    """Fold the ordered rules over a text column; NULL stays NULL.
+
+    A text without a digit cannot match a rule that needs one, and a text without '@'
+    cannot match the e-mail rule. Placeholders contain neither, so these tests on the
+    input decide for every step; the text takes the branch whose rule list leaves out
+    only rules that cannot fire. Each branch reads the input once.
+    """
     text = col_of(c)
-    head = F.when(text.rlike(r"(?U)\d"), _fold(text, rules[:digit_prefix])).otherwise(text)
-    return _fold(head, rules[digit_prefix:])
+    no_digit = [r for i, r in enumerate(rules) if i in DIGIT_FREE_RULES]
+    no_digit_no_at = [r for i, r in enumerate(rules) if i in DIGIT_FREE_RULES and i not in AT_SIGN_RULES]
+    return (
+        F.when(text.rlike(r"(?U)\d"), _fold(text, rules))
+        .when(text.contains("@"), _fold(text, no_digit))
+        .otherwise(_fold(text, no_digit_no_at))
+    )
 
 
 def mask_pii(c: str | Column) -> Column:

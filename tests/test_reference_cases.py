@@ -277,3 +277,17 @@ def test_scrub_matches_stepwise_definition_on_random_text(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
     got = dict(df.select("i", scrub_redactions("t")).collect())
     assert got == {i: _scrub_stepwise(t) for i, t in enumerate(texts)}
+
+
+def test_guarded_pii_rules_equal_the_plain_fold(spark, sf001):
+    from murmur.functions.pii import BATCH_RULES, INTAKE_RULES, _fold
+
+    texts = spark.read.parquet(f"{sf001}/complaints_raw.parquet").select("complaint_id", "complaint")
+    extra = spark.createDataFrame(
+        # Made-up personal data for the test: digit-free e-mail, long runs of dots and spaces.
+        [(-1, "write to jane@mail.example ..........   now"), (-2, "a - - - - - - - - - - b"), (-3, None)],
+        "complaint_id long, complaint string")
+    rows = texts.unionByName(extra)
+    for rules, fn in ((BATCH_RULES, mask_pii), (INTAKE_RULES, mask_pii_intake)):
+        got = rows.select("complaint_id", fn("complaint").alias("a"), _fold(rows["complaint"], rules).alias("b"))
+        assert got.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
