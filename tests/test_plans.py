@@ -35,3 +35,15 @@ def test_windows_over_rows_are_partitioned(spark, sf001):
         for spec in re.findall(r"Window \[[^\n]*", _plan(df)):
             partition = re.search(r"\], \[([^\]]*)\], \[", spec)
             assert partition is None or partition.group(1).strip() != "", spec
+
+
+def test_spread_adds_no_shuffle_to_well_split_inputs(spark, tmp_dir):
+    from murmur.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(0, 10_000, numPartitions=cores * 2).write.parquet(f"{tmp_dir}/many")
+    many = spark.read.parquet(f"{tmp_dir}/many")
+    assert "Exchange" not in _plan(spread(many))
+    spark.range(0, 10).coalesce(1).write.parquet(f"{tmp_dir}/one")
+    one = spark.read.parquet(f"{tmp_dir}/one")
+    assert "RoundRobinPartitioning" in _plan(spread(one))
