@@ -108,3 +108,51 @@ def test_keyword_csv_round_trip(spark, sf001, tmp_dir):
     want = sorted((r.label, r.keyword, round(r.score, 4)) for r in direct)
     assert [g[:2] for g in got] == [w[:2] for w in want]
     assert all(abs(g[2] - w[2]) <= 1e-4 for g, w in zip(got, want))
+
+
+def test_token_encoding_shape(spark, sf001):
+    rows = training.encode_tokens(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert len(r.input_ids) == len(r.attention_mask) == len(r.token_type_ids) == 128
+        n = sum(r.attention_mask)
+        assert r.attention_mask == [1] * n + [0] * (128 - n)
+        assert r.input_ids[0] == 2 and r.input_ids[n - 1] == 3 and all(t == 0 for t in r.input_ids[n:])
+        assert all(t >= 1 for t in r.input_ids[1:n - 1])
+
+
+def test_reference_corpus_vectors(spark, sf001):
+    from murmur.plans import drift
+
+    rows = drift.embed_reference_corpus(spark, sf001).collect()
+    assert {r.language for r in rows} == {"EN", "HI"}
+    assert len({r.ref_id for r in rows}) == len(rows)
+    for r in rows:
+        assert len(r.embedding) == 64
+        norm = sum(x * x for x in r.embedding)
+        assert abs(norm - 1.0) < 1e-5 or norm == 0.0
+
+
+def test_intake_processing_by_language(spark, sf001):
+    rows = intake.process_by_language(spark, sf001).collect()
+    for r in rows:
+        if r.language not in ("EN", "HI"):
+            assert r.processed_text == ""
+        elif r.language == "EN":
+            assert r.processed_text == r.processed_text.strip()
+            assert r.processed_text == r.processed_text.lower() or "<" in r.processed_text
+    import re
+
+    masked = intake.mask_pii_intake(spark, sf001).collect()
+    # The amount rule masks every number that stands as a whole word.
+    assert all(not re.search(r"(?<!\w)\d+(?!\w)", r.masked_text or "") for r in masked)
+
+
+def test_translation_memory_covers_repeated_texts(spark, sf001):
+    out = curation.translate_text(spark, sf001)
+    raw = src.read_complaints(spark, sf001)
+    n = raw.count()
+    assert out.count() == n
+    known = out.where("translated_hindi IS NOT NULL").count()
+    with_hindi = raw.where("complaint IS NOT NULL AND trim(complaint_hindi) <> ''").count()
+    assert known >= with_hindi
