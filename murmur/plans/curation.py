@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,8 +200,12 @@ def curate_complaints(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = out_dir or scratch_path(spark, "curated")
     raw = _raw(spark, data_dir)
-    q.violation_report(raw, as_of).coalesce(1).write.mode("overwrite").parquet(f"{out}/quality_report")
-    profiled = profile_stage(spark, data_dir, out_dir=f"{out}/profile", as_of=as_of)
+    report = q.violation_report(raw, as_of).coalesce(1).write.mode("overwrite")
+    # The quality report is independent of the profile stage; its job runs alongside.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        pending = pool.submit(report.parquet, f"{out}/quality_report")
+        profiled = profile_stage(spark, data_dir, out_dir=f"{out}/profile", as_of=as_of)
+        pending.result()
     curated = curate_profiled(profiled, _lexicon(spark, data_dir))
     if partition_by_year:
         # Every task writes its own files per year, so a year holding most rows is still

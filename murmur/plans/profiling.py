@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,9 +225,11 @@ def profile_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None
     profiled = spark.read.parquet(f"{out}/rows")
     reports = f"{out}/reports"
     # Reports that others derive from are written first and read back.
-    p.yearly_stats(profiled).write.mode("overwrite").parquet(f"{reports}/yearly_stats")
-    p.category_distribution(profiled).write.mode("overwrite").parquet(f"{reports}/category_distribution")
-    p.duplicate_texts(profiled).write.mode("overwrite").parquet(f"{reports}/duplicate_texts")
+    _write_all({
+        f"{reports}/yearly_stats": p.yearly_stats(profiled),
+        f"{reports}/category_distribution": p.category_distribution(profiled),
+        f"{reports}/duplicate_texts": p.duplicate_texts(profiled),
+    })
     yoy = p.changes_from_stats(spark.read.parquet(f"{reports}/yearly_stats"))
     shares = spark.read.parquet(f"{reports}/category_distribution")
     repeated = spark.read.parquet(f"{reports}/duplicate_texts").where(F.col("complaint").isNotNull())
@@ -237,11 +241,19 @@ def profile_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "duplicate_rows": profiled.join(repeated.select("complaint"), "complaint", "left_semi").select(
             "complaint_id", "complaint", "product"),
     }
-    for name, report in derived.items():
-        report.write.mode("overwrite").parquet(f"{reports}/{name}")
+    _write_all({f"{reports}/{name}": report for name, report in derived.items()})
     return profiled
 
 
+def _write_all(outputs: dict[str, DataFrame], workers: int = 4) -> None:
+    """Write independent report tables as concurrent Spark jobs (they share the cluster;
+    each is small, so running them side by side hides per-job start-up)."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(df.write.mode("overwrite").parquet, path) for path, df in outputs.items()]
+        for f in futures:
+            f.result()
+
+
 def profiled_rows(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The profiled rows as a lazy plan, without writing anything."""
     validated = q.validate_rows(_raw(spark, data_dir), as_of)
