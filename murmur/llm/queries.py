@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from murmur.llm.decontamination import mark_contamination, words
 from murmur.llm.near_duplicates import near_duplicates
 from murmur.llm.packing import pack_documents
+from murmur.llm.page_text import extract_text
 from murmur.llm.quality_rules import apply_quality_rules
 from murmur.llm.repeated_passages import remove_repeated_passages
+from murmur.llm.site_quality import classify_quality
 from murmur.llm.storage import read
 
 
@@ -48,3 +50,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     judged = apply_quality_rules(read(spark, root, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "n_lost_words")
+
+
+def site_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality and toxicity of every document, from its text and from its source and language."""
+    return classify_quality(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(read(spark, root, "pages").select("page_id", "url", "html")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
