@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm.decontamination import mark_contamination, words
+from murmur.llm.language_model import score_texts
 from murmur.llm.near_duplicates import near_duplicates
 from murmur.llm.packing import pack_documents
 from murmur.llm.page_text import extract_text
@@ -17,6 +18,7 @@ from murmur.llm.quality_rules import apply_quality_rules
 from murmur.llm.repeated_passages import remove_repeated_passages
 from murmur.llm.site_quality import classify_quality
 from murmur.llm.storage import read
+from murmur.llm.training_order import write_training_order
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
@@ -61,3 +63,14 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(read(spark, root, "pages").select("page_id", "url", "html")).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under a model learnt from four fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(read(spark, root, "documents"), held_out)
+
+
+def training_order(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every token sequence in a shuffled training order, written as binary shards."""
+    return write_training_order(read(spark, root, "documents"))
