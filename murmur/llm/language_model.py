@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -237,11 +238,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                                     **katz.sums(chunk.text[at], context, katz.pairs[context, word], katz.totals[word], len(own))})
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = TaskContext.get().partitionId() << 32  # the same when a task is repeated
         for batch in batches:
             for own, chunk in _chunks(batch, shared.value.common):
                 rest = np.flatnonzero(chunk.common < 0)
                 part = _parts(chunk.words[rest], parts)
                 rest = rest[np.lexsort((chunk.words[rest], part))]
+                number += 1
                 bounds = np.searchsorted(np.sort(part), np.arange(parts + 1))
                 for p in range(parts):
                     at = rest[bounds[p]:bounds[p + 1]]
@@ -249,7 +252,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                         words, runs = np.unique(chunk.words[at], return_counts=True)
                         texts, text = np.unique(chunk.text[at], return_inverse=True)
                         yield pd.DataFrame({
-                            "part": [p], "rows": [own["row"].to_numpy(np.int64)[texts].tobytes()], "words": [words.tobytes()],
+                            "part": [p], "chunk": [number], "rows": [own["row"].to_numpy(np.int64)[texts].tobytes()], "words": [words.tobytes()],
                             "runs": [runs.astype(np.uint32).tobytes()], "contexts": [chunk.context[at].astype(np.uint16).tobytes()],
                             "texts": [text.astype(np.uint16).tobytes()]})
 
@@ -268,13 +271,19 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 code = np.repeat(at, runs) * CONTEXTS + context
                 pair = np.minimum(np.searchsorted(pairs, code), len(pairs) - 1)
                 seen = np.where((pairs[pair] == code) & (total > 0), n[pair], 0)
-            out.append(pd.DataFrame({"row": keys, "copies": 0, "n_tokens": 0, **shared.value.sums(
-                np.frombuffer(t.texts, np.uint16), context, seen, total, len(keys))}))
-        return pd.concat(out) if out else pd.DataFrame(columns=["row", "copies", "n_tokens", "score", "base_score", "n_known"])
+            sums = shared.value.sums(np.frombuffer(t.texts, np.uint16), context, seen, total, len(keys))
+            out.append((t.chunk, t.rows, *(sums[c].astype(float).tobytes() for c in ("score", "base_score", "n_known"))))
+        return pd.DataFrame(out, columns=["chunk", "rows", "score", "base_score", "n_known"])
+
+    def add_parts(parts: pd.DataFrame) -> pd.DataFrame:
+        rows, at = np.unique(_joined(parts["rows"], np.int64), return_inverse=True)
+        sums = {c: np.bincount(at, _joined(parts[c], float)) for c in ("score", "base_score", "n_known")}
+        return pd.DataFrame({"row": rows, "copies": 0, "n_tokens": 0, **sums}).astype({"n_known": "int64"})
 
     schema = "row long, copies long, n_tokens long, score double, base_score double, n_known long"
-    dealt = rows.select("row", "text").mapInPandas(deal, "part long, rows binary, words binary, runs binary, contexts binary, texts binary")
-    scored = dealt.groupBy("part").cogroup(counts.groupBy("part")).applyInPandas(score_rest, schema)
+    dealt = rows.select("row", "text").mapInPandas(deal, "part long, chunk long, rows binary, words binary, runs binary, contexts binary, texts binary")
+    scored = dealt.groupBy("part").cogroup(counts.groupBy("part")).applyInPandas(
+        score_rest, "chunk long, rows binary, score binary, base_score binary, n_known binary").groupBy("chunk").applyInPandas(add_parts, schema)
     sums = rows.select("row", "text").mapInPandas(score_common, schema).unionByName(scored).groupBy("row").agg(
         *[F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_known", "base_score", "score")])
     each = [(F.col(c) / F.col("copies")).alias(c) for c in ("base_score", "score")]

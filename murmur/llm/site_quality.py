@@ -25,7 +25,7 @@ from murmur.llm.quality_rules import SYMBOLS, repeated_words
 from murmur.llm.storage import stage
 from murmur.llm.words import hash_words, split_words
 
-BUCKETS = 2**16
+BUCKETS = 2**20
 MAX_FIT = 20_000
 TRAITS = 8  # the last buckets
 
@@ -42,21 +42,31 @@ def features(text: str | None) -> np.ndarray:
     return np.concatenate([words.astype(np.int32), BUCKETS - TRAITS + np.flatnonzero(traits).astype(np.int32)])
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, steps: int = 300, penalty: float = 2e-4) -> np.ndarray:
-    """Weights of a logistic model over buckets, by gradient steps scaled per bucket. Rare words
-    weigh by how often they were seen."""
+def fit(rows: list[np.ndarray], labels: np.ndarray, steps: int = 500, penalty: float = 1e-5, chance: float = 2.0) -> np.ndarray:
+    """Weights of a logistic model over buckets. A bucket counts by how far its labels lie from
+    chance, in standard deviations beyond `chance`; the others get no weight, so that the many
+    words seen once don't learn the labels by heart."""
     weights = np.zeros(BUCKETS)
     if not len(rows):
         return weights
-    sizes = np.array([len(r) for r in rows])
-    flat, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), sizes)
-    squares = np.full(BUCKETS, 1e-8)
+    flat, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    rate = labels.mean()
+    seen, positive = np.bincount(flat, minlength=BUCKETS), np.bincount(flat, labels[row], BUCKETS)
+    away = (positive - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
+    scale = np.sign(away) * np.maximum(0, np.abs(away) - chance)
+    scale /= max(1e-9, np.abs(scale).max())
+    scale[-1] = 1  # the trait that always holds
+    used = np.flatnonzero(scale)
+    at = np.flatnonzero(scale[flat])
+    flat, row, scale = np.searchsorted(used, flat[at]), row[at], scale[used]
+    own, squares = np.zeros(len(used)), np.full(len(used), 1e-8)
     for _ in range(steps):
-        score = np.bincount(row, weights[flat], len(rows))
+        score = np.bincount(row, (own * scale)[flat], len(rows))
         error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels
-        gradient = np.bincount(flat, error[row], BUCKETS) / len(rows) + penalty * weights
+        gradient = np.bincount(flat, error[row], len(used)) * scale / len(rows) + penalty * own
         squares += gradient**2
-        weights -= 0.2 * gradient / np.sqrt(squares)
+        own -= 0.5 * gradient / np.sqrt(squares)
+    weights[used] = own * scale
     return weights
 
 

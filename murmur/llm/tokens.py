@@ -20,7 +20,7 @@ END_OF_TEXT = 50256
 # How texts are split before merging, as published with the vocabulary.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACES = re.compile(r"\s\s")
-_KNOWN_CHUNKS = 400_000  # entries of the memo, about 80 MB; it starts anew when full
+_KNOWN_CHUNKS = 250_000  # entries of the memo, about 50 MB; it starts anew when full
 
 
 def rank_file(path: str | None = None) -> str:

@@ -102,6 +102,7 @@ def write_training_order(docs: DataFrame, out_dir: str | None = None, key: int =
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
+        encoder.cache_clear()  # the memo of a worker that encoded before
         store, folder = fs.FileSystem.from_uri(out_dir)
         store.create_dir(folder, recursive=True)
         unpack, shard, stream, draft = zstandard.ZstdDecompressor().decompress, None, None, ""
