@@ -95,7 +95,7 @@ def test_join_branches_keeps_shared_ids_and_left_values(spark):
 @pytest.mark.parametrize(
     "text,expected",
     [
-        ("This is xxxx2022 an example abcxxx text with xxx patterns xxx.", "This is an example abc text with patterns"),
+        ("My card XXXX xxxx5512 was billed by shopxxx, twice!", "My card was billed by shop twice"),
         ("Paid XXXX on XX/XX/2020, ref xxxx77; see abcxxx.", "Paid on ref see abc"),
         ("keep $50 <tag> {x}\\slash\nline\tend", "keep $50 <tag> {x}slashlineend"),
         (None, None),
@@ -109,15 +109,15 @@ def test_scrub(spark, text, expected):
 def test_clean_stage(spark):
     df = spark.createDataFrame(
         [
-            (1, "p", "d", "Complaint with XXX1234", "शिकायत xxx"),
-            (2, "p", None, "Another complaint", "शिकायत"),
-            (3, None, "d", "Third complaint", "शिकायत"),
-            (4, "p", "d", "COMPLAINT WITH xxx1234", "दूसरा"),
+            (11, "mortgage", "loans", "Escrow Account xxxx was short", "एस्क्रो xxxx कम था"),
+            (12, "mortgage", None, "No department named", "विभाग नहीं"),
+            (13, None, "loans", "No product named", "उत्पाद नहीं"),
+            (14, "mortgage", "loans", "escrow account XXXX was SHORT", "दूसरा पाठ"),
         ],
         "complaint_id long, product string, department string, complaint string, complaint_hindi string",
     )
     out = c.clean_stage(df)
-    assert _rows(out, "complaint_id", "complaint", "complaint_hindi") == [(1, "complaint with", "शिकायत")]
+    assert _rows(out, "complaint_id", "complaint", "complaint_hindi") == [(11, "escrow account was short", "एस्क्रो कम था")]
 
 
 def test_dedupe_text_keeps_lowest_id_and_null_product_groups(spark):
@@ -147,15 +147,15 @@ def test_profanity_masking(spark):
 
 def test_standardize_labels(spark):
     df = spark.createDataFrame(
-        [("Credit Reporting", "A"), ("Debt Collection", "B"), ("Other Financial Service", "C"), ("Unknown Product", "D"),
-         (None, "E")],
+        [("CREDIT reporting", "Fraud"), ("debt Collection", "Loans"), ("other financial service", "x"), ("Garden Tools", "Sales"),
+         (None, "y")],
         "product string, department string",
     )
     out = _rows(c.standardize_labels(df), "product", "department")
     assert out == sorted([
-        ("credit / debt management & repair services", "a"),
-        ("credit / debt management & repair services", "b"),
-        ("unknown product", "d"),
+        ("credit / debt management & repair services", "fraud"),
+        ("credit / debt management & repair services", "loans"),
+        ("garden tools", "sales"),
     ])
 
 
@@ -185,21 +185,33 @@ def test_zipcode_rule(spark):
     assert _rows(q.check_zipcode(df), "complaint_id") == [(3,), (4,), (5,), (6,), (8,)]
 
 
-def test_pii_rules_follow_their_order(spark):
-    # Invented personal data.
-    df = spark.createDataFrame(
-        [("call 5551234567 now",), ("ssn 123-45-6789 ok",), ("mail jane.doe@mail.example now",),
-         ("paid {$500.00} today",), ("she is Asian and male",)],
-        "t string",
-    )
-    got = [r[0] for r in df.select(mask_pii("t")).collect()]
-    assert got[0] == "call <bank_account_number> now"
-    assert got[1] == "ssn <ssn_tin> ok"
-    assert got[2] == "mail <email_address> now"
-    assert got[3] == "paid <money> today"
-    assert got[4] == "she is <race> and <gender>"
-    intake = [r[0] for r in df.select(mask_pii_intake("t")).collect()]
-    assert intake[0] == "call <bank_account_numbers> now"
+# Invented personal data.
+@pytest.mark.parametrize("text,expected", [
+    ("call 415-555-0134 or (415) 555-0134 now", "call <phone_number> or <phone_number> now"),
+    ("call 4155550134 now", "call <phone_number> now"),
+    ("write to a.b@mail.example, please", "write to <email_address>, please"),
+    ("ssn 219-09-9999, ein 12-3456789", "ssn <ssn_tin>, ein <ein>"),
+    ("card 4111 1111 1111 1111 and 3782 822463 10005", "card <credit_card_number> and <credit_card_number>"),
+    ("routing 021000021 account 1234567890123", "routing <bank_routing_number> account <bank_account_number>"),
+    ("on 2024-03-09, 3/9/2024 and March 9, 2024", "on <date>, <date> and <date>"),
+    ("born on 3/9/1980 here", "born on <dates_of_birth> here"),
+    ("passport C1234567 shown", "passport <passport_number> shown"),
+    ("paid $1,250.00 and {$30.00} today", "paid <money> and <money> today"),
+    ("lives at 12 Old Mill Road, Springfield, IL 62701", "lives at <home_address>"),
+    ("an Asian woman, Puerto Rican", "an <race> <gender>, <ethnicity>"),
+    ("waited 10 days, 3 calls; version 2.5.1          end", "waited 10 days, 3 calls; version 2.5.1          end"),
+    ("the manual says nobody may borrow 7 times", "the manual says nobody may borrow 7 times"),
+    (None, None),
+])
+def test_personal_data(spark, text, expected):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(mask_pii("t")).first()[0] == expected
+
+
+def test_intake_masks_every_number(spark):
+    df = spark.createDataFrame([("took 12 days and 3,5 calls, account 12345678",)], "t string")
+    assert df.select(mask_pii_intake("t")).first()[0] == (
+        "took <transaction_amounts> days and <transaction_amounts> calls, account <bank_account_numbers>")
 
 
 def test_pronouns(spark):
