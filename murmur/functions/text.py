@@ -89,8 +89,8 @@ def scrub_redactions(c: str | Column) -> Column:
 
 
 def strip_non_alphanumeric(c: str | Column) -> Column:
-    """Delete every character other than ASCII letters, digits and whitespace."""
-    return F.regexp_replace(col_of(c), r"[^a-zA-Z0-9\s]", "")
+    """Delete every character other than ASCII letters, digits and (Unicode) whitespace."""
+    return F.regexp_replace(col_of(c), rf"(?U)[^a-zA-Z0-9{WHITESPACE_CLASS}]", "")
 
 
 def newlines_to_spaces(c: str | Column) -> Column:

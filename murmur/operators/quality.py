@@ -76,15 +76,13 @@ def parse_iso_date(c: Column) -> Column:
 
 
 def parse_dates(df: DataFrame, col: str = "date_sent_to_company", strict: bool = True) -> DataFrame:
-    """Parse the sent date. With ``strict``, any non-NULL value that does not parse makes
-    the result empty: the rows are guarded by a scalar subquery counting bad values, so
-    the check runs inside the same distributed plan."""
+    """Parse the sent date. With ``strict``, the job fails on the first non-NULL value that
+    doesn't parse; otherwise such values become NULL."""
     parsed = parse_iso_date(F.col(col))
-    out = df.withColumn(col, parsed)
-    if not strict:
-        return out
-    bad = df.agg(F.count_if(F.col(col).isNotNull() & parsed.isNull())).scalar()
-    return out.where(bad == 0)
+    if strict:
+        message = F.concat(F.lit(f"{col} holds no date: "), F.col(col))
+        parsed = F.when(F.col(col).isNotNull() & parsed.isNull(), F.raise_error(message).cast("date")).otherwise(parsed)
+    return df.withColumn(col, parsed)
 
 
 def drop_future_dates(df: DataFrame, as_of=None, col: str = "date_received") -> DataFrame:

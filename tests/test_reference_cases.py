@@ -303,3 +303,19 @@ def test_guarded_pii_rules_equal_the_plain_fold(spark, sf001):
     for rules, fn in ((BATCH_RULES, mask_pii), (INTAKE_RULES, mask_pii_intake)):
         got = rows.select("complaint_id", fn("complaint").alias("a"), _fold(rows["complaint"], rules).alias("b"))
         assert got.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+
+
+def test_strict_dates_fail_on_a_bad_value(spark):
+    good = spark.createDataFrame([("2024-02-29",), (None,)], "date_sent_to_company string")
+    assert [r[0] for r in q.parse_dates(good).collect()] == [dt.date(2024, 2, 29), None]
+    bad = good.union(spark.createDataFrame([("2023-02-29",)], "date_sent_to_company string"))
+    assert [r[0] for r in q.parse_dates(bad, strict=False).collect()] == [dt.date(2024, 2, 29), None, None]
+    with pytest.raises(Exception, match="holds no date"):
+        q.parse_dates(bad).collect()
+
+
+def test_stripping_keeps_every_kind_of_white_space(spark):
+    from murmur.functions.text import strip_non_alphanumeric
+
+    df = spark.createDataFrame([("a\u00a0b, c\u00e9!",)], "t string")
+    assert df.select(strip_non_alphanumeric("t")).first()[0] == "a\u00a0b c"
