@@ -9,7 +9,8 @@
 
 Defined results: a missing text has no words and is judged by its traits and its path. Missing
 hosts and paths are groups of their own. Labels without a document, or with a missing value,
-are left out; without any labels the probability is 0.5. Equal rows get equal results.
+are left out, and of rows that share a labelled id one is learnt from; without any labels the
+probability is 0.5. Equal rows get equal results.
 """
 
 from __future__ import annotations
@@ -42,23 +43,26 @@ def features(text: str | None) -> np.ndarray:
     return np.concatenate([words.astype(np.int32), BUCKETS - TRAITS + np.flatnonzero(traits).astype(np.int32)])
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, steps: int = 500, penalty: float = 1e-5, chance: float = 2.0) -> np.ndarray:
+def fit(rows: list[np.ndarray], labels: np.ndarray, steps: int = 200, penalty: float = 1e-5, chance: float = 2.0) -> np.ndarray:
     """Weights of a logistic model over buckets. A bucket counts by how far its labels lie from
     chance, in standard deviations beyond `chance`; the others get no weight, so that the many
     words seen once don't learn the labels by heart."""
     weights = np.zeros(BUCKETS)
     if not len(rows):
         return weights
-    flat, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     rate = labels.mean()
-    seen, positive = np.bincount(flat, minlength=BUCKETS), np.bincount(flat, labels[row], BUCKETS)
+    seen, positive = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for buckets, label in zip(rows, labels):  # a row's buckets are distinct
+        seen[buckets] += 1
+        positive[buckets] += label
     away = (positive - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
     scale = np.sign(away) * np.maximum(0, np.abs(away) - chance)
     scale /= max(1e-9, np.abs(scale).max())
     scale[-1] = 1  # the trait that always holds
     used = np.flatnonzero(scale)
-    at = np.flatnonzero(scale[flat])
-    flat, row, scale = np.searchsorted(used, flat[at]), row[at], scale[used]
+    telling = [buckets[scale[buckets] != 0] for buckets in rows]
+    flat, row = np.searchsorted(used, np.concatenate(telling)), np.repeat(np.arange(len(rows)), [len(t) for t in telling])
+    scale = scale[used]
     own, squares = np.zeros(len(used)), np.full(len(used), 1e-8)
     for _ in range(steps):
         score = np.bincount(row, (own * scale)[flat], len(rows))
@@ -74,10 +78,11 @@ def document_evidence(docs: DataFrame, labels: DataFrame, targets: list[str], ma
     """`docs` with a column `<target>_logit` for every 0/1 column in `targets` of `labels` (doc_id, ...)."""
     spark = docs.sparkSession
     chosen = labels.dropna(subset=["doc_id", *targets]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_fit)
-    sample = chosen.select("doc_id", *targets).join(docs.select("doc_id", "text"), "doc_id")
-    buckets = F.pandas_udf(lambda texts: texts.map(features, na_action=None), "array<int>")
-    fitted = sample.select(*targets, buckets("text").alias("x")).toPandas()
-    x = [np.asarray(row, np.int64) for row in fitted["x"]]
+    buckets = F.pandas_udf(lambda texts: texts.map(lambda t: features(t).tobytes(), na_action=None), "binary")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", *targets)), "doc_id")  # at most max_fit rows
+    fitted = sample.select("doc_id", F.struct(buckets("text").alias("x"), *targets).alias("s")).groupBy("doc_id").agg(
+        F.min("s").alias("s")).orderBy("doc_id").select("s.*").toPandas()
+    x = [np.frombuffer(row, np.int32) for row in fitted["x"]]
     weights = spark.sparkContext.broadcast(
         np.stack([fit(x, fitted[t].to_numpy(float)) for t in targets]).astype(np.float32))
 
