@@ -222,21 +222,28 @@ def column_profile(df: DataFrame, null_threshold: float = 0.99) -> DataFrame:
     )
 
 
+def _long(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value) for every value of ``columns`` that isn't NULL, as text."""
+    pairs = [F.struct(F.lit(c).alias("column_name"), _as_text(c, df.schema[c].dataType).alias("value")) for c in columns]
+    pairs = F.array(*pairs).cast("array<struct<column_name: string, value: string>>")
+    return df.select(F.explode(pairs).alias("kv")).select("kv.*").where(F.col("value").isNotNull())
+
+
 def infer_expectations(df: DataFrame, max_domain: int = 50, columns: list[str] | None = None) -> DataFrame:
     """Learn type, presence and a small sorted value domain for each column.
 
-    Values are unpivoted to (column, value) text pairs, de-duplicated with map-side
-    combine, and each column's distinct values are counted; only columns with at most
-    ``max_domain`` distinct values collect a domain, so no large list is ever built.
+    One approximate count rules out columns with far more than ``max_domain`` values, such
+    as texts. The values of the others are unpivoted to (column, value) pairs,
+    de-duplicated with map-side combine and counted exactly. The domain is NULL for a column
+    with more than ``max_domain`` values and empty for one without any.
     """
     cols = columns or df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
     presence = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(c, types[c]).alias("value")) for c in cols]))
-        .alias("kv")
-    ).select("kv.*").where(F.col("value").isNotNull())
-    distinct = long.distinct()
+    # The estimate is off by a few percent at most, so twice the limit leaves no column out
+    about = df.agg(*[F.approx_count_distinct(c) for c in cols]).first()
+    few = [c for c, n in zip(cols, about) if n <= 2 * max_domain + 2]
+    distinct = _long(df, few).distinct()
     sizes = distinct.groupBy("column_name").agg(F.count("*").alias("n_values"))
     small = sizes.where(F.col("n_values") <= max_domain).select("column_name")
     domains = (
@@ -253,7 +260,10 @@ def infer_expectations(df: DataFrame, max_domain: int = 50, columns: list[str] |
     return (
         meta.join(nulls, "column_name")
         .join(domains, "column_name", "left")
-        .select("column_name", "data_type", "nullable", "domain")
+        .join(F.broadcast(sizes), "column_name", "left")
+        .select("column_name", "data_type", "nullable", F.when(
+            F.col("column_name").isin(few) & (F.coalesce("n_values", F.lit(0)) <= max_domain),
+            F.coalesce("domain", F.array().cast("array<string>"))).alias("domain"))
     )
 
 
@@ -267,7 +277,7 @@ def detect_anomalies(batch: DataFrame, expectations: DataFrame, min_domain_share
     """
     spark = batch.sparkSession
     types = {f.name: f.dataType.simpleString() for f in batch.schema.fields}
-    exp_rows = expectations.select("column_name", "data_type", "nullable").collect()
+    exp_rows = expectations.select("column_name", "data_type", "nullable", F.isnotnull("domain").alias("bounded")).collect()
     n_batch = F.count("*")
     findings = []
     present = [r for r in exp_rows if r.column_name in types]
@@ -279,8 +289,7 @@ def detect_anomalies(batch: DataFrame, expectations: DataFrame, min_domain_share
     schema_rows = spark.createDataFrame(findings, "column_name string, kind string").select(
         "column_name", "kind", F.lit(0).cast("bigint").alias("n_rows")
     )
-    checked = [r.column_name for r in present]
-    bschema = {f.name: f.dataType for f in batch.schema.fields}
+    checked = [r.column_name for r in present if r.bounded]
     null_targets = [r.column_name for r in present if r.nullable is False]
     stats = batch.agg(n_batch.alias("_n"), *[F.count_if(F.col(c).isNull()).alias(c) for c in null_targets])
     null_rows = stats.select(
@@ -294,15 +303,10 @@ def detect_anomalies(batch: DataFrame, expectations: DataFrame, min_domain_share
         ).alias("r")
     ).select("r.*").where(F.col("n_rows") > 0)
     domains = (
-        expectations.where(F.col("domain").isNotNull() & F.col("column_name").isin(checked))
+        expectations.where(F.col("column_name").isin(checked))
         .select("column_name", F.explode("domain").alias("value"))
     )
-    long = batch.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(c, bschema[c]).alias("value")) for c in checked])
-        ).alias("kv")
-    ).select("kv.*").where(F.col("value").isNotNull())
-    with_domain = long.join(F.broadcast(domains.select("column_name").distinct()), "column_name", "left_semi")
+    with_domain = _long(batch, checked)
     outside = with_domain.join(F.broadcast(domains), ["column_name", "value"], "left_anti")
     nonnull = with_domain.groupBy("column_name").agg(F.count("*").alias("_nn"))
     ood = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -176,18 +177,23 @@ def curate_rows(raw: DataFrame, lexicon: DataFrame, as_of=None) -> DataFrame:
     return curate_profiled(profiled, lexicon)
 
 
-def curate_profiled(profiled: DataFrame, lexicon: DataFrame) -> DataFrame:
+def curate_profiled(profiled: DataFrame, lexicon: DataFrame, mask_first: bool = False,
+                    columns: tuple[str, ...] = ("complaint",)) -> DataFrame:
     """The curation steps after profiling: word, date and language filters, cleaning,
-    personal-data and profanity masking, label standardisation."""
+    personal-data and profanity masking, label standardisation.
+
+    Personal data is masked in ``columns``. Cleaning removes the punctuation that e-mail
+    addresses, dates and numbers are known by; with ``mask_first`` they are masked before."""
     filtered = c.filter_language(c.filter_date_range(c.filter_word_count(profiled)))
-    cleaned = c.clean_stage(filtered)
-    masked = cleaned.withColumn("complaint", mask_pii_column("complaint"))
+    masks = {name: mask_pii_column(name) for name in columns}
+    masked = c.clean_stage(filtered.withColumns(masks)) if mask_first else c.clean_stage(filtered).withColumns(masks)
     abuse_free = m.mask_lexicon(masked, lexicon)
     return c.standardize_labels(abuse_free)
 
 
 def curate_complaints(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=None,
-                      publish_to: str | None = None, partition_by_year: bool = False) -> DataFrame:
+                      publish_to: str | None = None, partition_by_year: bool = False, mask_first: bool = False,
+                      columns: tuple[str, ...] = ("complaint",)) -> DataFrame:
     """The daily curation job.
 
     Writes, under ``out_dir``: the quality report, the validated and profiled tables with
@@ -196,7 +202,8 @@ def curate_complaints(spark: SparkSession, data_dir: str, out_dir: str | None =
     executor only repeats the current stage. With ``publish_to`` the curated rows are
     also appended to that feature table. With ``partition_by_year`` the curated table is
     laid out in one folder per year received, so year-range readers prune folders.
-    Returns the curated table as written.
+    ``mask_first`` and ``columns`` say when and where personal data is masked (see
+    ``curate_profiled``). Returns the curated table as written.
     """
     out = out_dir or scratch_path(spark, "curated")
     raw = _raw(spark, data_dir)
@@ -206,7 +213,7 @@ def curate_complaints(spark: SparkSession, data_dir: str, out_dir: str | None =
         pending = pool.submit(report.parquet, f"{out}/quality_report")
         profiled = profile_stage(spark, data_dir, out_dir=f"{out}/profile", as_of=as_of)
         pending.result()
-    curated = curate_profiled(profiled, _lexicon(spark, data_dir))
+    curated = curate_profiled(profiled, _lexicon(spark, data_dir), mask_first, columns)
     if partition_by_year:
         # Every task writes its own files per year, so a year holding most rows is still
         # written by all tasks.
@@ -243,14 +250,11 @@ def append_training_run(spark: SparkSession, data_dir: str, run_time=None, log_p
                         as_of=None) -> DataFrame:
     """Append (run time, curated row count) to the training-runs log; returns the new row."""
     curated = curate_rows(_raw(spark, data_dir), _lexicon(spark, data_dir), as_of)
-    ts = F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
-    row = curated.agg(F.count("*").alias("record_count")).select(
-        ts.alias("last_training_timestamp"), F.col("record_count").cast("bigint")
-    )
-    path = log_path or scratch_path(spark, "training-runs")
-    row.write.mode("append").parquet(path)
-    written = spark.read.parquet(path)
-    return written if log_path is None else row
+    ts = F.lit(run_time or dt.datetime.now()).cast("timestamp")
+    row = spark.range(1).select(
+        ts.alias("last_training_timestamp"), F.lit(curated.count()).cast("bigint").alias("record_count"))
+    row.write.mode("append").parquet(log_path or scratch_path(spark, "training-runs"))
+    return row
 
 
 def curated_yearly_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,7 +194,7 @@ def _expectations_sql() -> str:
         text = f"strftime({name}, '%Y-%m-%d')" if dtype.simpleString() == "date" else f"{name}::VARCHAR"
         parts.append(
             f"SELECT '{name}' AS column_name, '{dtype.simpleString()}' AS data_type, count_if({name} IS NULL) > 0 AS nullable, "
-            f"CASE WHEN count(DISTINCT {text}) <= 50 THEN list_sort(list(DISTINCT {text}) FILTER (WHERE {text} IS NOT NULL)) END AS domain "
+            f"CASE WHEN count(DISTINCT {text}) <= 50 THEN list_sort(coalesce(list(DISTINCT {text}) FILTER (WHERE {text} IS NOT NULL), [])) END AS domain "
             f"FROM complaints_raw"
         )
     return "\nUNION ALL ".join(parts)
@@ -210,7 +210,9 @@ def detect_anomalies(spark: SparkSession, data_dir: str, min_domain_share: float
     cut = F.lit(split_date).cast("date")
     reference = raw.where(F.col("date_received") < cut)
     batch = raw.where(F.col("date_received") >= cut)
-    exp = p.infer_expectations(reference, max_domain)
+    path = scratch_path(spark, "expectations")
+    p.infer_expectations(reference, max_domain).write.parquet(path)
+    exp = spark.read.parquet(path)
     return p.detect_anomalies(batch, exp, min_domain_share)
 
 

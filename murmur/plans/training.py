@@ -61,8 +61,12 @@ def stratified_split(spark: SparkSession, data_dir: str, holdout_share: float =
 def build_training_set(spark: SparkSession, data_dir: str, label: str = "product", start_year: int = 2018,
                        end_year: int = 2020, min_count: int = 500, out_dir: str | None = None) -> DataFrame:
     """Balance a year range, stack both languages, split 80/20 by label; writes the train
-    and holdout tables and returns all stacked rows with their split."""
-    balanced = undersample(spark, data_dir, label, start_year, end_year, min_count)
+    and holdout tables and returns all stacked rows with their split. A complaint that is
+    stored several times counts once."""
+    rows = _training_source(spark, data_dir, label).where(
+        sa.in_year_range("date_received", start_year, end_year) & F.col("label").isNotNull())
+    once = rows.groupBy("complaint_id").agg(F.min(F.struct("label", "complaint_english", "complaint_hindi")).alias("r"))
+    balanced = sa.undersample(once.select("complaint_id", "r.*"), "label", min_count)
     split = sa.stratified_split(sa.unpivot_languages(balanced), "label")
     out = out_dir or scratch_path(spark, "training-set")
     split.write.mode("overwrite").parquet(f"{out}/stacked")

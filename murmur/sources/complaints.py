@@ -79,7 +79,7 @@ def read_complaints(spark: SparkSession, root: str) -> DataFrame:
 
 # CSV settings that keep quoted multi-line text, quotes, CR, tabs and edge spaces
 # unchanged. NULL is written as the conventional \N marker, so it stays apart from the
-# empty string (written as "").
+# empty string (written as ""); a text that begins with a backslash gets another one.
 CSV_NULL = "\\N"
 _CSV_COMMON = {
     "header": "true",
@@ -93,18 +93,25 @@ _CSV_COMMON = {
 }
 
 
+def _change_texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else f.name
+                       for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a headed CSV folder."""
-    df.write.mode(mode).options(**_CSV_COMMON).option("quoteAll", "true").csv(path)
+    marked = _change_texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    marked.write.mode(mode).options(**_CSV_COMMON).option("quoteAll", "true").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """Read a headed CSV folder with a declared schema (no inference); bad rows fail the read."""
-    return (
+    rows = (
         spark.read.schema(schema).options(**_CSV_COMMON)
         .option("multiLine", "true").option("mode", "FAILFAST")
         .csv(path)
     )
+    return _change_texts(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
 
 
 def scan_year_interval(

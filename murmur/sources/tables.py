@@ -6,6 +6,7 @@ column pruning and filter pushdown reach the Parquet scan through Catalyst.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 COMPLAINTS = "complaints_raw"
@@ -24,6 +25,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows written under ``path`` so far: none if the folder doesn't exist yet. Any other
+    failure to read is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows over the cluster's cores when a scan yields fewer splits than
     that (a table stored as one large row group is read by a single task). Large inputs

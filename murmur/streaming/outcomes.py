@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from murmur.operators.drift import RETRAIN_MIN_RECORDS
 from murmur.operators.ordering import running_max_before
+from murmur.sources.tables import read_written
 
 LATENESS = dt.timedelta(hours=2)
 WINDOW = "1 hour"
@@ -58,10 +59,8 @@ def outcome_counts_batch(events: DataFrame, lateness: dt.timedelta = LATENESS) -
 
 def _batch_max(spark: SparkSession, state_dir: str, batch_id: int):
     """Largest event_time over all batches before ``batch_id`` (None when there are none)."""
-    try:
-        state = spark.read.parquet(state_dir)
-    except Exception:
-        return None
+    kind = EVENT_SCHEMA["event_time"].dataType.simpleString()
+    state = read_written(spark, state_dir, f"max_event_time {kind}, batch_id long")
     row = state.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()
     return row[0] if row else None
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from murmur.operators import intake as it
 from murmur.operators.ordering import global_positions
 from murmur.sources import logs
+from murmur.sources.tables import read_written
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -30,10 +31,7 @@ REQUEST_SCHEMA = T.StructType([
 
 def _earlier_max(spark: SparkSession, path: str, batch_id: int, initial: DataFrame) -> int:
     base = logs.next_entity_base(initial)
-    try:
-        earlier = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except Exception:
-        return base
+    earlier = read_written(spark, path, "entity_id long, batch_id long").where(F.col("batch_id") < batch_id)
     top = earlier.agg(F.max("entity_id")).first()[0]
     return max(base, int(top)) if top is not None else base
 

@@ -39,7 +39,7 @@ def test_scan_round_trip_and_schema_check(spark, tmp_dir):
 
 
 def test_csv_round_trip_keeps_odd_text(spark, tmp_dir):
-    odd = ['a, "quoted"\nline', "", None, "  edge  ", "tab\tand\rcr", "नमस्ते – ‘curly’", "\\N-like"]
+    odd = ['a, "quoted"\nline', "", None, "  edge  ", "tab\tand\rcr", "नमस्ते – ‘curly’", "\\N-like", "\\N", "\\\\N", "\\"]
     rows = [(i, dt.date(2021, 2, 3) if i % 2 else None, None, None, t, t, None, None, None, "i", None, "Co", None,
              None, "r", "c", "s", None, None, None, None, None) for i, t in enumerate(odd)]
     df = spark.createDataFrame(rows, src.RAW_SCHEMA)
