@@ -3,8 +3,12 @@
 Every line is tested for symbols and exclamation marks instead of punctuation, for
 navigation (separators, runs of menu entries), for shouting, for one word said over and
 over, and for boilerplate phrases. Lines that fail are removed. A document is rejected when
-it loses more than a given share of its words, or fails the rules on the whole text: too
-few words, or too many words in repeated three-word windows.
+it loses more than a given share of its words, has too few words, or repeats itself too much.
+
+The longer a clean text is, the more of its words and three-word windows have occurred before.
+Repetition is therefore judged in pieces of fixed size that cover the whole line or text, and,
+over a whole long text, by windows too long to recur by chance. `base_failed` is the plain rule:
+too few words, or too many in three-word windows that occur twice anywhere in the text.
 
 A missing or empty text has no words and is rejected. Equal rows get equal verdicts. Columns
 of the input are kept, except that the columns named in `VERDICT` replace columns of the
@@ -27,6 +31,10 @@ VERDICT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "n_lost_words long, base_failed boolean, kept boolean, clean_text string")
 
+LINE_PIECE = 500  # words; clean prose has far more than a fifth of distinct words in so many
+TEXT_PIECE = 5000  # words
+LONG_WINDOW = 12  # words; clean prose hardly ever repeats so many in a row
+
 SYMBOLS = "#*$%&|<>"
 SENTENCE_MARKS = (b".", b"!", b"?", b":", b";", b",", b'"', b")", "…".encode(), "”".encode(), "»".encode())
 # Phrases of notices and menus, in lower case.
@@ -61,6 +69,21 @@ def repeated_words(words: list[bytes], size: int = 3) -> int:
     return int(covered.sum())
 
 
+def pieces(words: list[bytes], size: int) -> list[list[bytes]]:
+    """Consecutive pieces that cover all words; their sizes differ by one at most and don't exceed `size`."""
+    count = max(1, -(-len(words) // size))
+    bounds = [len(words) * i // count for i in range(count + 1)]
+    return [words[a:b] for a, b in zip(bounds, bounds[1:])]
+
+
+def repeats_itself(words: list[bytes], repeated: int, max_repeated: float) -> bool:
+    """Whether too much of a text is repetition, whatever its length; `repeated` is its `repeated_words`."""
+    most = max_repeated * len(words)
+    if repeated <= most or len(words) <= TEXT_PIECE:
+        return repeated > most
+    return sum(map(repeated_words, pieces(words, TEXT_PIECE))) > most or repeated_words(words, LONG_WINDOW) > most
+
+
 def line_fails(line: bytes, words: list[bytes]) -> bool:
     """Whether one line with words is navigation, boilerplate or no prose."""
     n = len(words)
@@ -68,7 +91,7 @@ def line_fails(line: bytes, words: list[bytes]) -> bool:
         return True  # symbols where prose has punctuation; separators of menus
     if n >= 5 and 10 * _count(line, _UPPER) > 7 * _count(line, _LETTERS):
         return True
-    if n >= 20 and 5 * len(set(words)) < n:
+    if n >= 20 and 5 * sum(len(set(piece)) for piece in pieces(words, LINE_PIECE)) < n:
         return True
     return n <= 30 and any(phrase in line.lower() for phrase in BOILERPLATE)
 
@@ -106,7 +129,7 @@ def judge(text: str | None, min_words: int = 50, max_repeated: float = 0.5, max_
     word_bytes = b"".join(words)
     continuation = bytes(range(0x80, 0xC0))
     return (n, len(word_bytes) - _count(word_bytes, continuation), _count(data, _SYMBOL_BYTES), n_dup, repeated, lost,
-            failed, not failed and lost <= max_lost * n,
+            failed, n >= min_words and not repeats_itself(words, repeated, max_repeated) and lost <= max_lost * n,
             b"\n".join(kept).decode("utf-8", "surrogatepass") if lost else (text or ""))
 
 

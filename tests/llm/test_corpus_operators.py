@@ -76,6 +76,16 @@ def test_quality_rules(docs):
     assert out.columns.count("kept") == 1 and out.count() == docs.count()
 
 
+def test_quality_rules_do_not_depend_on_length():
+    draw = np.random.RandomState(3)  # a made-up book: words as frequent as in prose, and one line
+    book = " ".join(f"w{k}" for k in draw.zipf(1.25, 200_000) if k < 20_000)
+    assert 5 * len(set(book.split())) < len(book.split())
+    verdict = quality_rules.judge(book)
+    assert verdict[-2] and verdict[-1] == book
+    for period in (3, 60, 8000):  # the same words over and over stay rejected
+        assert not quality_rules.judge(" ".join(f"w{i % period}" for i in range(60_000)))[-2]
+
+
 def test_repeated_passages_go_but_for_the_first(docs):
     out = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(docs).collect()}
     shared = prose(6, 63)
