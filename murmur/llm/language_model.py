@@ -1,15 +1,15 @@
-"""Scores of texts under a Katz backoff model that is counted on the corpus itself.
+"""Scores of texts under a trigram model with Katz backoff that is counted on the corpus itself.
 
 Tokens are the words of a text, A to Z lower-cased, and one end. A token's probability rests on
-the one before it, its context. The commonest words (`COMMON` at most) are contexts of their
-own, as is the start of a text; all other words share one context. Counts up to five are
-discounted after Good and Turing. The mass set free in a context goes to the tokens never seen
-there, in proportion to their unigram probabilities, with a weight that makes each context sum
-to one exactly. Unigrams back off to one class of unknown words in the same way.
+the two before it; two starts stand before each text. Every distinct trigram, pair and word is
+counted. Counts up to five are discounted after Good and Turing. The mass set free in a context
+goes to the tokens never seen there, in proportion to their probability in the context that is
+one word shorter, with a weight that makes each context sum to one exactly. Words back off to
+one class of unknown words in the same way.
 
-Counts of common words fit in a table of bounded size, which every task holds, so they are
-never shuffled. All other words are dealt out by hash: `count_words` stores their counts in a
-partitioned table, and `score_texts` sends the tokens to be scored to the same partitions.
+Counts, and the weights of each context, are tables that are dealt out by their keys, so their size
+isn't bounded by a machine's memory. A frequent context is summed where its rows are before its sums
+meet, and its rows are spread over tasks when its weights are joined to them.
 
 Defined results: a missing text counts as empty and has one token, its end. Equal rows get equal
 scores. Rows without an id are trained on. Other columns are ignored.
@@ -21,130 +21,44 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.storage import stage
-from murmur.llm.words import hash_words, mix, split_words
+from murmur.llm.words import hash_windows, hash_words, split_words
 
-COMMON = 1000
-START, OTHER = COMMON, COMMON + 1  # contexts besides the common words
-CONTEXTS = COMMON + 2
 DISCOUNTED = 5
-PART_TOKENS = 2_000_000
 CHUNK_TOKENS = 500_000
-END_HASH = hash_words([b" "])  # no word is a space
+END = hash_words([b" "])  # no word has a space
+STARTS = np.repeat(hash_words([b"  "]), 2)
 
 
-class Chunk:
-    """The tokens of some texts: hash, number among the common words (-1: none), context and text."""
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows, their trigrams (u, v, w), the keys of these, and the place of each one's row."""
+    for batch in batches:
+        texts, first, size = [], 0, 0
+        for i, text in enumerate(batch["text"]):
+            texts.append(np.concatenate([STARTS, hash_words(split_words(text)), END]))
+            size += len(texts[-1])
+            if size >= CHUNK_TOKENS or i == len(batch) - 1:
+                words = np.concatenate([np.stack([t[:-2], t[1:-1], t[2:]]) for t in texts], axis=1)
+                keys = np.concatenate([hash_windows(t, 3) for t in texts])
+                yield batch.iloc[first:i + 1], words.view(np.int64), keys.view(np.int64), np.repeat(np.arange(len(texts)), [len(t) - 2 for t in texts])
+                texts, first, size = [], i + 1, 0
 
-    def __init__(self, texts: list[np.ndarray], common: np.ndarray):
-        sizes = np.array([len(t) for t in texts])
-        self.words = np.concatenate(texts)
-        self.text = np.repeat(np.arange(len(texts)), sizes)
-        at = np.minimum(np.searchsorted(common, self.words), len(common) - 1) if len(common) else np.zeros(len(self.words), int)
-        self.common = np.where(common[at] == self.words, at, -1) if len(common) else at - 1
-        self.context = np.concatenate([[START], np.where(self.common[:-1] < 0, OTHER, self.common[:-1])])
-        self.context[np.cumsum(sizes)[:-1]] = START
 
-
-def _chunks(batch: pd.DataFrame, common: np.ndarray) -> Iterator[tuple[pd.DataFrame, Chunk]]:
-    texts, first, size = [], 0, 0
-    for i, text in enumerate(batch["text"]):
-        texts.append(np.concatenate([hash_words(split_words(text)), END_HASH]))
-        size += len(texts[-1])
-        if size >= CHUNK_TOKENS or i == len(batch) - 1:
-            yield batch.iloc[first:i + 1], Chunk(texts, common)
-            texts, first, size = [], i + 1, 0
-
-
-def common_words(training: DataFrame) -> tuple[np.ndarray, int]:
-    """Hashes of the commonest tokens, sorted, and the number of all tokens."""
-
-    def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, chunk in _chunks(batch, np.empty(0, np.uint64)):
-                words, counts = np.unique(chunk.words, return_counts=True)
-                often = counts * 4 * COMMON >= len(chunk.words)  # a common word is frequent in some chunk
-                yield pd.DataFrame({"word": words[often].view(np.int64), "n": counts[often], "total": 0})
-                yield pd.DataFrame({"word": [0], "n": [0], "total": [len(chunk.words)]})
-
-    found = stage(training.mapInPandas(frequent, "word long, n long, total long").groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total")), "common")
-    top = found.where("n > 0").orderBy(F.desc("n"), "word").limit(COMMON).select("word").collect()
-    total = found.agg(F.sum("total")).first()[0] or 0
-    return np.sort(np.array([row[0] for row in top], np.int64).view(np.uint64)), total
-
-
-def count_common(training: DataFrame, common: np.ndarray) -> np.ndarray:
-    """How often each common word follows each context; a table of bounded size."""
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, chunk in _chunks(batch, common):
-                known = chunk.common >= 0
-                code, n = np.unique(chunk.context[known] * COMMON + chunk.common[known], return_counts=True)
-                yield pd.DataFrame({"code": code, "n": n})
-
-    counts = np.zeros(CONTEXTS * COMMON, np.int64)
-    rows = training.mapInPandas(pairs, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
-    counts[rows["code"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return counts.reshape(CONTEXTS, COMMON)
-
-
-def _parts(words: np.ndarray, parts: int) -> np.ndarray:
-    return (mix(words) % np.uint64(parts)).astype(np.int64)
-
-
-def count_words(training: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
-    """The stored counts of all other words: per part the sorted words, how often each occurs, and
-    the sorted pairs (place of the word * CONTEXTS + context) with how often each occurs."""
+def count_trigrams(docs: DataFrame) -> DataFrame:
+    """(key, u, v, w, n) for every distinct trigram of `docs` (text, held_out); `n` is how often it
+    occurs in texts that aren't held out."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, chunk in _chunks(batch, common):
-                rest = chunk.common < 0
-                words, place = np.unique(chunk.words[rest], return_inverse=True)
-                pairs, n = np.unique(place * CONTEXTS + chunk.context[rest], return_counts=True)
-                word, context = np.divmod(pairs, CONTEXTS)
-                part = _parts(words, parts)
-                order = np.argsort(part[word], kind="stable")
-                bounds = np.searchsorted(part[word][order], np.arange(parts + 1))
-                for p in range(parts):
-                    own = order[bounds[p]:bounds[p + 1]]
-                    if len(own):
-                        used, runs = np.unique(word[own], return_counts=True)
-                        yield pd.DataFrame({"part": [p], "words": [words[used].tobytes()], "runs": [runs.astype(np.uint16).tobytes()],
-                                            "contexts": [context[own].astype(np.uint16).tobytes()], "n": [n[own].astype(np.uint32).tobytes()]})
-
-    def added(rows: pd.DataFrame) -> pd.DataFrame:
-        words = _joined(rows["words"], np.uint64)
-        all_words, place = np.unique(words, return_inverse=True)
-        place = np.repeat(place, _joined(rows["runs"], np.uint16))
-        pairs, at = np.unique(place * CONTEXTS + _joined(rows["contexts"], np.uint16), return_inverse=True)
-        n = np.bincount(at, _joined(rows["n"], np.uint32), len(pairs)).astype(np.int64)
-        totals = np.bincount(pairs // CONTEXTS, n, len(all_words)).astype(np.int64)
-        return pd.DataFrame({"part": rows["part"].iloc[:1].to_numpy(), "words": [all_words.tobytes()], "totals": [totals.tobytes()],
-                             "pairs": [pairs.tobytes()], "n": [n.tobytes()]})
+        for rows, words, keys, text in _chunks(batches):
+            distinct, at, place = np.unique(keys, return_index=True, return_inverse=True)
+            n = np.bincount(place, ~rows["held_out"].to_numpy(bool)[text], len(distinct)).astype(np.int64)
+            yield pd.DataFrame({"key": distinct, "u": words[0][at], "v": words[1][at], "w": words[2][at], "n": n})
 
-    dealt = training.mapInPandas(counted, "part long, words binary, runs binary, contexts binary, n binary")
-    return stage(dealt.groupBy("part").applyInPandas(added, "part long, words binary, totals binary, pairs binary, n binary"), "counts")
-
-
-def _joined(column: pd.Series, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind)
-
-
-def _tallies(context: np.ndarray, n: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Per context, of the pairs seen there: how many occur 1 to 6 times, how often the others occur
-    together, and the same for the words' own totals."""
-    out = []
-    for values in (n, totals):
-        out += [np.bincount(context[values == r], minlength=CONTEXTS) for r in range(1, DISCOUNTED + 2)]
-        out.append(np.bincount(context, np.where(values > DISCOUNTED + 1, values, 0), CONTEXTS))
-    return np.array(out, float)
+    return docs.select("text", "held_out").mapInPandas(counted, "key long, u long, v long, w long, n long").groupBy("key").agg(
+        *[F.first(c).alias(c) for c in "uvw"], F.sum("n").alias("n"))
 
 
 def good_turing(n: np.ndarray) -> np.ndarray:
@@ -162,131 +76,58 @@ def good_turing(n: np.ndarray) -> np.ndarray:
     return np.maximum(factors, 0.05)
 
 
-class Katz:
-    """The model's parameters but for the stored counts; their size is bounded by `COMMON`."""
-
-    def __init__(self, common: np.ndarray, pairs: np.ndarray, counts: DataFrame):
-        self.common, self.pairs, self.totals = common, pairs, pairs.sum(0)
-
-        def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for row in batch.itertuples():
-                    totals, code = np.frombuffer(row.totals, np.int64), np.frombuffer(row.pairs, np.int64)
-                    table = _tallies(code % CONTEXTS, np.frombuffer(row.n, np.int64), totals[code // CONTEXTS])
-                    own = _tallies(np.zeros(len(totals), int), totals, totals)[:DISCOUNTED + 2, 0]
-                    yield pd.DataFrame({"context": np.arange(CONTEXTS + 1), "t": [*table.T, np.concatenate([own, [len(totals)], np.zeros(len(table) - len(own) - 1)])]})
-
-        width = 2 * DISCOUNTED + 4
-        rows = counts.mapInPandas(tally, "context long, t array<double>").groupBy("context").agg(
-            *[F.sum(F.col("t")[i]).alias(f"t{i}") for i in range(width)]).orderBy("context").toPandas()
-        table = rows.drop(columns="context").to_numpy(float) if len(rows) else np.zeros((CONTEXTS + 1, width))
-        context, word = np.nonzero(pairs)
-        table[:-1] += _tallies(context, pairs[context, word], self.totals[word]).T
-        seen = self.totals[self.totals > 0]
-        words = table[-1, :DISCOUNTED + 2] + _tallies(np.zeros(len(seen), int), seen, seen)[:DISCOUNTED + 2, 0]
-        self.types = table[-1, DISCOUNTED + 2] + len(seen)
-        times = np.append(np.arange(1, DISCOUNTED + 2), 1)  # how often the things in each column occur
-        self.tokens = float((words * times).sum())
-        self.word_factors = good_turing(words[:-1])
-        kept = (words * times * np.append(self.word_factors[1:], 1)).sum() / max(1.0, self.tokens)
-        self.unknown = max(1 - kept, 0.5 / (self.tokens + 1))  # probability of the class of unknown words
-        self.word_scale = (1 - self.unknown) / kept if kept else 1.0
-        by_pair, by_word = table[:-1, :DISCOUNTED + 2], table[:-1, DISCOUNTED + 2:]
-        self.pair_factors = good_turing(by_pair[:, :-1].sum(0))
-        self.context_totals = (by_pair * times).sum(1)
-        kept = (by_pair * times * np.append(self.pair_factors[1:], 1)).sum(1) / np.maximum(1, self.context_totals)
-        left = np.where(self.context_totals > 0, np.maximum(1 - kept, 0.5 / (self.context_totals + 1)), 1.0)
-        self.pair_scale = np.where(kept > 0, (1 - left) / np.where(kept > 0, kept, 1), 1.0)
-        covered = (by_word * times * np.append(self.word_factors[1:], 1)).sum(1) * self.word_scale / max(1.0, self.tokens)
-        self.backoff = left / np.maximum(1 - covered, 1e-12)
-
-    def word_probability(self, totals: np.ndarray) -> np.ndarray:
-        factors = self.word_factors[np.minimum(totals, DISCOUNTED + 1)]
-        return np.where(totals > 0, self.word_scale * factors * totals / max(1.0, self.tokens), self.unknown)
-
-    def probability(self, context: np.ndarray, n: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """Of tokens seen `n` times in their context and `totals` times in all."""
-        seen = self.pair_scale[context] * self.pair_factors[np.minimum(n, DISCOUNTED + 1)] * n / np.maximum(1, self.context_totals[context])
-        return np.where(n > 0, seen, self.backoff[context] * self.word_probability(totals))
-
-    def sums(self, text: np.ndarray, context: np.ndarray, n: np.ndarray, totals: np.ndarray, texts: int) -> dict:
-        base = np.log10((totals + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
-        return {"score": np.bincount(text, np.log10(self.probability(context, n, totals)), texts),
-                "base_score": np.bincount(text, base, texts), "n_known": np.bincount(text[totals > 0], minlength=texts)}
+def _discounted(counts: DataFrame) -> Column:
+    """The discounted count for the column `n`."""
+    found = dict(counts.where(F.col("n").between(1, DISCOUNTED + 1)).groupBy("n").count().collect())
+    factors = good_turing(np.array([found.get(r, 0) for r in range(1, DISCOUNTED + 2)], float))
+    factor = F.array(*[F.lit(float(f)) for f in factors])[F.least("n", F.lit(DISCOUNTED + 1)).cast("int")]
+    return F.col("n") * factor
+
+
+def back_off(counts: DataFrame, context: list[str]) -> DataFrame:
+    """`counts` with `p`, the probability of a token in a shorter context, replaced by that in `context`."""
+    kept = _discounted(counts)
+    left = F.greatest(1 - F.col("kept") / F.col("total"), 0.5 / (F.col("total") + 1))
+    weights = counts.where("n > 0").groupBy(*context).agg(
+        F.sum("n").alias("total"), F.sum(kept).alias("kept"), F.sum("p").alias("covered")).select(
+        *context, ((1 - left) / F.col("kept")).alias("scale"), (left / F.greatest(1 - F.col("covered"), F.lit(1e-12))).alias("backoff"))
+    p = F.when(F.col("n") > 0, F.col("scale") * kept).otherwise(F.coalesce("backoff", F.lit(1.0)) * F.col("p"))
+    return counts.join(weights, context, "left").select(*[p.alias(c) if c == "p" else F.col(c) for c in counts.columns])
+
+
+def trigram_probabilities(trigrams: DataFrame) -> tuple[DataFrame, int]:
+    """(key, u, v, w, total, n, p, base) for all of `trigrams` (key, u, v, w, n), and the number of
+    tokens counted. `total` is how often the word w occurs, `base` its smoothed probability."""
+    pairs = stage(trigrams.groupBy("v", "w").agg(F.sum("n").alias("n")), "pairs")
+    words = stage(pairs.groupBy("w").agg(F.sum("n").alias("n")), "words")
+    kept = _discounted(words)
+    tokens, types, mass = words.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.sum(kept)).first()
+    tokens, mass = tokens or 0, mass or 0.0
+    unknown = max(1 - mass / max(1, tokens), 0.5 / (tokens + 1))  # probability of the class of unknown words
+    p = F.when(F.col("n") > 0, kept * ((1 - unknown) / mass if mass else 0.0)).otherwise(F.lit(float(unknown)))
+    base = (F.col("n") + 0.5) / (tokens + 0.5 * ((types or 0) + 1))
+    words = words.select("w", F.col("n").alias("total"), p.alias("p"), base.alias("base"))
+    pairs = stage(back_off(stage(pairs.join(words, "w"), "pair-words"), ["v"]), "pair-probabilities")
+    return back_off(stage(trigrams.join(pairs.drop("n"), ["v", "w"]), "trigram-pairs"), ["u", "v"]), tokens
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row of `docs`
     (doc_id, text); the model learns from the rows that aren't held out. Scores are log10
     probabilities; `base_score` is that of smoothed unigrams."""
-    spark = docs.sparkSession
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = rows.where("not held_out").select("text")
-    common, total = common_words(training)
-    parts = total // PART_TOKENS + 1
-    counts = count_words(training, common, parts)
-    model = Katz(common, count_common(training, common), counts)
-    shared = spark.sparkContext.broadcast(model)  # some 8 MB, whatever the size of the corpus
-
-    def score_common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        katz = shared.value
-        for batch in batches:
-            for own, chunk in _chunks(batch, katz.common):
-                at = chunk.common >= 0
-                context, word = chunk.context[at], chunk.common[at]
-                yield pd.DataFrame({"row": own["row"].to_numpy(), "copies": 1, "n_tokens": np.bincount(chunk.text, minlength=len(own)),
-                                    **katz.sums(chunk.text[at], context, katz.pairs[context, word], katz.totals[word], len(own))})
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = TaskContext.get().partitionId() << 32  # the same when a task is repeated
-        for batch in batches:
-            for own, chunk in _chunks(batch, shared.value.common):
-                rest = np.flatnonzero(chunk.common < 0)
-                part = _parts(chunk.words[rest], parts)
-                rest = rest[np.lexsort((chunk.words[rest], part))]
-                number += 1
-                bounds = np.searchsorted(np.sort(part), np.arange(parts + 1))
-                for p in range(parts):
-                    at = rest[bounds[p]:bounds[p + 1]]
-                    if len(at):
-                        words, runs = np.unique(chunk.words[at], return_counts=True)
-                        texts, text = np.unique(chunk.text[at], return_inverse=True)
-                        yield pd.DataFrame({
-                            "part": [p], "chunk": [number], "rows": [own["row"].to_numpy(np.int64)[texts].tobytes()], "words": [words.tobytes()],
-                            "runs": [runs.astype(np.uint32).tobytes()], "contexts": [chunk.context[at].astype(np.uint16).tobytes()],
-                            "texts": [text.astype(np.uint16).tobytes()]})
-
-    def score_rest(tokens: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        known, out = len(stored) > 0, []
-        if known:
-            words, totals, pairs, n = (np.frombuffer(stored[c].iloc[0], t) for c, t in
-                                       (("words", np.uint64), ("totals", np.int64), ("pairs", np.int64), ("n", np.int64)))
-        for t in tokens.itertuples():
-            keys, own, runs = np.frombuffer(t.rows, np.int64), np.frombuffer(t.words, np.uint64), np.frombuffer(t.runs, np.uint32)
-            context = np.frombuffer(t.contexts, np.uint16).astype(np.int64)
-            total = seen = np.zeros(len(context), np.int64)
-            if known:
-                at = np.minimum(np.searchsorted(words, own), len(words) - 1)
-                total = np.repeat(np.where(words[at] == own, totals[at], 0), runs)
-                code = np.repeat(at, runs) * CONTEXTS + context
-                pair = np.minimum(np.searchsorted(pairs, code), len(pairs) - 1)
-                seen = np.where((pairs[pair] == code) & (total > 0), n[pair], 0)
-            sums = shared.value.sums(np.frombuffer(t.texts, np.uint16), context, seen, total, len(keys))
-            out.append((t.chunk, t.rows, *(sums[c].astype(float).tobytes() for c in ("score", "base_score", "n_known"))))
-        return pd.DataFrame(out, columns=["chunk", "rows", "score", "base_score", "n_known"])
+    model, tokens = trigram_probabilities(stage(count_trigrams(rows), "trigrams"))
 
-    def add_parts(parts: pd.DataFrame) -> pd.DataFrame:
-        rows, at = np.unique(_joined(parts["rows"], np.int64), return_inverse=True)
-        sums = {c: np.bincount(at, _joined(parts[c], float)) for c in ("score", "base_score", "n_known")}
-        return pd.DataFrame({"row": rows, "copies": 0, "n_tokens": 0, **sums}).astype({"n_known": "int64"})
+    def used(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for own, _, keys, text in _chunks(batches):
+            yield pd.DataFrame({"key": keys, "row": own["row"].to_numpy()[text]})
 
-    schema = "row long, copies long, n_tokens long, score double, base_score double, n_known long"
-    dealt = rows.select("row", "text").mapInPandas(deal, "part long, chunk long, rows binary, words binary, runs binary, contexts binary, texts binary")
-    scored = dealt.groupBy("part").cogroup(counts.groupBy("part")).applyInPandas(
-        score_rest, "chunk long, rows binary, score binary, base_score binary, n_known binary").groupBy("chunk").applyInPandas(add_parts, schema)
-    sums = rows.select("row", "text").mapInPandas(score_common, schema).unionByName(scored).groupBy("row").agg(
-        *[F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_known", "base_score", "score")])
+    scored = rows.select("row", "text").mapInPandas(used, "key long, row long").join(
+        model.select("key", (F.col("w") == int(END.view(np.int64)[0])).cast("long").alias("ends"), (F.col("total") > 0).cast("long").alias("known"),
+                     F.log10("base").alias("base"), F.log10("p").alias("p")), "key")
+    sums = scored.groupBy("row").agg(F.sum("ends").alias("copies"), F.count("*").alias("n_tokens"), F.sum("known").alias("n_known"),
+                                     F.sum("base").alias("base_score"), F.sum("p").alias("score"))
     each = [(F.col(c) / F.col("copies")).alias(c) for c in ("base_score", "score")]
     each += [F.expr(f"{c} div copies").alias(c) for c in ("n_tokens", "n_known")]
     return rows.select("doc_id", "row", "held_out").join(sums.select("row", *each), "row").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(model.tokens)).cast("long").alias("train_tokens"), "base_score", "score")
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

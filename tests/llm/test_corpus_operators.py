@@ -180,13 +180,29 @@ def test_katz_counts_and_normalisation(spark, docs):
     assert len(out) == docs.count() and all(r.n_tokens == len(tokens_of[r.doc_id]) + 1 for r in out)
     held = next(r for r in out if r.held_out)
     assert held.n_known == held.n_tokens - 1 and held.score > held.base_score
-    texts = spark.createDataFrame([("a b a c a b d",), ("a b b",), ("c",)], "text string")
-    common, _ = language_model.common_words(texts)
-    model = language_model.Katz(common, language_model.count_common(texts, common), language_model.count_words(texts, common, 1))
-    for context in range(len(common)):
-        total = model.probability(np.full(len(common), context), model.pairs[context, :len(common)], model.totals[:len(common)]).sum()
-        unknown = model.probability(np.array([context]), np.array([0]), np.array([0]))[0]
-        assert total + unknown == pytest.approx(1)
+    texts = spark.createDataFrame([("a b a c a b d", False), ("a b b", False), ("c", False), ("a b a e", True)], "text string, held_out boolean")
+    seen = {(r.u, r.v, r.w): r.n for r in language_model.count_trigrams(texts).collect()}
+    words = {w for _, _, w in seen}  # with one, e, that is unknown to the model
+    contexts = {(u, v) for u, v, _ in seen} | {(u, v) for u in words for v in words}
+    every = [(i, *c, w, seen.get((*c, w), 0)) for i, (c, w) in enumerate(itertools.product(contexts, words))]
+    model, tokens = language_model.trigram_probabilities(spark.createDataFrame(every, "key long, u long, v long, w long, n long"))
+    sums = dict.fromkeys(contexts, 0)
+    for r in model.collect():
+        sums[r.u, r.v] += r.p
+    assert tokens == 14 and all(total == pytest.approx(1) for total in sums.values())
+
+
+def test_rare_words_are_contexts_of_their_own(spark):
+    draw = random.Random(8)  # made-up texts: each word of 3000 has one follower, but some depend on two words
+    texts = []
+    for _ in range(900):
+        firsts = [draw.randrange(3000) for _ in range(30)]
+        texts.append(" ".join(f"a{k} {'even' if k % 2 == 0 else 'odd'} b{k}" for k in firsts))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held = [r for r in language_model.score_texts(docs, docs["doc_id"] % 9 == 0).collect() if r.held_out]
+    assert len(held) == 100
+    # of three words only the first is open, with some 3.5 digits; the others follow from those before them
+    assert sum(r.score for r in held) / sum(r.n_tokens for r in held) > -1.7
 
 
 def test_site_quality_learns_and_moves_by_site(spark):
