@@ -1,13 +1,17 @@
 """Removal of passages that repeat across documents, by hashing their lines.
 
-Texts are split into units: lines, and within a line its sentences, so that a passage pasted
-into the middle of a line is still seen. A unit is normalised (case, white space), and the
-digests of all units are grouped over the whole corpus. The occurrence in the document with
-the smallest id, and there the first one, stays. All later ones are candidates; they are
-removed where neighbouring candidates add up to a passage of at least `min_words` words, so
-that short phrases in common use are left alone. Very short units carry no information of
-their own and go with the passage around them. What was removed is kept as (start, length)
-in characters of the original text.
+Texts are split into pieces: lines, within a line its sentences, and within a sentence before
+each capitalised word, so that a passage pasted into the middle of a line is still seen. A piece
+of at least `UNIT_WORDS` words is a unit. A shorter one says little alone, so it is taken together
+with the pieces after it, and again with those before it, until there are as many words. So every
+piece of a repeated passage lies in a unit that repeats, up to the passage's ends, however short
+its lines are or however many capitals it has.
+
+A unit is normalised (case, white space), and the digests of all units are grouped over the whole
+corpus. The occurrence in the document with the smallest id, and there the first one, stays. All
+later ones are candidates; they are removed where candidates without a piece between them add up
+to a passage of at least `min_words` words, so that short phrases in common use are left alone.
+What was removed is kept as (start, length) in characters of the original text.
 
 Defined results: a missing text stays missing, an empty one empty. Rows without an id rank
 last. Rows that share an id count as one document, so exact copies of a row all keep their
@@ -30,26 +34,38 @@ from murmur.llm.words import hash_words
 
 MIN_WORDS = 40
 UNIT_WORDS = 4
-GAP_CHARS = 30  # at most what a unit too short to be hashed takes up
 NO_ID = 2**63 - 1
 _ENDS = re.compile(r"(?<=[.!?])\s+|\s*\n\s*|\s+(?=[^\W\d_a-z])")
 _UNITS = "doc_id long, row long, start int, length int, words int, digest long, again boolean"
 
 
 def units(text: str | None) -> list[tuple[int, int, int, bytes]]:
-    """(start, length, words, normalised text) of the units with at least `UNIT_WORDS` words."""
-    out, start = [], 0
+    """(start, length, words, normalised text) of all units, in order of their start."""
+    pieces, start = [], 0
     if not text:
-        return out
+        return []
     bounds = [m.span() for m in _ENDS.finditer(text)]
     for end, after in [*bounds, (len(text), len(text))]:
         if after < len(text) and text[end - 1] not in ".!?" and "\n" not in text[end:after]:
             if not text[after].isupper() or text[after + 1:after + 2].isupper():
-                continue  # no capitalised word: the sentence goes on
-        words = text[start:end].lower().split()
-        if len(words) >= UNIT_WORDS:
-            out.append((start, end - start, len(words), " ".join(words).encode("utf-8", "surrogatepass")))
+                continue  # no capitalised word: the piece goes on
+        if words := text[start:end].lower().split():
+            pieces.append((start, end, words))
         start = after
+    spans = set()
+    for i, (_, _, words) in enumerate(pieces):
+        for step in (1, -1):
+            last, count = i, len(words)
+            while count < UNIT_WORDS and 0 <= last + step < len(pieces):
+                last += step
+                count += len(pieces[last][2])
+            if count >= UNIT_WORDS:
+                spans.add((min(i, last), max(i, last)))
+    out = []
+    for first, last in sorted(spans):
+        words = [word for piece in pieces[first:last + 1] for word in piece[2]]
+        start = pieces[first][0]
+        out.append((start, pieces[last][1] - start, len(words), " ".join(words).encode("utf-8", "surrogatepass")))
     return out
 
 
@@ -77,14 +93,14 @@ def cut_passages(text: str, flat: np.ndarray, min_words: int) -> tuple[str, list
     `flat` holds start, length and words of each repeated unit, in order of appearance."""
     removed, total = [], 0
     runs: list[list[int]] = []
-    for start, length, words in flat.reshape(-1, 3).tolist():
-        if runs and start - runs[-1][1] <= GAP_CHARS:
-            runs[-1][2] += words + len(text[runs[-1][1]:start].split())
-            runs[-1][1] = start + length
+    for start, length, _ in flat.reshape(-1, 3).tolist():
+        if runs and not text[runs[-1][1]:start].strip():
+            runs[-1][1] = max(runs[-1][1], start + length)
         else:
-            runs.append([start, start + length, words])
+            runs.append([start, start + length])
     kept, last = [], 0
-    for start, end, words in runs:
+    for start, end in runs:
+        words = len(text[start:end].split())
         if words >= min_words:
             removed.append({"start": start, "length": end - start})
             total += words
@@ -107,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     later = found.join(repeated, "digest").where("doc_id > first or again").select("row", "start", "length", "words").distinct()
     passages = stage(
         later.groupBy("row").agg(F.sum("words").alias("words"), F.sort_array(F.collect_list(F.struct("start", "length", "words"))).alias("units"))
-        .where(F.col("words") >= min_words - UNIT_WORDS)
+        .where(F.col("words") >= min_words)
         .select("row", F.flatten(F.transform("units", lambda u: F.array(u["start"], u["length"], u["words"]))).alias("units")),
         "passages")
 

@@ -97,6 +97,20 @@ def test_repeated_passages_go_but_for_the_first(docs):
     assert out[5].text is None and out[6].text == "" and out[4].removed_words == 0
 
 
+def test_repeated_passages_of_short_pieces(spark):
+    german = ("Die Bundesregierung hat am Mittwoch den Entwurf eines Gesetzes zur Änderung der Verordnung beschlossen. "
+              "Der Bundestag berät im Herbst über den Vorschlag. Nein. Die Länder fordern mehr Geld für Schulen, Straßen und "
+              "Brücken. Am Freitag will der Minister in Berlin mit den Verbänden der Wirtschaft sprechen.")
+    titles = " ".join(w.capitalize() for w in prose(21, 50).split())
+    items = "\n".join(prose(22, 60).lower().split())
+    for seed, passage in enumerate((german, titles, items)):
+        own = [prose(30 + 2 * seed + i, 54) for i in range(2)]
+        rows = [(i, f"{text}\n{passage}\n{text[::-1]}") for i, text in enumerate(own)]
+        out = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert out[0].text == rows[0][1] and out[1].removed_words == len(passage.split())
+        assert out[1].text.split() == f"{own[1]} {own[1][::-1]}".split()
+
+
 @pytest.mark.parametrize("limit", [300_000, 0])
 def test_benchmark_words(spark, docs, limit):
     item = " ".join(prose(8, 75).split()[20:40])
