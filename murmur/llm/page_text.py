@@ -5,6 +5,9 @@ called content or boilerplate, from the elements around it, its class names, its
 its punctuation; these are the terminal capacities. Neighbouring blocks, and blocks that follow in
 the same region of the page, are joined by smoothness edges. The minimum cut labels all blocks at once.
 
+Names such as `sidebar` or `search`, and elements such as `form`, mark margins, but also stand on
+containers of a whole page. One that holds most of the main text is therefore no margin.
+
 Defined results: a missing or empty page, or one without content, gives an empty text. White
 space within a block becomes one space; blocks are joined by two line breaks in page order.
 Columns of the input are kept; `text` replaces a column of the same name.
@@ -22,9 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 INLINE = set("a abbr acronym b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small "
-             "span strike strong sub sup time tt u var wbr".split())
+             "span strike strong sub sup time tt u var wbr "
+             "math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom mfenced menclose msub msup "
+             "msubsup munder mover munderover mmultiscripts mprescripts mtable mtr mtd maction semantics annotation annotation-xml".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style noscript template title textarea select option button svg iframe object math".split())
+HIDDEN = set("head script style noscript template title textarea select option button svg iframe object annotation annotation-xml".split())
 RAW = set("script style title textarea".split())
 MARGIN = set("nav aside footer form menu dialog header".split())
 MARGIN_NAMES = set(
@@ -32,6 +37,7 @@ MARGIN_NAMES = set(
     "newsletter subscribe signup popup modal overlay sidebar aside menu nav navbar navigation breadcrumb breadcrumbs footer "
     "header masthead comment comments reply replies respond disqus share sharing social related recommended widget login "
     "search pagination pager toolbar contentinfo complementary form".split())
+TALK_NAMES = set("comment comments reply replies respond disqus".split())
 MAIN = {"article", "main"}
 MAIN_NAMES = set("article content post entry story".split())
 
@@ -42,28 +48,46 @@ NEXT, SAME_REGION = 0.4, 0.4  # smoothness between neighbours; and between block
 
 
 class _Element:
-    __slots__ = ("tag", "hidden", "margin", "main", "link")
+    __slots__ = ("tag", "parent", "hidden", "margin", "main", "link", "talk", "prose")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         names = set()
         if attributes:
             for found in _NAMES.findall(attributes):
                 names.update(re.split(r"[\s_-]+", "".join(found).lower()))
-        self.tag = tag
+        self.tag, self.parent = tag, parent
         self.main = parent is not None and parent.main or tag in MAIN or bool(names & MAIN_NAMES)
         in_main = parent is not None and parent.main
         self.hidden = parent is not None and parent.hidden or tag in HIDDEN
         own = tag in MARGIN or tag not in ("html", "body", "main") and bool(names & MARGIN_NAMES)
         if own and in_main and (tag == "header" or names & MARGIN_NAMES == {"header"}):
             own = False  # the heading of the article itself
-        self.margin = parent is not None and parent.margin or own
+        self.margin = own  # until `_settle_margins`, without the elements around it
+        self.talk = parent is not None and parent.talk or tag not in ("html", "body", "main") and bool(names & TALK_NAMES)
+        self.prose = [0, 0, 0]  # characters: of the main region; of prose but comments; of all prose
         self.link = parent is not None and parent.link or tag == "a"
 
 
+def _settle_margins(elements: list[_Element], blocks: list[tuple[str, _Element, int]]) -> None:
+    """Let margins hold for all that is in them, but for those with most of the page's main text:
+    of its main region, or without one of all prose but comments, or else of all prose."""
+    for text, element, linked in blocks:
+        size, prose = max(0, len(text) - linked), _SENTENCE.search(text) is not None
+        for kind, counts in enumerate((element.main and not element.talk, prose and not element.talk, prose)):
+            element.prose[kind] += size * counts
+    for element in reversed(elements):  # parents come before their children
+        if element.parent:
+            element.parent.prose = [a + b for a, b in zip(element.parent.prose, element.prose)]
+    total = elements[0].prose
+    kind = next((k for k in range(3) if total[k]), 2)
+    for element in elements:
+        element.margin = element.margin and 2 * element.prose[kind] <= total[kind] or element.parent is not None and element.parent.margin
+
+
 def read_blocks(page: str) -> list[tuple[str, _Element, int]]:
     """(text, enclosing element, characters in links) of the visible blocks of a page."""
     blocks, stack = [], [_Element("html", "", None)]
-    pieces: list[str] = []
+    elements, pieces = stack[:], []
     linked = at = 0
 
     def add(raw: str) -> None:
@@ -111,8 +135,10 @@ def read_blocks(page: str) -> list[tuple[str, _Element, int]]:
                     at = page.find(">", at) + 1 or len(page)
             elif not attributes.endswith("/") or tag not in ("svg", "path"):
                 stack.append(_Element(tag, attributes, stack[-1]))
+                elements.append(stack[-1])
     add(page[at:])
     close()
+    _settle_margins(elements, blocks)
     return blocks
 
 

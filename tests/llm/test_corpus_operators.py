@@ -188,6 +188,16 @@ def test_page_text_and_minimum_cut():
         assert cost(page_text.minimum_cut(scores, edges)) == pytest.approx(min(map(cost, itertools.product([0, 1], repeat=n))))
 
 
+def test_page_text_in_containers_named_like_margins():
+    text = "The river rose in the night, and the bridge was closed. By noon the water fell again."
+    menu, talk = "<nav><a href=x>Home</a></nav>", "<div id=comments><p>" + "I saw it. It was high. " * 20 + "</p></div>"
+    for page in (f"<form>{menu}<div><p>{text}</p></div>{talk}</form>", f"{menu}<div class='content no-sidebar'><p>{text}</p></div>{talk}",
+                 f"<div class='page menu-left'>{menu}<article><p>{text}</p></article>{talk}</div>"):
+        assert page_text.main_text(f"<html><body>{page}</body></html>") == text
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>a = 2</annotation></semantics></math>"
+    assert page_text.main_text(f"<article><p>Let {formula} hold. Then it ends.</p></article>") == "Let a=2 hold. Then it ends."
+
+
 def test_katz_counts_and_normalisation(spark, docs):
     out = language_model.score_texts(docs, docs["doc_id"] == 2).collect()
     tokens_of = {r.doc_id: re.findall(r"\S+", (r.text or "").lower()) for r in docs.collect()}
