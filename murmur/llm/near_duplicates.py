@@ -5,8 +5,9 @@ shingle). Documents whose sets have a Jaccard similarity at or above the thresho
 linked, and each connected component keeps the document with the smallest id.
 
 1. Every text is hashed once. Each of `PERMUTATIONS` random permutations yields both its
-   minimum and its maximum, so a signature of 288 values costs 144 evaluations; 36 bands
-   of 8 values miss a pair at similarity 0.85 with a chance of about 1 in 100,000.
+   minimum and its maximum, so a signature of 288 values costs 144 evaluations. The values
+   per band follow from the threshold, so that a pair exactly at it is missed with a chance
+   of at most `MISSED`: 8 values at 0.85 (about 1 in 100,000), 6 at 0.8 (1 in 2 million).
 2. Texts with equal sets form a class, which goes on as one member.
 3. Members that share a band value, directly or through others, form a candidate group.
 4. Within a group all members are compared on their full sets through an inverted index.
@@ -34,7 +35,7 @@ from murmur.llm.words import hash_windows, hash_words, mix, split_words
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 144
-BAND_VALUES = 8
+MISSED = 2e-5
 BLOCK_MEMBERS = 1000
 BLOCK_SHINGLES = 1_000_000
 
@@ -48,8 +49,14 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(hash_windows(hash_words(split_words(text)), SHINGLE_WORDS))
 
 
-def min_max_bands(shingles: np.ndarray) -> np.ndarray:
-    """Band values of the min-max signature of a non-empty set."""
+def band_values(percent: int) -> int:
+    """The most values per band that miss a pair at the threshold with a chance of `MISSED` at most."""
+    total = 2 * PERMUTATIONS
+    return max((k for k in range(1, total + 1) if total % k == 0 and (1 - (percent / 100) ** k) ** (total // k) <= MISSED), default=1)
+
+
+def min_max_bands(shingles: np.ndarray, size: int) -> np.ndarray:
+    """Band values, of `size` values each, of the min-max signature of a non-empty set."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     low = np.full(PERMUTATIONS, 2**32 - 1, np.uint32)
     high = np.zeros(PERMUTATIONS, np.uint32)
@@ -57,7 +64,7 @@ def min_max_bands(shingles: np.ndarray) -> np.ndarray:
         permuted = values[start:start + 512] * _FACTORS + _SHIFTS
         np.minimum(low, permuted.min(axis=1), out=low)
         np.maximum(high, permuted.max(axis=1), out=high)
-    rows = np.concatenate([low, high]).astype(np.uint64).reshape(BAND_VALUES, -1)
+    rows = np.concatenate([low, high]).astype(np.uint64).reshape(size, -1)
     bands = np.arange(rows.shape[1], dtype=np.uint64)
     for row in rows:
         bands = mix(bands + row)
@@ -67,17 +74,21 @@ def min_max_bands(shingles: np.ndarray) -> np.ndarray:
 _SIGNATURE = "n_shingles long, digest binary, bands array<long>"
 
 
-def _sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for texts in batches:
-        out = []
-        for text in texts:
-            shingles = shingle_set(text)
-            if len(shingles):
-                out.append((len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
-                            min_max_bands(shingles)))
-            else:
-                out.append((0, None, None))
-        yield pd.DataFrame(out, columns=["n_shingles", "digest", "bands"])
+def _signature(size: int):
+    @F.pandas_udf(_SIGNATURE)
+    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            out = []
+            for text in texts:
+                shingles = shingle_set(text)
+                if len(shingles):
+                    out.append((len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
+                                min_max_bands(shingles, size)))
+                else:
+                    out.append((0, None, None))
+            yield pd.DataFrame(out, columns=["n_shingles", "digest", "bands"])
+
+    return sign
 
 
 def link_sets(ids: list, sets: list[np.ndarray], blocks: list, percent: int) -> list[tuple]:
@@ -155,7 +166,7 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, percent: int) -> DataF
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of `docs` (doc_id, text)."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    signature = F.pandas_udf(_sign, _SIGNATURE)
+    signature = _signature(band_values(percent))
     signed = stage(
         docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), signature("text").alias("s"))
         .select("doc_id", "row", "s.*"), "signatures")

@@ -48,6 +48,13 @@ def test_near_duplicates_equal_brute_force(docs):
     assert root[2] == root[3] == 1
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_bands_hardly_miss_a_pair_at_the_threshold(percent):
+    bands = near_duplicates.min_max_bands(np.arange(9, dtype=np.uint64), near_duplicates.band_values(percent))
+    values = 2 * near_duplicates.PERMUTATIONS // len(bands)
+    assert (1 - (percent / 100) ** values) ** len(bands) < 1e-4
+
+
 def test_link_sets_joins_blocks_without_losing_links():
     draw = np.random.RandomState(0)
     sets = [np.unique(np.concatenate([np.arange(40), draw.randint(100, 10**6, k)])).astype(np.uint64) for k in draw.randint(0, 12, 30)]
