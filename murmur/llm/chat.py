@@ -75,7 +75,8 @@ def parse_turns(formatted: Column) -> Column:
 
 def digest_conversations(turns: DataFrame) -> DataFrame:
     """Counts and digests of every formatted conversation, read back from the formatted text."""
-    done = format_conversations(turns)
+    part = F.struct(F.lit("text").alias("type"), "text", F.lit(None).cast("string").alias("reference"), F.lit(None).cast("long").alias("tokens"))
+    done = format_conversations(turns.withColumn("parts", F.array(part)), "parts")
     parsed = done.select("conv_id", "formatted", parse_turns(F.col("formatted")).alias("turns"),
                          F.array_join(F.transform("loss_spans", lambda s: unescape(F.substring(
                              F.col("formatted"), (s["start"] + 1).cast("int"), s["length"].cast("int")))), "").alias("loss"))

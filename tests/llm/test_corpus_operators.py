@@ -178,6 +178,14 @@ def test_chat_round_trip_and_parts(spark):
     assert row.formatted == "<|turn|>user<|text|>see<|image|><|end|>" and row.attachment_tokens == 64
 
 
+def test_digests_go_through_typed_parts(spark, monkeypatch):
+    turns = spark.createDataFrame([(1, 1, "user", "Made <|up|>"), (1, 2, "assistant", None)], "conv_id long, turn int, role string, text string")
+    flattened = []
+    monkeypatch.setattr(chat, "flatten_parts", lambda parts, flatten=chat.flatten_parts: flattened.append(parts) or flatten(parts))
+    row = chat.digest_conversations(turns).first()
+    assert flattened and row.turns_sha256 == hashlib.sha256(b"user\nMade <|up|>\nassistant\n\n").hexdigest()
+
+
 def test_page_text_and_minimum_cut():
     page = ("<body><nav><a href=x>Home</a></nav><article><h1>A &amp; b</h1><p>One <b>two.<br><p>Three.</p></article>"
             "<div class='comments'><p>I agree. Really.</p></div></body>")
