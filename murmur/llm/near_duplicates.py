@@ -191,6 +191,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The rows of `docs` but those whose component keeps another document."""
-    dropped = near_duplicates(docs, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of `docs` for each component: that with the smallest id, rows without one last. Every
+    row counts by itself, also if it shares its id or has none; rows without words are kept."""
+    rows = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")  # written, so that the numbers stay
+    found = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), percent)
+    first = rows.select("__row", "doc_id").join(found.select(F.col("doc_id").alias("__row"), "component_id"), "__row").groupBy(
+        "component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"))
+    return rows.join(first.select("first.__row"), "__row", "left_semi").select(docs.columns)

@@ -48,6 +48,14 @@ def test_near_duplicates_equal_brute_force(docs):
     assert root[2] == root[3] == 1
 
 
+def test_one_row_stays_of_each_group_of_near_duplicates(spark):
+    text, other = prose(1, 200), prose(2, 120)
+    near = text.replace(text.split()[100], "other", 1)
+    rows = [(3, text), (2, near), (2, near), (None, text), (None, other), (None, other), (5, None), (6, "")]
+    out = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, out))) == sorted(map(str, [(2, near), (None, other), (5, None), (6, "")]))
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 95])
 def test_bands_hardly_miss_a_pair_at_the_threshold(percent):
     bands = near_duplicates.min_max_bands(np.arange(9, dtype=np.uint64), near_duplicates.band_values(percent))
