@@ -144,5 +144,6 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", min_words: int = 50
             yield pd.DataFrame([judge(t, min_words, max_repeated, max_lost) for t in texts], columns=VERDICT)
 
     own = [c for c in docs.columns if c not in VERDICT]
-    judged = docs.select(*own, verdict(F.col(text)).alias("__verdict"))
+    # called non-deterministic, so that a filter on the verdict doesn't judge every text once more
+    judged = docs.select(*own, verdict.asNondeterministic()(F.col(text)).alias("__verdict"))
     return judged.select(*own, "__verdict.*")
