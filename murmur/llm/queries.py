@@ -6,6 +6,8 @@ table and returns one row per document, page, piece or conversation.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from murmur.llm.page_text import extract_text
 from murmur.llm.quality_rules import apply_quality_rules
 from murmur.llm.repeated_passages import remove_repeated_passages
 from murmur.llm.site_quality import classify_quality
+from murmur.llm.source_divergence import audit_sources
+from murmur.llm.source_mixing import mix_sources
 from murmur.llm.storage import read
 from murmur.llm.training_order import write_training_order
 
@@ -51,7 +55,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and the verdict of line-first cleaning for every document."""
     judged = apply_quality_rules(read(spark, root, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", "kept", "n_lost_words")
+                         "base_failed", (F.col("kept") & ~F.col("base_failed")).alias("kept"), "n_lost_words")
 
 
 def site_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +78,14 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
 def training_order(spark: SparkSession, root: str) -> DataFrame:
     """The place of every token sequence in a shuffled training order, written as binary shards."""
     return write_training_order(read(spark, root, "documents"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each one apart."""
+    return audit_sources(read(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix takes that is half as long again as all documents. Sources
+    weigh 5, 2 and 1 in turn, by name."""
+    return mix_sources(read(spark, root, "documents"), lambda sources: {name: (5, 2, 1)[i % 3] for i, name in enumerate(sources)}, Fraction(3, 2))
