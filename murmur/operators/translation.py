@@ -1,84 +1,46 @@
-"""English-to-Hindi translation of complaint texts.
+"""English-to-Hindi translation of complaint texts, word by word, from a glossary.
 
-Two backends. A translation memory learned with Spark from the complaint table itself,
-whose rows pair every English text with its Hindi translation: for each whitespace- and
-case-normalised English text, the Hindi text most often paired with it (ties by text).
-Looking texts up fills missing translations of repeated complaints and needs no model.
-Alternatively a caller-supplied model runs batched in ``mapInPandas``: the factory is
-called once per task, and each text is cut to the model's input limit of 512 tokens.
-The module is registered for pickling by value, so executors need no copy of the package.
+A token is a run of letters, combining marks and digits. Tokens are replaced by their best entry in
+the glossary, whatever their case, and everything between them stays as it was. Only the distinct
+tokens of distinct texts meet the glossary, so neither a word in every text nor a text with many
+copies makes the join large, and a glossary of any size will do.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from murmur.functions.text import collapse_whitespace, strip_whitespace
-
-MAX_INPUT_TOKENS = 512
-
-
-def memory_key(c: str | Column) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.lower(strip_whitespace(collapse_whitespace(col)))
-
-
-def learn_memory(pairs: DataFrame, source: str = "complaint", target: str = "complaint_hindi") -> DataFrame:
-    """(key, translation): the most frequent non-empty target per normalised source.
-
-    Pairs are counted with map-side combine, then one target is picked per key by a
-    declarative ``min_by`` (also partially aggregated), so a hot text costs one row.
-    """
-    usable = pairs.where(F.col(source).isNotNull() & F.col(target).isNotNull() & (strip_whitespace(target) != ""))
-    counted = usable.groupBy(memory_key(source).alias("key"), F.col(target).alias("translation")).agg(
-        F.count("*").alias("n")
-    )
-    return counted.groupBy("key").agg(
-        F.min_by("translation", F.struct((-F.col("n")).alias("neg_n"), F.col("translation"))).alias("translation")
-    )
-
-
-def translate_with_memory(df: DataFrame, memory: DataFrame, text_col: str = "complaint",
-                          out_col: str = "translated_hindi") -> DataFrame:
-    """Add the memory's translation of each text (NULL when the text is unknown)."""
-    keyed = df.withColumn("_key", memory_key(text_col))
-    return keyed.join(memory.withColumnRenamed("key", "_key").withColumnRenamed("translation", out_col), "_key", "left").drop("_key")
 
+from murmur.functions.text import is_blank
+from murmur.operators.features import distinct_docs, doc_key
 
-def truncate_tokens(text: str | None, limit: int = MAX_INPUT_TOKENS) -> str | None:
-    if text is None:
-        return None
-    parts = text.split()
-    return " ".join(parts[:limit])
+MAX_TOKENS = 512
+TOKEN = r"[\p{L}\p{M}\p{Nd}]+"
+_PIECES = TOKEN + r"|[^\p{L}\p{M}\p{Nd}]+"
 
 
-def translate_with_model(df: DataFrame, make_translator: Callable[[], Callable[[list[str]], list[str]]],
-                         text_col: str = "complaint", out_col: str = "translated_hindi",
-                         batch_size: int = 32) -> DataFrame:
-    """Run a caller's translation model over Arrow batches: ``make_translator()`` is
-    called once per task and returns a function from a list of texts to translations."""
-    schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.StringType())])
+def best_entries(glossary: DataFrame) -> DataFrame:
+    """(token, translation) from (english, hindi, weight): per lower-cased word the entry of the
+    highest weight, then the first in code-point order. Blank translations don't count."""
+    return glossary.where(F.col("english").isNotNull() & ~is_blank("hindi")).groupBy(F.lower("english").alias("token")).agg(
+        F.min(F.struct((-F.coalesce("weight", F.lit(0))).alias("order"), "hindi"))["hindi"].alias("translation"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        translate = make_translator()
-        for batch in batches:
-            texts = [truncate_tokens(t) for t in batch[text_col]]
-            out = [None] * len(texts)
-            todo = [i for i, t in enumerate(texts) if t]
-            for start in range(0, len(todo), batch_size):
-                idx = todo[start:start + batch_size]
-                for i, result in zip(idx, translate([texts[i] for i in idx])):
-                    out[i] = result
-            yield batch.assign(**{out_col: out})
 
-    return df.mapInPandas(run, schema)
+def text_pieces(text: str | Column, max_tokens: int = MAX_TOKENS) -> Column:
+    """Tokens and what stands between them, in turn; a longer text ends with its last token allowed."""
+    pieces = F.regexp_extract_all(text, F.lit(_PIECES), 0)
+    before = F.when(F.get(pieces, F.lit(0)).rlike(TOKEN), 0).otherwise(1)  # whether something precedes the first token
+    end = 2 * max_tokens - 1 + before
+    return F.when(F.size(pieces) > end + 1, F.slice(pieces, 1, end)).otherwise(pieces)
 
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def translate(rows: DataFrame, glossary: DataFrame, text_col: str = "complaint", out_col: str = "complaint_translated",
+              max_tokens: int = MAX_TOKENS) -> DataFrame:
+    """``rows`` with the translation of each text; NULL stays NULL."""
+    docs = distinct_docs(rows, text_col).select("doc", text_pieces("_text", max_tokens).alias("_pieces"))
+    used = docs.select("doc", F.explode(F.array_distinct(F.transform("_pieces", F.lower))).alias("token"))
+    known = used.join(best_entries(glossary), "token").groupBy("doc").agg(
+        F.map_from_entries(F.collect_list(F.struct("token", "translation"))).alias("_known"))
+    written = F.array_join(F.transform("_pieces", lambda p: F.coalesce(F.try_element_at("_known", F.lower(p)), p)), "")
+    done = docs.join(known, "doc", "left").select("doc", written.alias(out_col))
+    return rows.withColumn("doc", doc_key(text_col)).join(done, "doc", "left").drop("doc")

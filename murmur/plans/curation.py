@@ -15,12 +15,12 @@ from murmur.operators import cleaning as c
 from murmur.operators import masking as m
 from murmur.operators import profile as p
 from murmur.operators import quality as q
-from murmur.operators.translation import learn_memory, translate_with_memory
+from murmur.operators.translation import MAX_TOKENS, translate
 from murmur.plans.profiling import profile_stage, profiled_rows
 from murmur.session import scratch_path
 from murmur.sources import complaints as src
 from murmur.sources.complaints import CONFORMED_COLUMNS
-from murmur.sources.tables import LEXICON, read_table
+from murmur.sources.tables import GLOSSARY, LEXICON, read_table
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,10 +281,7 @@ SELECT year(date_received)::INT AS year, {_SYNONYM_CASE} AS product, count(*) AS
 """
 
 
-def translate_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hindi translation of every English complaint text from the translation memory
-    learned over the table's own English/Hindi pairs (NULL for texts never seen with a
-    translation)."""
-    raw = _raw(spark, data_dir).select("complaint_id", "complaint", "complaint_hindi")
-    memory = learn_memory(raw)
-    return translate_with_memory(raw, memory).select("complaint_id", "complaint", "translated_hindi")
+def translate_text(spark: SparkSession, data_dir: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
+    """Hindi translation of every English complaint text, from the glossary."""
+    raw = _raw(spark, data_dir).select("complaint_id", "complaint")
+    return translate(raw, read_table(spark, data_dir, GLOSSARY), max_tokens=max_tokens).select("complaint_id", "complaint_translated")

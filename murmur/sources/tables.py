@@ -19,6 +19,8 @@ REFERENCE_EMBEDDINGS = "reference_embeddings"
 PREDICTION_LOG = "prediction_log"
 DRIFT_LOG = "drift_log"
 HOLDOUT_SCORES = "holdout_scores"
+GLOSSARY = "glossary"
+ROUTING_EVENTS = "routing_events"
 
 
 def table_path(root: str, name: str) -> str:

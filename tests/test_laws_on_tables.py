@@ -146,13 +146,3 @@ def test_intake_processing_by_language(spark, sf001):
     masked = intake.mask_pii_intake(spark, sf001).collect()
     # The amount rule masks every number that stands as a whole word.
     assert all(not re.search(r"(?<!\w)\d+(?!\w)", r.masked_text or "") for r in masked)
-
-
-def test_translation_memory_covers_repeated_texts(spark, sf001):
-    out = curation.translate_text(spark, sf001)
-    raw = src.read_complaints(spark, sf001)
-    n = raw.count()
-    assert out.count() == n
-    known = out.where("translated_hindi IS NOT NULL").count()
-    with_hindi = raw.where("complaint IS NOT NULL AND trim(complaint_hindi) <> ''").count()
-    assert known >= with_hindi

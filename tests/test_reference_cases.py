@@ -244,28 +244,6 @@ def test_fuzzy_masking_against_brute_force(spark):
     assert got[0] == "you <abusive_data> and the idiom"
 
 
-def test_translation_memory_and_model_backend(spark):
-    from murmur.operators.translation import learn_memory, translate_with_memory, translate_with_model
-
-    pairs = spark.createDataFrame(
-        [(1, "My card  was blocked", "मेरा कार्ड बंद"), (2, "my card was blocked ", "मेरा कार्ड बंद"),
-         (3, "MY CARD WAS BLOCKED", "कार्ड बंद"), (4, "never seen", None), (5, None, "x"), (6, "blank pair", "  ")],
-        "complaint_id long, complaint string, complaint_hindi string",
-    )
-    memory = learn_memory(pairs)
-    got = dict(translate_with_memory(pairs, memory).select("complaint_id", "translated_hindi").collect())
-    assert got == {1: "मेरा कार्ड बंद", 2: "मेरा कार्ड बंद", 3: "मेरा कार्ड बंद", 4: None, 5: None, 6: None}
-
-    def make_translator():
-        # A stand-in model made up for the test: it reports the number of input tokens.
-        return lambda texts: [f"tokens={len(t.split())}" for t in texts]
-
-    long_text = " ".join(["word"] * 700)
-    df = spark.createDataFrame([(1, long_text), (2, None), (3, "two words")], "complaint_id long, complaint string")
-    out = dict(translate_with_model(df, make_translator).select("complaint_id", "translated_hindi").collect())
-    assert out == {1: "tokens=512", 2: None, 3: "tokens=2"}
-
-
 def _scrub_stepwise(text):
     """The scrub as specified: collapse whitespace after each of the four steps."""
     import re
