@@ -3,7 +3,7 @@
 Every rule states what it looks for and which character a match can't do without, so that
 texts lacking it skip the rule. Patterns follow public definitions: issuer prefixes and lengths
 of payment cards, the layout of US tax and bank numbers, North American phone numbers, postal
-street suffixes, and the categories of the US census. Rules run from the most to the least
+addresses, the answers of the US census, and the regions of the United Nations. Rules run from the most to the least
 specific, and no rule matches inside a placeholder, since those hold neither digits nor '@' and
 words in them are joined by underscores.
 """
@@ -31,8 +31,8 @@ def _word(*choices: str) -> str:
 
 
 def _number(pattern: str) -> str:
-    """A number that isn't part of a longer number or word."""
-    return rf"(?<![\w.,-])(?:{pattern})(?![\w]|[-.,]\d)"
+    """A number that isn't part of a longer number or word, whatever punctuation stands beside it."""
+    return rf"(?<![\p{{L}}\p{{Nd}}])(?<![\p{{L}}\p{{Nd}}]-)(?:{pattern})(?![\p{{L}}\p{{Nd}}]|-[\p{{L}}\p{{Nd}}])"
 
 
 # Payment cards: leading digits and total length.
@@ -44,7 +44,7 @@ CARD_ISSUERS = [
     ("35", 16),  # JCB
     ("30[0-5]|3[68]", 14),  # Diners Club
 ]
-_CARDS = "|".join(rf"(?={prefix})\d(?:[ -]?\d){{{length - 1}}}" for prefix, length in CARD_ISSUERS)
+_CARDS = "|".join(rf"(?={prefix})\d(?:[ -]?\d){{{length - 1}}}" for prefix, length in CARD_ISSUERS) + r"|\d{4}(?:-\d{4}){3}"
 
 _MONTH = "(?:" + "|".join(f"{name[:3]}(?:{name[3:]})?" if name[3:] else name for name in calendar.month_name[1:]) + r")\.?"
 _DAY = r"\d{1,2}(?:st|nd|rd|th)?"
@@ -63,25 +63,31 @@ STREET_SUFFIXES = ["street", "st", "avenue", "ave", "road", "rd", "boulevard", "
                    "court", "ct", "place", "pl", "way", "terrace", "parkway", "pkwy", "highway", "hwy"]
 _ADDRESS = (rf"\d{{1,6}},?\s+(?:[a-z'.]+\s+){{1,4}}(?:{'|'.join(STREET_SUFFIXES)})\b\.?"
             r"(?:,?\s+[a-z]+(?:\s+[a-z]+)?,?\s+[a-z]{2}\s+\d{5}(?:-\d{4})?)?")
-_TOWN = r"\d{1,6},\s+[a-z]+(?:\s+[a-z]+){0,4},\s+[a-z]+(?:\s+[a-z]+){0,3},\s+[a-z]{2}\s+\d{5}(?:-\d{4})?"
 
 _AMOUNT = r"\d+(?:,\d{3})*(?:\.\d+)?"
 
-# The census' race categories, its Hispanic-origin answers, regions by continent, and words for gender.
-_RACE = _word("white", "black", "asian", "american indian", "alaska native", "native hawaiian", "pacific islander")
-_ETHNICITY = _word("hispanic", "latin[oa]s?", "mexican american", "african american", "puerto rican", "cuban")
-_REGION = _word(r"(?:(?:north|south|east|west|central|southeast|middle)(?:ern)?\s+)?(?:african|european)",
-                r"(?:north|south|east|west|central|southeast)(?:ern)?\s+(?:american|asian)", "middle eastern", "caribbean")
+# Race and Hispanic origin as the census asks for them, and words for gender.
+_RACE = _word("white", "black", "african american", "american indian", "alaska native", "asian", "native hawaiian", "pacific islander")
+_ETHNICITY = _word("hispanic", "latin[oa]s?", "spanish origin", "mexican", "mexican american", "chican[oa]s?", "puerto rican", "cuban")
+# Geographic regions of the United Nations' standard M49, as nouns; people are named by the adjectives.
+REGIONS = [
+    "Northern Africa", "Sub-Saharan Africa", "Eastern Africa", "Middle Africa", "Southern Africa", "Western Africa",
+    "Latin America", "Caribbean", "Central America", "South America", "Northern America",
+    "Central Asia", "Eastern Asia", "South-eastern Asia", "Southern Asia", "Western Asia",
+    "Eastern Europe", "Northern Europe", "Southern Europe", "Western Europe",
+    "Melanesia", "Micronesia", "Polynesia",
+]
+_REGION = _word("(?:african|european|oceanian)", *(name.lower().replace("ern ", "(?:ern)? ").replace("-", "[- ]?") + "(?:a?n)?" for name in REGIONS))
 _GENDER = _word("(?:fe)?males?", "(?:wo)?m[ae]n", "boys?", "girls?", "non-?binary", "transgender")
 
 
 def _rules(account: str, routing: str, card: str, date: str, money: str, passport: str, phone: str) -> list[Rule]:
     return [
-        Rule("email_address", r"[\w.+-]+@(?:[\w-]+\.)+[a-z]{2,}", "@"),
+        Rule("email_address", r"(?<![\w.%+-])[\w.%+-]+@[\w.%+-]*\.[a-z]{2,}", "@"),
         Rule("dates_of_birth", rf"(?<=\bborn |\bborn on |\bdob |\bdob: |\bdate of birth |\bdate of birth: )(?:{_DATE})\b", "digit"),
-        Rule("home_address", rf"(?<![\w.,$-])(?:{_TOWN}|{_ADDRESS})", "digit"),
+        Rule("home_address", rf"(?<![\w.,$-])(?:{_ADDRESS})", "digit"),
         Rule(card, _number(_CARDS), "digit"),
-        Rule("ssn_tin", _number(r"(?!000|666)\d{3}-(?!00)\d\d-(?!0000)\d{4}"), "digit"),
+        Rule("ssn_tin", _number(r"\d{3}-\d\d-\d{4}"), "digit"),
         Rule("ein", _number(r"\d\d-\d{7}"), "digit"),
         Rule(date, _number(_DATE), "digit"),
         Rule(phone, rf"(?<![\w.,$-])(?:{_FOREIGN_PHONE}|{_PHONE})(?!\w)", "digit"),
@@ -91,6 +97,7 @@ def _rules(account: str, routing: str, card: str, date: str, money: str, passpor
         Rule(account, _number(r"\d{8,17}"), "digit"),
         Rule(money, rf"\{{?\$\s?{_AMOUNT}\}}?|(?<![\w.,]){_AMOUNT}\s?(?:\$|usd\b|dollars?\b)", "digit"),
         Rule("ethnicity", _ETHNICITY),
+        Rule("race", _word("african american")),
         Rule("region", _REGION),
         Rule("race", _RACE),
         Rule("gender", _GENDER),
@@ -104,6 +111,8 @@ INTAKE_RULES = _rules("bank_account_numbers", "bank_routing_numbers", "credit_ca
                       "transaction_date_or_date_of_birth", "transaction_amounts", "passport_numbers", "phone_numbers") + [
     Rule("transaction_amounts", r"(?<!\w)\d+(?:[.,]\d+)*(?!\w)", "digit")]
 
+PLACEHOLDERS = sorted({f"<{rule.entity}>" for rule in BATCH_RULES})
+
 # Gendered pronouns masked as whole words, in any case.
 PRONOUNS = ["he", "she", "him", "her", "his", "hers", "himself", "herself"]
 PRONOUN_PLACEHOLDER = "<gender>"

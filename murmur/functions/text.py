@@ -7,6 +7,8 @@ the behaviour of Python's ``re`` on text; a literal ``[`` inside a class must be
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,8 +75,12 @@ _SCRUB_PUNCT = r"""[!"#%&'()*+,\-./:;=?@\[\]^_`|~]"""
 _SCRUB_MARKER_RUN = r"[xX]{2,}"
 
 
-def scrub_redactions(c: str | Column) -> Column:
+_KEPT_UNDERSCORE = "\ue000"  # a private-use character, stands for underscores while others are removed
+
+
+def scrub_redactions(c: str | Column, keep: Iterable[str] = ()) -> Column:
     """Remove redaction markers, slashes, line breaks and punctuation; NULL stays NULL.
+    Placeholders named in ``keep`` stay whole.
 
     'Paid XXXX on XX/XX/2020, ref xxxx77; see abcxxx.' becomes 'Paid on ref see abc'.
     Whitespace is collapsed once, at the end: no step looks at whitespace (the marker
@@ -82,9 +88,13 @@ def scrub_redactions(c: str | Column) -> Column:
     one), so this equals collapsing after every step, with three fewer passes.
     """
     x = F.regexp_replace(col_of(c), _SCRUB_DELETE, "")
+    joined = [name for name in keep if "_" in name]
+    for name in joined:
+        x = F.replace(x, F.lit(name), F.lit(name.replace("_", _KEPT_UNDERSCORE)))
     x = F.regexp_replace(x, _SCRUB_MARKER_WORD, "")
     x = F.regexp_replace(x, _SCRUB_PUNCT, " ")
     x = F.regexp_replace(x, _SCRUB_MARKER_RUN, " ")
+    x = F.translate(x, _KEPT_UNDERSCORE, "_") if joined else x
     return F.btrim(collapse_whitespace(x), F.lit(" "))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions.labels import CATCH_ALL_PRODUCT, standard_product
 from murmur.functions.language import detect_language
+from murmur.functions.pii import PLACEHOLDERS, mask_pii
 from murmur.functions.text import scrub_redactions, word_count
 
 CURATION_START = dt.date(2015, 3, 19)
@@ -84,18 +85,19 @@ def drop_null_keys(df: DataFrame, keys=("product", "department", "complaint")) -
     return df.na.drop(subset=list(keys))
 
 
-def scrub_texts(df: DataFrame, columns=("complaint", "complaint_hindi")) -> DataFrame:
+def scrub_texts(df: DataFrame, columns=("complaint", "complaint_hindi"), keep=()) -> DataFrame:
     for c in columns:
-        df = df.withColumn(c, scrub_redactions(c))
+        df = df.withColumn(c, scrub_redactions(c, keep))
     return df
 
 
-def clean_stage(df: DataFrame) -> DataFrame:
-    """Lower-case, keep one row per (product, text), drop NULL keys, scrub both texts."""
+def clean_stage(df: DataFrame, masked: tuple[str, ...] = ()) -> DataFrame:
+    """Lower-case, keep one row per (product, text), drop NULL keys, scrub both texts. Personal data
+    in the columns ``masked`` is replaced before the scrub, which leaves the placeholders whole."""
     out = lower_text(df)
     out = dedupe_text(out)
-    out = drop_null_keys(out)
-    return scrub_texts(out)
+    out = drop_null_keys(out).withColumns({name: mask_pii(name) for name in masked})
+    return scrub_texts(out, keep=PLACEHOLDERS if masked else ())
 
 
 def standardize_labels(df: DataFrame, product: str = "product", department: str = "department") -> DataFrame:

@@ -15,6 +15,7 @@ from murmur.operators import cleaning as c
 from murmur.operators import masking as m
 from murmur.operators import profile as p
 from murmur.operators import quality as q
+from murmur.operators.privacy import audit
 from murmur.operators.translation import MAX_TOKENS, translate
 from murmur.plans.profiling import profile_stage, profiled_rows
 from murmur.session import scratch_path
@@ -185,8 +186,10 @@ def curate_profiled(profiled: DataFrame, lexicon: DataFrame, mask_first: bool =
     Personal data is masked in ``columns``. Cleaning removes the punctuation that e-mail
     addresses, dates and numbers are known by; with ``mask_first`` they are masked before."""
     filtered = c.filter_language(c.filter_date_range(c.filter_word_count(profiled)))
-    masks = {name: mask_pii_column(name) for name in columns}
-    masked = c.clean_stage(filtered.withColumns(masks)) if mask_first else c.clean_stage(filtered).withColumns(masks)
+    if mask_first:
+        masked = c.clean_stage(filtered, columns)
+    else:
+        masked = c.clean_stage(filtered).withColumns({name: mask_pii_column(name) for name in columns})
     abuse_free = m.mask_lexicon(masked, lexicon)
     return c.standardize_labels(abuse_free)
 
@@ -228,6 +231,15 @@ def curate_complaints(spark: SparkSession, data_dir: str, out_dir: str | None =
     return curated
 
 
+def privacy_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Curate with personal data masked in both texts before the scrub, write that table under ``out_dir``,
+    and count the complaints that hold personal data and those whose curated texts still show it."""
+    texts = ("complaint", "complaint_hindi")
+    curated = curate_complaints(spark, data_dir, out_dir or scratch_path(spark, "masked"), as_of, mask_first=True, columns=texts)
+    return audit(_raw(spark, data_dir).select("complaint_id", *texts), curated, {
+        "complaint": ["complaint", "abuse_free_complaint"], "complaint_hindi": ["complaint_hindi", "abuse_free_complaint_hindi"]})
+
+
 def publish(curated: DataFrame, path: str | None, dry_run: bool = True) -> DataFrame:
     """Rename to entity_id / feature_timestamp and append unless ``dry_run``."""
     rows = curated.withColumnsRenamed({"complaint_id": "entity_id", "date_received": "feature_timestamp"})
