@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from murmur.operators.ordering import global_positions
+from murmur.session import scratch_path
 
 ENTITY_ID_BASE = 9641755
 
@@ -54,6 +55,14 @@ def prediction_rows(batch: DataFrame, text_col: str = "processed_text", language
     )
 
 
+def write_step(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a fresh folder under the shared checkpoint folder and read it back, so
+    that it is computed once and a lost executor repeats only the current step."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 

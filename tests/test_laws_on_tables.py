@@ -124,13 +124,11 @@ def test_token_encoding_shape(spark, sf001):
 def test_reference_corpus_vectors(spark, sf001):
     from murmur.plans import drift
 
-    rows = drift.embed_reference_corpus(spark, sf001).collect()
-    assert {r.language for r in rows} == {"EN", "HI"}
-    assert len({r.ref_id for r in rows}) == len(rows)
-    for r in rows:
-        assert len(r.embedding) == 64
-        norm = sum(x * x for x in r.embedding)
-        assert abs(norm - 1.0) < 1e-5 or norm == 0.0
+    lengths = {}
+    for r in drift.embed_reference_corpus(spark, sf001).collect():
+        lengths[r.language, r.text_id] = lengths.get((r.language, r.text_id), 0) + r.weight ** 2
+    assert {language for language, _ in lengths} == {"EN", "HI"} and len(lengths) > 800
+    assert all(abs(length - 1) < 1e-9 for length in lengths.values())
 
 
 def test_intake_processing_by_language(spark, sf001):
