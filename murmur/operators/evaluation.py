@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions.labels import LABELS_BY_TARGET, labels_array
+from murmur.functions.text import is_blank
 
 GROUP = ["model_name", "target"]
 PROMOTION_THRESHOLD = 0.2
 BIAS_THRESHOLD = 0.2
+JOINT_THRESHOLD = 0.8
 DEFAULT_SLICE_THRESHOLDS = {"en": 0.5, "hi": 0.6}
 DEFAULT_THRESHOLD = 0.5
 
@@ -174,6 +176,45 @@ def slice_fairness(scored: DataFrame, slice_col: str = "true_label") -> DataFram
     )
 
 
+def joint_slice_accuracy(scored: DataFrame, threshold: float = JOINT_THRESHOLD) -> DataFrame:
+    """Accuracy per model, target and pair of true labels (product, department), with an alert where it is
+    strictly below the threshold.
+
+    A model's rows for the two targets of a complaint meet in one aggregate. Complaints that lack one of them,
+    or a true label, are left out; a NULL prediction is wrong; copies count once.
+    """
+    ok = F.coalesce(F.col("predicted_label") == F.col("true_label"), F.lit(False)).cast("int").alias("ok")
+    judged = F.struct(F.col("true_label").alias("label"), ok)
+    both = scored.where(F.col("true_label").isNotNull()).groupBy("model_name", "complaint_id").agg(
+        *[F.min(F.when(F.col("target") == name, judged)).alias(name) for name in ("product", "department")]).where(
+        "product is not null and department is not null")
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("target"), F.col(f"{name}.ok").alias("ok")) for name in ("product", "department")]))
+    return both.select("model_name", F.col("product.label").alias("product"), F.col("department.label").alias("department"), each.alias("t")).groupBy(
+        "model_name", "t.target", "product", "department").agg(F.count("*").alias("n"), F.avg("t.ok").alias("accuracy")).withColumn(
+        "alert", F.col("accuracy") < threshold)
+
+
+def leaked_complaints(holdout: DataFrame, complaints: DataFrame) -> DataFrame:
+    """(complaint_id, language) of the holdout complaints whose text, in any case, also stands under an id that
+    is not in the holdout. Texts are compared by digest, so one with many copies is one row."""
+    held = holdout.select("complaint_id").distinct().withColumn("held", F.lit(True))
+    texts = complaints.select("complaint_id", F.explode(F.array(
+        F.struct(F.lit("en").alias("language"), F.col("complaint").alias("text")),
+        F.struct(F.lit("hi").alias("language"), F.col("complaint_hindi").alias("text")))).alias("t")).where(~is_blank("t.text"))
+    keyed = texts.select("complaint_id", "t.language", F.md5(F.lower("t.text")).alias("digest")).distinct().join(held, "complaint_id", "left")
+    outside = keyed.where("held is null").select("language", "digest").distinct()
+    return keyed.where("held").join(outside, ["language", "digest"], "left_semi").select("complaint_id", "language").distinct()
+
+
+def leakage_audit(scored: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Accuracy per model and target over all rows with a true label, and over those that aren't leaked."""
+    leaked = leaked_complaints(scored, complaints).withColumn("leaked", F.lit(True))
+    ok = F.coalesce(F.col("predicted_label") == F.col("true_label"), F.lit(False)).cast("int")
+    return scored.where(F.col("true_label").isNotNull()).join(leaked, ["complaint_id", "language"], "left").groupBy(*GROUP).agg(
+        F.count("*").alias("n"), F.count("leaked").alias("n_leaked"), F.avg(ok).alias("accuracy"),
+        F.avg(F.when(F.col("leaked").isNull(), ok)).alias("clean_accuracy"))
+
+
 def bias_alerts(slices: DataFrame, threshold: float = BIAS_THRESHOLD) -> DataFrame:
     """Slices whose accuracy is strictly below the threshold."""
     return slices.where(F.col("accuracy") < threshold).select(*GROUP, "slice_value", "n", "accuracy")

@@ -60,6 +60,14 @@ def filter_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.filter_language(_raw(spark, data_dir)).select("complaint_id", "complaint")
 
 
+def curate_language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of detected languages, the complaints whose English or Hindi column isn't in its own language."""
+    coded = c.with_languages(_raw(spark, data_dir).select("complaint_id", "complaint", "complaint_hindi"))
+    codes = [F.coalesce(name, F.lit("UND")).alias(name) for name in ("complaint_language", "hindi_language")]
+    return coded.select("complaint_id", *codes).where("complaint_language != 'EN' or hindi_language != 'HI'").groupBy(
+        "complaint_language", "hindi_language").agg(F.count_distinct("complaint_id").alias("complaints"))
+
+
 def join_branches(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Word-and-date branch joined with the Devanagari-text branch on the id."""
     profiled = profiled_rows(spark, data_dir, as_of)

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from murmur.operators import evaluation as ev
 from murmur.session import scratch_path
+from murmur.sources.complaints import read_complaints
 from murmur.sources.tables import HOLDOUT_SCORES, read_table
 
 
@@ -211,3 +212,42 @@ def metrics_store(spark: SparkSession, data_dir: str, out_dir: str | None = None
     path = out_dir or scratch_path(spark, "metrics")
     write_metrics_records(ev.metrics_records(_scored(spark, data_dir)), path)
     return read_metrics_records(spark, path)
+
+
+def joint_slice_bias(spark: SparkSession, data_dir: str, threshold: float = ev.JOINT_THRESHOLD, out_dir: str | None = None) -> DataFrame:
+    """Write and return the accuracy of each model per combination of true product and department."""
+    path = out_dir or scratch_path(spark, "joint-bias")
+    ev.joint_slice_accuracy(_scored(spark, data_dir), threshold).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+JOINT_SLICES_SQL = _DECODED_CTE + """,
+one AS (SELECT model_name, target, complaint_id, any_value(true_label) AS label, any_value(predicted_label) AS predicted
+        FROM scored WHERE true_label IS NOT NULL GROUP BY ALL),
+both_labels AS (SELECT p.model_name, p.complaint_id, p.label AS product, d.label AS department,
+                       p.predicted IS NOT DISTINCT FROM p.label AS product_ok, d.predicted IS NOT DISTINCT FROM d.label AS department_ok
+                FROM one p JOIN one d USING (model_name, complaint_id) WHERE p.target = 'product' AND d.target = 'department'),
+judged AS (SELECT model_name, 'product' AS target, product, department, product_ok AS ok FROM both_labels
+           UNION ALL SELECT model_name, 'department', product, department, department_ok FROM both_labels)
+SELECT model_name, target, product, department, count(*) AS n, avg(ok::INT) AS accuracy, avg(ok::INT) < 0.8 AS alert
+FROM judged GROUP BY ALL
+"""
+
+
+def holdout_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many holdout rows have a text that also occurs among the other complaints, and each model's accuracy without them."""
+    return ev.leakage_audit(_scored(spark, data_dir), read_complaints(spark, data_dir).select("complaint_id", "complaint", "complaint_hindi"))
+
+
+LEAKAGE_SQL = _DECODED_CTE + r""",
+texts AS (SELECT complaint_id, 'en' AS language, lower(complaint) AS text FROM complaints_raw
+          UNION ALL SELECT complaint_id, 'hi', lower(complaint_hindi) FROM complaints_raw),
+filled AS (SELECT DISTINCT * FROM texts WHERE regexp_matches(text, '[^\s\p{Z}]')),
+leaked AS (SELECT DISTINCT complaint_id, language, true AS leaked FROM filled f
+           WHERE complaint_id IN (SELECT complaint_id FROM holdout_scores) AND (language, text) IN (
+             SELECT (language, text) FROM filled WHERE complaint_id NOT IN (SELECT complaint_id FROM holdout_scores)))
+SELECT model_name, target, count(*) AS n, count(leaked) AS n_leaked,
+       avg((predicted_label IS NOT DISTINCT FROM true_label)::INT) AS accuracy,
+       avg((predicted_label IS NOT DISTINCT FROM true_label)::INT) FILTER (leaked IS NULL) AS clean_accuracy
+FROM scored LEFT JOIN leaked USING (complaint_id, language) WHERE true_label IS NOT NULL GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from murmur.operators import drift, profile
+from murmur.operators import drift, intake, profile
 from murmur.plans import curation, training
 from murmur.sources.tables import read_written
 
@@ -79,3 +79,26 @@ def test_only_a_missing_folder_counts_as_nothing_written(spark, tmp_dir):
         out.write("not a table")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_written(spark, f"{tmp_dir}/broken", "entity_id long").agg(F.max("entity_id")).collect()
+
+
+def test_latency_percentile_is_exact_across_seconds(spark):
+    # made-up lags in microseconds, some negative, many in one second
+    lags = [-1_500_000, -1, 0, 999_999, *range(2_000_000, 2_000_090), 7_000_001, 7_000_002, 7_000_003, 3_600_000_000]
+    start = dt.datetime(2025, 1, 1, 5)
+    requests = [(i, start + dt.timedelta(seconds=i)) for i in range(len(lags) + 2)]
+    events = [(i, start + dt.timedelta(seconds=i, microseconds=lag), "prediction_success") for i, lag in enumerate(lags)]
+    events += [(len(lags), start, "prediction_error"), (999, start, "prediction_success"), (50, start + dt.timedelta(hours=3), "prediction_success")]
+    row, = intake.latency_report(spark.createDataFrame(requests + requests[:5], "request_id long, received_at timestamp"),
+                                 spark.createDataFrame(events + events[:9], "request_id long, event_time timestamp, event_type string")).collect()
+    assert (row.received, row.routed, row.max_lag_seconds) == (len(lags) + 2, len(lags), 3600)
+    assert row.p95_lag_seconds == sorted(lags)[-(-95 * len(lags) // 100) - 1] / 1e6
+
+
+def test_language_report_counts_complaints_once(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    pairs = defaultdict(set)
+    for r in curation.detect_language(spark, odd).collect():
+        pairs[r.complaint_language or "UND", r.hindi_language or "UND"].add(r.complaint_id)
+    pairs.pop(("EN", "HI"))
+    got = {(r.complaint_language, r.hindi_language): r.complaints for r in curation.curate_language_report(spark, odd).collect()}
+    assert got == {pair: len(ids) for pair, ids in pairs.items()} and ("UND", "HI") in got
