@@ -1,15 +1,14 @@
 """Classifiers: relational multinomial naive Bayes on TF-IDF terms, and Spark ML
-pipelines (one-vs-rest boosted trees, multinomial logistic regression) that carry their
-vocabulary and label encoder in one saved artifact."""
+pipelines of one-vs-rest boosted trees that carry their vocabulary and label encoder in one
+saved artifact."""
 
 from __future__ import annotations
 
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest
+from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, Normalizer, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,52 +162,6 @@ def fit_boosted_trees(train: DataFrame, text_col: str = "complaint", label_col:
     return PipelineModel(stages=[*feats.stages, ovr, decode])
 
 
-def fit_softmax(train: DataFrame, validation: DataFrame, text_col: str = "complaints", label_col: str = "label",
-                max_passes: int = 2, vocab_size: int = 20000) -> tuple[PipelineModel, float, int]:
-    """Multinomial logistic regression fitted with 1..max_passes optimiser passes over the
-    training rows; the weights with the lowest validation cross-entropy are kept.
-
-    Returns (model, validation loss, passes). The featuriser and label encoder are fitted
-    once and shared by the candidates.
-    """
-    train = train.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-    labels = _fit_label_encoder(train, label_col)
-    feats = _features(train, text_col, vocab_size)
-    tr = feats.transform(labels.transform(train)).select("features", "label_idx").cache()
-    lenient = labels.copy().setHandleInvalid("keep")
-    va = feats.transform(lenient.transform(validation.where(F.col(text_col).isNotNull()))).cache()
-    best = None
-    for passes in range(1, max_passes + 1):
-        lr = LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
-                                maxIter=passes, regParam=0.0, standardization=False)
-        model = lr.fit(tr)
-        loss = validation_loss(model.transform(va))
-        if best is None or loss < best[1]:
-            best = (model, loss, passes)
-    tr.unpersist()
-    va.unpersist()
-    decode = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels.labels)
-    full = PipelineModel(stages=[*feats.stages, best[0], decode])
-    return full, best[1], best[2]
-
-
-def validation_loss(scored: DataFrame) -> float:
-    """Mean cross-entropy of the true class (rows whose label the encoder knows)."""
-    p = vector_to_array("probability")
-    true_p = F.try_element_at(p, F.col("label_idx").cast("int") + 1)
-    row = scored.where(true_p.isNotNull()).agg(
-        F.avg(-F.log(F.greatest(true_p, F.lit(1e-15)))).alias("loss")
-    ).first()
-    return float(row["loss"]) if row and row["loss"] is not None else float("inf")
-
-
-def class_scores(model: PipelineModel, rows: DataFrame, score_col: str = "probability") -> DataFrame:
-    """Apply a saved pipeline; scores as an array in the label encoder's order."""
-    out = model.transform(rows)
-    col = score_col if score_col in out.columns else "rawPrediction"
-    return out.withColumn("scores", vector_to_array(col))
-
-
 def save_model(model: PipelineModel, path: str, meta: dict | None = None) -> None:
     """Save the whole pipeline (featuriser, classifier, label encoder) as one artifact."""
     model.write().overwrite().save(path)

@@ -266,15 +266,23 @@ def publish_features(spark: SparkSession, data_dir: str, dry_run: bool = True, f
     return publish(curated, feature_table, dry_run)
 
 
+def curated_count(spark: SparkSession, data_dir: str, as_of=None) -> int:
+    return curate_rows(_raw(spark, data_dir), _lexicon(spark, data_dir), as_of).count()
+
+
+def log_training_run(spark: SparkSession, record_count: int, run_time, log_path: str) -> DataFrame:
+    """Append one row to the training-runs log and return it."""
+    row = spark.range(1).select(F.lit(run_time).cast("timestamp").alias("last_training_timestamp"),
+                                F.lit(record_count).cast("bigint").alias("record_count"))
+    row.write.mode("append").parquet(log_path)
+    return row
+
+
 def append_training_run(spark: SparkSession, data_dir: str, run_time=None, log_path: str | None = None,
                         as_of=None) -> DataFrame:
     """Append (run time, curated row count) to the training-runs log; returns the new row."""
-    curated = curate_rows(_raw(spark, data_dir), _lexicon(spark, data_dir), as_of)
-    ts = F.lit(run_time or dt.datetime.now()).cast("timestamp")
-    row = spark.range(1).select(
-        ts.alias("last_training_timestamp"), F.lit(curated.count()).cast("bigint").alias("record_count"))
-    row.write.mode("append").parquet(log_path or scratch_path(spark, "training-runs"))
-    return row
+    return log_training_run(spark, curated_count(spark, data_dir, as_of), run_time or dt.datetime.now(),
+                            log_path or scratch_path(spark, "training-runs"))
 
 
 def curated_yearly_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,25 @@ catch-all and NULL products dropped, synonyms mapped).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.functions.labels import LABELS_BY_TARGET
+from murmur.operators import backtest, softmax
 from murmur.operators import cleaning as c
+from murmur.operators import drift as dr
 from murmur.operators import evaluation as ev
 from murmur.operators import features as fe
 from murmur.operators import models as mo
 from murmur.operators import sampling as sa
-from murmur.plans.curation import STANDARD_LABELS_SQL
+from murmur.plans.curation import STANDARD_LABELS_SQL, curated_count, log_training_run
 from murmur.session import scratch_path
 from murmur.sources import complaints as src
+from murmur.sources import logs
+from murmur.sources.logs import write_step
+from murmur.sources.tables import DRIFT_LOG, read_table
 
 SPLIT_DATE = "2020-01-01"
 
@@ -217,16 +225,20 @@ def train_softmax_classifier(spark: SparkSession, data_dir: str, model_dir: str
     """Multinomial cross-entropy classifier on both languages' texts with an ordered
     80/20 split; the weights with the best validation loss are saved and used."""
     stacked = sa.unpivot_languages(_training_source(spark, data_dir, "product")).where(F.col("complaints").isNotNull())
-    split = sa.ordered_split(stacked, "complaint_id", extra_cols=["source_column", "complaints", "label"])
-    train = split.where(F.col("split") == "train")
+    split = write_step(sa.ordered_split(stacked, "complaint_id", extra_cols=["source_column", "complaints", "label"]), "ordered-split")
     valid = split.where(F.col("split") == "validation")
-    model, loss, _ = mo.fit_softmax(train, valid, "complaints", "label", max_passes)
     path = model_dir or scratch_path(spark, "softmax")
-    mo.save_model(model, path, {"validation_loss": loss})
-    return model.transform(valid).select(
+    softmax.fit(split.where(F.col("split") == "train"), valid, "complaints", "label", max_passes).save(spark, path)
+    model = softmax.load(spark, path)
+    return model.scores(valid, "complaints").select(
         "complaint_id", "source_column", F.col("label").alias("true_label"), "predicted_label",
-        F.lit(loss).alias("validation_loss"),
-    )
+        F.lit(model.loss).alias("validation_loss"))
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each year, how well a classifier of product does that is fitted on all earlier complaints."""
+    rows = labelled_source(spark, data_dir).where(F.col("complaint").isNotNull())
+    return backtest.yearly_backtest(rows.select(F.year("date_received").alias("year"), "complaint", F.col("product").alias("label")))
 
 
 CANDIDATES = ["naive_bayes", "boosted_trees", "softmax_classifier"]
@@ -244,13 +256,13 @@ def _choose_min_count(rows: DataFrame, wanted: int) -> int:
 
 
 def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_count: int = 500,
-                     promotion_enabled: bool = True, threshold: float = ev.PROMOTION_THRESHOLD) -> DataFrame:
-    """Build the training set, fit the three candidates, evaluate on the holdout, pick
+                     promotion_enabled: bool = True, threshold: float = ev.PROMOTION_THRESHOLD, target: str = "product") -> DataFrame:
+    """Build the training set of the label ``target``, fit the three candidates, evaluate on the holdout, pick
     the best by weighted F1, audit bias of the selected model and decide promotion."""
     out = out_dir or scratch_path(spark, "train-and-select")
-    in_range = _training_source(spark, data_dir, "product").where(sa.in_year_range("date_received", 2018, 2020))
+    in_range = _training_source(spark, data_dir, target).where(F.col("label").isNotNull() & sa.in_year_range("date_received", 2018, 2020))
     m = _choose_min_count(in_range, min_count)
-    data = build_training_set(spark, data_dir, "product", 2018, 2020, m, f"{out}/training_set").persist()
+    data = build_training_set(spark, data_dir, target, 2018, 2020, m, f"{out}/training_set").persist()
     train = data.where(F.col("split") == "train").where(F.col("complaints").isNotNull())
     holdout = data.where(F.col("split") == "holdout").where(F.col("complaints").isNotNull()).persist()
     key = ["complaint_id", "source_column"]
@@ -264,15 +276,15 @@ def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
     mo.save_model(gbt, f"{out}/models/boosted_trees")
     predictions.append(("boosted_trees", gbt.transform(holdout).select(*key, "predicted_label")))
     inner = sa.ordered_split(train, "complaint_id", extra_cols=["source_column", "complaints", "label"])
-    soft, loss, _ = mo.fit_softmax(inner.where("split = 'train'"), inner.where("split = 'validation'"), "complaints", "label")
-    mo.save_model(soft, f"{out}/models/softmax_classifier", {"validation_loss": loss})
-    predictions.append(("softmax_classifier", soft.transform(holdout).select(*key, "predicted_label")))
+    soft = softmax.fit(inner.where("split = 'train'"), inner.where("split = 'validation'"), "complaints", "label")
+    soft.save(spark, f"{out}/models/softmax_classifier")
+    predictions.append(("softmax_classifier", soft.scores(holdout, "complaints").select(*key, "predicted_label")))
     truth = holdout.select(*key, F.col("label").alias("true_label"))
     scored = None
     for name, pred in predictions:
         # Copies of a holdout row share a key and a text, hence a prediction.
         rows = truth.join(pred.dropDuplicates(key), key, "left").select(
-            F.lit(name).alias("model_name"), F.lit("product").alias("target"), "complaint_id",
+            F.lit(name).alias("model_name"), F.lit(target).alias("target"), "complaint_id",
             F.when(F.col("source_column") == "complaint_hindi", "hi").otherwise("en").alias("language"),
             "true_label", "predicted_label",
         )
@@ -300,6 +312,33 @@ def train_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+RETRAINED = "target string, retrained boolean, model_name string, f1 double, promoted boolean"
+
+
+def retrain_on_drift(spark: SparkSession, data_dir: str, run_time=None, out_dir: str | None = None, registry: str | None = None,
+                     runs_log: str | None = None, min_count: int = 500) -> DataFrame:
+    """When the drift log signals it, retrain the classifiers of product and department, and say for each whether the
+    selected model was promoted.
+
+    Models are saved under ``out_dir``. ``registry`` lists the promoted ones, the last of a target being the one that
+    serves, so a new model takes over in one step and a failed run changes nothing. Each retrained target adds a row
+    to ``runs_log``. Without the signal nothing is written.
+    """
+    targets = list(LABELS_BY_TARGET)
+    if not dr.retrain_signal(read_table(spark, data_dir, DRIFT_LOG)).first()["retrain"]:
+        return spark.createDataFrame([(target, False, None, None, None) for target in targets], RETRAINED)
+    out = out_dir or scratch_path(spark, "retrained")
+    at, curated = run_time or dt.datetime.now(), curated_count(spark, data_dir)
+    rows = []
+    for target in targets:
+        best = train_and_select(spark, data_dir, f"{out}/{target}", min_count, target=target).where("selected").first()
+        if best["promoted"]:
+            logs.promote_model(spark, registry or f"{out}/serving", target, f"{out}/{target}/models/{best['model_name']}", at)
+        log_training_run(spark, curated, at, runs_log or f"{out}/training_runs")
+        rows.append((target, True, best["model_name"], best["f1"], best["promoted"]))
+    return spark.createDataFrame(rows, RETRAINED)
+
+
 KEYWORD_CSV_SCHEMA = "Label string, Keyword string, `Importance Score` double"
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from murmur.operators.ordering import global_positions
 from murmur.session import scratch_path
+from murmur.sources.tables import read_written
 
 ENTITY_ID_BASE = 9641755
 
@@ -27,6 +28,8 @@ DRIFT_LOG_SCHEMA = T.StructType([
     T.StructField("department", T.StringType()),
 ])
 
+REGISTRY_SCHEMA = "target string, path string, promoted_at timestamp"
+
 
 def next_entity_base(log: DataFrame, base: int = ENTITY_ID_BASE) -> int:
     """The largest entity id already in the log, or ``base`` for an empty log."""
@@ -67,6 +70,17 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def promote_model(spark: SparkSession, registry: str, target: str, path: str, at) -> None:
+    """Make the model saved under ``path`` the one that serves ``target``, by one new row in the registry."""
+    spark.createDataFrame([(target, path, at)], REGISTRY_SCHEMA).coalesce(1).write.mode("append").parquet(registry)
+
+
+def serving_model(spark: SparkSession, registry: str, target: str) -> str | None:
+    """Where the model promoted last for ``target`` is saved."""
+    rows = read_written(spark, registry, REGISTRY_SCHEMA).where(F.col("target") == target)
+    return rows.agg(F.max(F.struct("promoted_at", "path"))["path"]).first()[0]
+
+
 def write_embeddings(vectors: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store vectors partitioned by language (one folder per language)."""
     vectors.write.mode(mode).partitionBy("language").parquet(path)

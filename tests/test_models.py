@@ -4,13 +4,20 @@ and a saved model predicts the same after reloading."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import os
 import random
+from collections import Counter
 
 import numpy as np
 
+from murmur.operators import backtest
 from murmur.operators import features as fe
 from murmur.operators import models as mo
+from murmur.operators import softmax
+from murmur.plans import training
+from murmur.sources import logs
 
 TOPICS = {
     "mortgage": ["escrow", "foreclosure", "refinance", "appraisal", "lien"],
@@ -63,8 +70,71 @@ def test_models_beat_majority_and_reload(spark, tmp_dir):
     mo.save_model(gbt, f"{tmp_dir}/gbt")
     again = mo.load_model(f"{tmp_dir}/gbt").transform(test).select("complaint_id", "predicted_label").collect()
     assert {r.complaint_id: r.predicted_label for r in again} == {r.complaint_id: r.predicted_label for r in preds}
-    soft, loss, passes = mo.fit_softmax(train.withColumnRenamed("complaint", "complaints"),
-                                        test.withColumnRenamed("complaint", "complaints"), "complaints", "label")
-    sp = soft.transform(test.withColumnRenamed("complaint", "complaints")).collect()
-    assert np.mean([r.label == r.predicted_label for r in sp]) >= majority + 0.10
-    assert math.isfinite(loss) and passes in (1, 2)
+
+
+def test_softmax_descends_twice_and_reloads(spark, tmp_dir, monkeypatch):
+    train = spark.createDataFrame(_texts(600, 2) + [(-1, None, "mortgage"), (-2, "no label", None), (-3, "", "mortgage")], "complaint_id long, complaints string, label string")
+    test = spark.createDataFrame([*_texts(120, 3), (-1, "my lien", "unseen"), (-2, "", "mortgage"), (-3, None, None)], "complaint_id long, complaints string, label string")
+    passes = []
+    monkeypatch.setattr(softmax, "_one_pass", lambda *a, run=softmax._one_pass: passes.append(1) or run(*a))
+    for rows_per_task in (20_000, 150):  # in one task, and averaged over several
+        monkeypatch.setattr(softmax, "ROWS_PER_TASK", rows_per_task)
+        model = softmax.fit(train, test)
+        model.save(spark, f"{tmp_dir}/{rows_per_task}")
+        found = model.scores(test, "complaints").collect()
+        known = [r for r in found if r.complaint_id >= 0]
+        majority = max(np.mean([r.label == topic for r in known]) for topic in TOPICS)
+        assert len(found) == 123 and np.mean([r.label == r.predicted_label for r in known]) >= majority + 0.10
+        losses = [-math.log(r.scores[model.labels.index(r.label)]) for r in found if r.label in TOPICS]
+        assert abs(model.loss - np.mean(losses)) < 1e-6 and model.loss < math.log(3)
+        again = softmax.load(spark, f"{tmp_dir}/{rows_per_task}").scores(test, "complaints").collect()
+        assert [r.predicted_label for r in again] == [r.predicted_label for r in found]
+    assert len(passes) == 4
+
+
+def test_backtest_equals_a_fit_per_year(spark):
+    draw, rows = random.Random(5), []
+    for i, text, label in _texts(150, 4):
+        rows += [(draw.choice([2015, 2016, 2018, 2031]), text, label)] * draw.choice([1, 1, 3])
+    rows += [(2018, "", "mortgage"), (2018, "entirely new words", "new label"), (2015, "my bank", "a rare one")]
+    want = {}
+    for year in (2016, 2018, 2031):
+        past, asked = [r for r in rows if r[0] < year], [r for r in rows if r[0] == year]
+        n, words = Counter(label for _, _, label in past), Counter((label, w) for _, text, label in past for w in {*text.split()})
+        sizes, seen = Counter(), {w for _, w in words}
+        for (label, _), k in words.items():
+            sizes[label] += k
+
+        def guess(text):
+            def score(label):
+                return math.log(n[label]) + sum(math.log((words[label, w] + backtest.SMOOTHING) / (sizes[label] + backtest.SMOOTHING * len(seen)))
+                                                for w in {*text.split()} & seen)
+            return min(n, key=lambda label: (-round(score(label), 9), label))
+
+        top = min(n, key=lambda label: (-n[label], label))
+        want[year] = (len(past), len(asked), np.mean([guess(t) == label for _, t, label in asked]), np.mean([top == label for *_, label in asked]))
+    got = {r.year: tuple(r)[1:] for r in backtest.yearly_backtest(spark.createDataFrame(rows, "year int, complaint string, label string")).collect()}
+    assert got.keys() == want.keys() and all(np.allclose(got[y], want[y]) for y in want)
+
+
+def test_retraining_only_on_the_signal(spark, sf001, tmp_dir):
+    for name in ("complaints_raw", "lexicon_words"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tmp_dir}/{name}.parquet")
+    log = spark.read.parquet(f"{sf001}/drift_log.parquet")
+    log.limit(5).write.parquet(f"{tmp_dir}/drift_log.parquet")
+    places = {"out_dir": f"{tmp_dir}/out", "registry": f"{tmp_dir}/serving", "runs_log": f"{tmp_dir}/runs"}
+    quiet = training.retrain_on_drift(spark, tmp_dir, **places).collect()
+    assert [tuple(r) for r in quiet] == [("product", False, None, None, None), ("department", False, None, None, None)]
+    assert not any(os.path.exists(path) for path in places.values())
+    log.limit(6).write.mode("overwrite").parquet(f"{tmp_dir}/drift_log.parquet")
+    logs.promote_model(spark, places["registry"], "department", "old", dt.datetime(2020, 1, 1))
+    rows = training.retrain_on_drift(spark, tmp_dir, dt.datetime(2024, 1, 1), **places).collect()
+    assert [r.target for r in rows] == ["product", "department"] and all(r.retrained and r.promoted == (r.f1 > 0.2) for r in rows)
+    for r in rows:
+        serving = logs.serving_model(spark, places["registry"], r.target)
+        assert serving == (f"{tmp_dir}/out/{r.target}/models/{r.model_name}" if r.promoted else {"department": "old"}.get(r.target))
+        assert not r.promoted or os.listdir(serving)
+        metrics = spark.read.json(f"{tmp_dir}/out/{r.target}/metrics_records").collect()
+        assert len(metrics) == 3 and max(m.f1 for m in metrics) == r.f1
+        assert spark.read.parquet(f"{tmp_dir}/out/{r.target}/bias_report").where(f"model_name != '{r.model_name}'").count() == 0
+    assert spark.read.parquet(places["runs_log"]).count() == 2
