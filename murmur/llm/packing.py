@@ -71,7 +71,7 @@ class _Packing:
     def partner(self, length: int) -> int | None:
         """The length k for which {length, k} dominates; 0 if nothing fits; None if no such set."""
         rest = self.capacity - length
-        others = [k for k in self.lengths[:2] for _ in range(min(2, self.left[k] - (k == length)))][:2]
+        others = [k for k in self.lengths[:3] for _ in range(min(2, self.left[k] - (k == length)))][:2]
         if not others or others[0] > rest:
             return 0
         largest = self.lengths[bisect.bisect_right(self.lengths, rest) - 1]

@@ -17,6 +17,7 @@ import numpy as np
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 50256
+END_OF_TEXT_NAME = "<|endoftext|>"  # becomes that id where a text contains it
 # How texts are split before merging, as published with the vocabulary.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACES = re.compile(r"\s\s")
@@ -67,6 +68,8 @@ class ChunkEncoder:
         """The ids of one text as little-endian unsigned 32-bit numbers."""
         if not text:
             return b""
+        if END_OF_TEXT_NAME in text:
+            return END_OF_TEXT.to_bytes(4, "little").join(map(self.encode, text.split(END_OF_TEXT_NAME)))
         chunks = text.split(" ")
         known = self._known
         if len(known) > _KNOWN_CHUNKS:
