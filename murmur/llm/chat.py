@@ -1,9 +1,10 @@
 r"""Conversations as training text with a loss mask, with DataFrame functions only.
 
 A turn is written as `<|turn|>role<|text|>content<|end|>`. In roles and texts a backslash is
-doubled and `<|` becomes `<\|`, so no text can forge a marker, and `unescape` restores it.
+doubled and `|` becomes `\|`, so no text, and no texts next to each other, can forge a marker, and
+`unescape` restores them.
 A turn's content is a text, or a list of typed parts: texts are joined in order, and every
-other part becomes a placeholder such as `<|image|>`, while its reference and the number of
+other part becomes a placeholder such as `<|image|>` (`<|attachment|>` for unknown types), while its reference and the number of
 tokens that it expands to are recorded in order. The loss mask covers what the assistant says.
 
 Defined results: a missing text or role counts as empty. Turns are ordered by their number,
@@ -17,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
+ATTACHMENTS = ("image", "audio", "document")
 
 
 def escape(text: Column) -> Column:
     doubled = F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\"))
-    return F.replace(doubled, F.lit("<|"), F.lit("<\\|"))
+    return F.replace(doubled, F.lit("|"), F.lit("\\|"))
 
 
 def unescape(text: Column) -> Column:
@@ -31,7 +33,7 @@ def unescape(text: Column) -> Column:
 def flatten_parts(parts: Column) -> Column:
     """The content of typed parts (type, text, reference, tokens) as one escaped text."""
     return F.array_join(F.transform(parts, lambda p: F.when(p["type"] == "text", escape(p["text"])).otherwise(
-        F.concat(F.lit("<|"), F.coalesce(p["type"], F.lit("attachment")), F.lit("|>")))), "")
+        F.concat(F.lit("<|"), F.when(p["type"].isin(*ATTACHMENTS), p["type"]).otherwise("attachment"), F.lit("|>")))), "")
 
 
 def format_conversations(turns: DataFrame, parts: str | None = None, speaker: str = "assistant") -> DataFrame:
