@@ -6,7 +6,9 @@ its punctuation; these are the terminal capacities. Neighbouring blocks, and blo
 the same region of the page, are joined by smoothness edges. The minimum cut labels all blocks at once.
 
 Names such as `sidebar` or `search`, and elements such as `form`, mark margins, but also stand on
-containers of a whole page. One that holds most of the main text is therefore no margin.
+containers of a whole page. A form, or an element with such a name around the article or beside a name
+such as `page` or `content`, is therefore no margin if it holds most of the main text. Navigation, asides,
+footers, adverts, notices, related links and comments stay margins also where nothing else is on a page.
 
 Defined results: a missing or empty page, or one without content, gives an empty text. White
 space within a block becomes one space; blocks are joined by two line breaks in page order.
@@ -37,18 +39,21 @@ MARGIN_NAMES = set(
     "newsletter subscribe signup popup modal overlay sidebar aside menu nav navbar navigation breadcrumb breadcrumbs footer "
     "header masthead comment comments reply replies respond disqus share sharing social related recommended widget login "
     "search pagination pager toolbar contentinfo complementary form".split())
+# Names that also say how a page is laid out, and names of what wraps one.
+LAYOUT_NAMES = set("sidebar menu nav navbar header masthead footer search toolbar form widget sharing social login".split())
+WRAPPER_NAMES = set("page content wrapper wrap container main layout site root body outer inner with without has no".split())
 TALK_NAMES = set("comment comments reply replies respond disqus".split())
 MAIN = {"article", "main"}
 MAIN_NAMES = set("article content post entry story".split())
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*|[^<>]*)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SENTENCE = re.compile(r"[.!?…](?:\s|$)")
 NEXT, SAME_REGION = 0.4, 0.4  # smoothness between neighbours; and between blocks of one region
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "hidden", "margin", "main", "link", "talk", "prose")
+    __slots__ = ("tag", "parent", "hidden", "margin", "main", "link", "talk", "prose", "wraps")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         names = set()
@@ -63,13 +68,16 @@ class _Element:
         if own and in_main and (tag == "header" or names & MARGIN_NAMES == {"header"}):
             own = False  # the heading of the article itself
         self.margin = own  # until `_settle_margins`, without the elements around it
+        # whether it can be a container of the main text: around an article (1), or in any case (2)
+        named = tag not in MARGIN and names & MARGIN_NAMES <= LAYOUT_NAMES and not in_main
+        self.wraps = 2 if tag == "form" or named and names & WRAPPER_NAMES else int(named)
         self.talk = parent is not None and parent.talk or tag not in ("html", "body", "main") and bool(names & TALK_NAMES)
         self.prose = [0, 0, 0]  # characters: of the main region; of prose but comments; of all prose
         self.link = parent is not None and parent.link or tag == "a"
 
 
 def _settle_margins(elements: list[_Element], blocks: list[tuple[str, _Element, int]]) -> None:
-    """Let margins hold for all that is in them, but for those with most of the page's main text:
+    """Let margins hold for all that is in them, but for containers with most of the page's main text:
     of its main region, or without one of all prose but comments, or else of all prose."""
     for text, element, linked in blocks:
         size, prose = max(0, len(text) - linked), _SENTENCE.search(text) is not None
@@ -81,7 +89,8 @@ def _settle_margins(elements: list[_Element], blocks: list[tuple[str, _Element,
     total = elements[0].prose
     kind = next((k for k in range(3) if total[k]), 2)
     for element in elements:
-        element.margin = element.margin and 2 * element.prose[kind] <= total[kind] or element.parent is not None and element.parent.margin
+        wraps = element.wraps > (kind > 0) and 2 * element.prose[kind] > total[kind]
+        element.margin = element.margin and not wraps or element.parent is not None and element.parent.margin
 
 
 def read_blocks(page: str) -> list[tuple[str, _Element, int]]:
