@@ -4,8 +4,9 @@
    probability. It is fitted on at most `max_fit` labelled documents.
 2. Probabilities are summed per path and per host. A host's rate is drawn toward the global
    rate, and a path's rate toward its host's, as if `strength` further documents had been seen
-   there. The strength is estimated from how much the hosts differ.
-3. A document's log-odds are moved by how far its path's rate lies from the global one.
+   there. The strength is estimated from how much more the hosts differ than they would by chance.
+3. A document's log-odds are moved by how far its path's rate lies from the global one. Both rates
+   leave the document itself out, so one alone on its site stays where it is.
 
 Defined results: a missing text has no words and is judged by its traits and its path. Missing
 hosts and paths are groups of their own. Labels without a document, or with a missing value,
@@ -96,23 +97,35 @@ def document_evidence(docs: DataFrame, labels: DataFrame, targets: list[str], ma
     return docs.select(*own, logits("text").alias("__logits")).select(*own, "__logits.*")
 
 
+def prior(hosts: int, n: int | None, total: float | None, squares: float | None, between: float | None, sizes: float | None) -> tuple[float, float]:
+    """The global rate, and the strength of a beta prior for the rates of hosts, from sums over all documents: their
+    number and probabilities, the squares of these, and over hosts the squares of sums and of numbers."""
+    if not n:
+        return 0.5, 1.0
+    rate = min(max(total / n, 1e-6), 1 - 1e-6)
+    spread = between - total * total / n  # of the hosts' means
+    chance = (squares - between) / (n - hosts) if n > hosts else spread / max(1, hosts - 1)  # variance within hosts
+    variance = max(0.0, spread - (hosts - 1) * chance) / max(1e-9, n - sizes / n)
+    return rate, min(max(rate * (1 - rate) / max(variance, 1e-9) - 1, 1.0), 1e6)
+
+
 def site_posteriors(evidence: DataFrame, logit: str, host: str, path: str) -> DataFrame:
     """`evidence` with `<target>_probability`: the document's evidence moved by its site's."""
     name = logit.removesuffix("_logit") + "_probability"
     probability = 1 / (1 + F.exp(-F.col(logit)))
     paths = stage(evidence.groupBy(F.col(host).alias("__host"), F.col(path).alias("__path")).agg(
-        F.count("*").alias("n"), F.sum(probability).alias("total")), "paths")
-    hosts = paths.groupBy(F.col("__host").alias("__of")).agg(F.sum("n").alias("host_n"), F.sum("total").alias("host_total"))
-    total = hosts.agg(F.sum("host_total") / F.sum("host_n"), F.var_samp(F.col("host_total") / F.col("host_n"))).first()
-    rate = min(max(total[0] or 0.5, 1e-6), 1 - 1e-6)
-    strength = min(max(rate * (1 - rate) / max(total[1] or 0.0, 1e-9) - 1, 1.0), 1e6)  # of a beta prior with that mean and variance
-    host_rate = (F.col("host_total") + strength * rate) / (F.col("host_n") + strength)
-    path_rate = (F.col("total") + strength * host_rate) / (F.col("n") + strength)
+        F.count("*").alias("n"), F.sum(probability).alias("total"), F.sum(probability * probability).alias("squares")), "paths")
+    hosts = stage(paths.groupBy(F.col("__host").alias("__of")).agg(
+        F.sum("n").alias("host_n"), F.sum("total").alias("host_total"), F.sum("squares").alias("squares")), "hosts")
+    rate, strength = prior(*hosts.agg(F.count("*"), F.sum("host_n"), F.sum("host_total"), F.sum("squares"), F.sum(F.pow("host_total", F.lit(2)) / F.col("host_n")),
+                                      F.sum(F.pow(F.col("host_n").cast("double"), F.lit(2)))).first())
+    sums = stage(paths.drop("squares").join(hosts.drop("squares"), F.col("__host").eqNullSafe(F.col("__of"))).drop("__of"), "sites")
+    host_rate = (F.col("host_total") - probability + strength * rate) / (F.col("host_n") - 1 + strength)
+    path_rate = (F.col("total") - probability + strength * host_rate) / (F.col("n") - 1 + strength)
     shift = F.log(path_rate / (1 - path_rate)) - float(np.log(rate / (1 - rate)))
-    moved = stage(paths.join(hosts, F.col("__host").eqNullSafe(F.col("__of"))).select("__host", "__path", shift.alias("__shift")), "shifts")
     own = [c for c in evidence.columns if c != name]
-    same = evidence[host].eqNullSafe(moved["__host"]) & evidence[path].eqNullSafe(moved["__path"])
-    return evidence.join(moved, same).select(*own, (1 / (1 + F.exp(-F.col(logit) - F.col("__shift")))).alias(name))
+    same = evidence[host].eqNullSafe(sums["__host"]) & evidence[path].eqNullSafe(sums["__path"])
+    return evidence.join(sums, same).select(*own, (1 / (1 + F.exp(-F.col(logit) - shift))).alias(name))
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
