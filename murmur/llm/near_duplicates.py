@@ -38,6 +38,7 @@ PERMUTATIONS = 144
 MISSED = 2e-5
 BLOCK_MEMBERS = 1000
 BLOCK_SHINGLES = 1_000_000
+FILTER_BITS = 26  # 8 MB in every task
 
 _draw = np.random.RandomState(7)
 _FACTORS = (_draw.randint(0, 2**31, PERMUTATIONS).astype(np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -132,6 +133,26 @@ def link_sets(ids: list, sets: list[np.ndarray], blocks: list, percent: int) ->
     return links
 
 
+def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """(row, text) of the rows of `docs` that may be among `members`, most of the others being left out by a Bloom
+    filter of fixed size, so that not all texts are moved to find a few."""
+    places = F.array(F.shiftrightunsigned("row", 64 - FILTER_BITS), F.col("row").bitwiseAND(2**FILTER_BITS - 1))
+    words = members.select(F.explode(places).alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toPandas()
+    known = np.zeros(2 ** (FILTER_BITS - 6), np.int64)
+    known[words["word"]] = words["bits"]
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    @F.pandas_udf("boolean")
+    def maybe(rows: pd.Series) -> pd.Series:
+        row, found = rows.to_numpy(np.int64).view(np.uint64), True
+        for bit in (row >> np.uint64(64 - FILTER_BITS), row & np.uint64(2**FILTER_BITS - 1)):
+            found &= (shared.value.view(np.uint64)[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+        return pd.Series(found)
+
+    return docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").where(maybe("row"))
+
+
 def _confirmed_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """(a, b) links between members (row, node, component, n_shingles), confirmed on full sets."""
     sizes = members.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
@@ -150,7 +171,7 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, percent: int) -> DataF
             F.greatest("block", "other").alias("high"),
         )
     )
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text")
+    texts = _texts_of(docs, members)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         links = []
