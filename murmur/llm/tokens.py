@@ -1,9 +1,6 @@
 """Token ids of whole texts from the rank file of a byte-level BPE vocabulary.
 
-In such a vocabulary a single space between two other characters always begins a new piece,
-so a text can be encoded chunk by chunk between its spaces, and chunks that recur are looked
-up. Texts in which a space meets other white space are encoded in one go. The ids equal
-those of the vocabulary's tokenizer file, which the tests check.
+The ids equal those of the vocabulary's tokenizer file, which the tests check, but take less time.
 """
 
 from __future__ import annotations
@@ -13,15 +10,12 @@ import functools
 import os
 import re
 
-import numpy as np
-
 RANK_FILE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 50256
 END_OF_TEXT_NAME = "<|endoftext|>"  # becomes that id where a text contains it
 # How texts are split before merging, as published with the vocabulary.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACES = re.compile(r"\s\s")
-_KNOWN_CHUNKS = 250_000  # entries of the memo, about 50 MB; it starts anew when full
 
 
 def rank_file(path: str | None = None) -> str:
@@ -29,7 +23,7 @@ def rank_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-class ChunkEncoder:
+class Encoder:
     def __init__(self, path: str):
         import tiktoken
 
@@ -41,28 +35,8 @@ class ChunkEncoder:
             return tiktoken.Encoding("ranks", pat_str=pieces, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
 
         self._encode = encoding(PIECES)
-        # between single spaces the look-ahead never matters, and the pattern is faster without it
+        # the look-ahead only matters between two white-space characters, and the pattern is faster without it
         self._encode_spaced = encoding(PIECES.replace(r"\s+(?!\S)|", ""))
-        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        self._token_bytes[list(ranks.values())] = [len(token) for token in ranks]
-        self._known: dict[str, bytes | None] = {}
-
-    def _learn(self, chunks: list[str]) -> bool:
-        """Encode chunks that stand between single spaces, all at once; False if one doesn't."""
-        joined = " " + " ".join(chunks)
-        if chunks[-1][-1:].isspace() or not chunks[-1] or _SPACES.search(joined):
-            return False
-        ids = self._encode_spaced(joined)
-        if joined.isascii():
-            lengths = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        else:
-            lengths = np.fromiter((len(chunk.encode()) for chunk in chunks), np.int64, len(chunks))
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(lengths + 1)) + 1
-        data, start = ids.astype("<u4").tobytes(), 0
-        for chunk, end in zip(chunks, (4 * ends).tolist()):
-            self._known[chunk] = data[start:end]
-            start = end
-        return True
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text as little-endian unsigned 32-bit numbers."""
@@ -70,18 +44,11 @@ class ChunkEncoder:
             return b""
         if END_OF_TEXT_NAME in text:
             return END_OF_TEXT.to_bytes(4, "little").join(map(self.encode, text.split(END_OF_TEXT_NAME)))
-        chunks = text.split(" ")
-        known = self._known
-        if len(known) > _KNOWN_CHUNKS:
-            known.clear()
-        new = list({chunk for chunk in chunks if chunk not in known})
-        if new and not self._learn(new):
-            return self._encode(text).astype("<u4").tobytes()
-        # the first chunk has no space before it
-        return self._encode(chunks[0]).astype("<u4").tobytes() + b"".join([known[chunk] for chunk in chunks[1:]])
+        encode = self._encode if _SPACES.search(text) else self._encode_spaced
+        return encode(text).astype("<u4").tobytes()
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> ChunkEncoder:
+def encoder(path: str) -> Encoder:
     """One encoder per worker process and rank file."""
-    return ChunkEncoder(path)
+    return Encoder(path)

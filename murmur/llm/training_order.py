@@ -1,18 +1,18 @@
 """Token ids in training order, as binary shards of fixed-length records.
 
-Documents are cut into sequences of `RECORD_TOKENS` ids (16-bit, padded with the end id). A keyed
-Feistel permutation gives every sequence its slot: it permutes a range of 4^k numbers, and numbers
-outside the table are permuted again until they fall inside (cycle walking), so the slots are a
-random order without gaps that needs no sort and can be computed anywhere. Each task writes
-the shards of its range of slots. Slot s lies in shard s // `SHARD_RECORDS` at byte
-(s % `SHARD_RECORDS`) * 2 * `RECORD_TOKENS`, so a reader resumes anywhere by arithmetic.
-
-Texts are encoded twice: once to count sequences per input split, once to write them. That costs
-time but no intermediate copy of all ids. A lost executor repeats its splits and shards; a shard
-appears under its name only when it is complete.
-
-Defined results: a missing text counts as empty and has one sequence, of end ids. Repeated rows
-are sequences of their own. An empty table gives no shards. Other columns are ignored.
+Documents are cut into sequences of `RECORD_TOKENS` ids (16-bit, padded with the end id). Every sequence has
+a number, its input split and its place there, and a keyed Feistel permutation of all such numbers gives
+its position in a random order. It permutes a range of 4^k numbers, and positions outside the numbers in use
+are permuted again until they fall inside (cycle walking). Each task writes one range of positions, in order,
+as one shard. How many records the shards have then gives every sequence its slot, without gaps.
+
+So texts are encoded once, and no copy of all ids is kept but the shards. Record r of a shard begins at byte
+r * 2 * `RECORD_TOKENS`, and the table `index` beside the shards has the first slot of each, so a reader resumes
+anywhere by arithmetic. A lost executor repeats its splits and shards; a shard appears under its name only
+when it is complete.
+
+Defined results: a missing text counts as empty and has one sequence, of end ids. Repeated rows are sequences of
+their own. An empty table gives no shards. Other columns are ignored. The order depends on how the input is split.
 """
 
 from __future__ import annotations
@@ -25,14 +25,15 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmur.llm.storage import stage
 from murmur.llm.tokens import END_OF_TEXT, encoder, rank_file
 from murmur.session import scratch_path
 
 RECORD_TOKENS = 512
-SHARD_RECORDS = 8192
+SPLITS, PLACES = 10**6, 2**33  # input splits, and sequences of one split, that can be numbered
 ROUNDS = 6
 
 
@@ -60,52 +61,36 @@ def _records(text: str | None, path: str, end_id: int) -> np.ndarray:
     return out.reshape(-1, RECORD_TOKENS)
 
 
-def write_training_order(docs: DataFrame, out_dir: str | None = None, key: int = 1, end_id: int = END_OF_TEXT,
-                         ranks: str | None = None) -> DataFrame:
+def write_training_order(docs: DataFrame, out_dir: str | None = None, shards: int | None = None, key: int = 1,
+                         end_id: int = END_OF_TEXT, ranks: str | None = None) -> DataFrame:
     """Write the shards under `out_dir` (default: a new folder beside the checkpoints) and return
-    (doc_id, sequence, slot, shard, ids_crc32), one row per record. The shards are written as the
-    result is computed."""
-    path, out_dir = rank_file(ranks), out_dir or scratch_path(docs.sparkSession, "training-order")
+    (doc_id, sequence, slot, shard, place, ids_crc32), one row per record. There are as many `shards` as
+    the session's shuffles have partitions, unless another number is given."""
+    spark = docs.sparkSession
+    path, out_dir = rank_file(ranks), out_dir or scratch_path(spark, "training-order")
+    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("string"), "text")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, n, chars = encoder(path).encode, 0, 0
-        for batch in batches:
-            for text in batch["text"]:
-                n += len(encode(text)) // 4 // RECORD_TOKENS + 1
-                chars += len(text or "")
-        yield pd.DataFrame({"split": [TaskContext.get().partitionId()], "n": [n], "chars": [chars]})
-
-    splits = {row["split"]: row for row in texts.mapInPandas(count, "split int, n long, chars long").collect()}
-    first, total = {}, 0
-    for split, row in sorted(splits.items()):
-        first[split], total = total, total + row["n"]
-    expected = {split: row["chars"] for split, row in splits.items()}
-
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split, chars = TaskContext.get().partitionId(), 0
-        at, pack = first.get(split, 0), zstandard.ZstdCompressor(level=1).compress
+        at, pack = TaskContext.get().partitionId() * PLACES, zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 part = batch.iloc[begin:begin + 500]
                 records = [_records(text, path, end_id) for text in part["text"]]
-                chars += sum(len(text or "") for text in part["text"])
                 sizes = [len(own) for own in records]
-                slots = feistel(np.arange(at, at + sum(sizes)), total, key)
+                positions = feistel(np.arange(at, at + sum(sizes)), SPLITS * PLACES, key)
                 at += sum(sizes)
                 yield pd.DataFrame({
                     "doc_id": np.repeat(part["doc_id"].to_numpy(), sizes), "sequence": np.concatenate([np.arange(n) for n in sizes]),
-                    "slot": slots, "shard": slots // SHARD_RECORDS, "ids": [pack(r.tobytes()) for own in records for r in own]})
-        if chars != expected.get(split, 0):
-            raise RuntimeError("the input was split differently while it was counted; run the job again")
+                    "position": positions, "shard": positions // -(-SPLITS * PLACES // shards),
+                    "ids": [pack(r.tobytes()) for own in records for r in own]})
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
-        encoder.cache_clear()  # the memo of a worker that encoded before
         store, folder = fs.FileSystem.from_uri(out_dir)
         store.create_dir(folder, recursive=True)
-        unpack, shard, stream, draft = zstandard.ZstdDecompressor().decompress, None, None, ""
+        unpack, shard, stream, draft, at = zstandard.ZstdDecompressor().decompress, None, None, "", 0
 
         def finish() -> None:
             if stream is not None:
@@ -113,20 +98,26 @@ def write_training_order(docs: DataFrame, out_dir: str | None = None, key: int =
                 store.move(draft, f"{folder}/shard-{shard:08d}.bin")
 
         for batch in batches:
-            crcs = []
+            crcs, places = [], []
             for row in batch.itertuples():
                 if row.shard != shard:
                     finish()
-                    shard, draft = row.shard, f"{folder}/.{uuid.uuid4().hex}"
+                    shard, draft, at = row.shard, f"{folder}/.{uuid.uuid4().hex}", 0
                     stream = store.open_output_stream(draft)
                 ids = unpack(row.ids)
                 stream.write(ids)
                 crcs.append(zlib.crc32(ids))
-            yield batch[["doc_id", "sequence", "slot", "shard"]].assign(ids_crc32=crcs)
+                places.append(at)
+                at += 1
+            yield batch[["doc_id", "sequence", "shard"]].assign(place=places, ids_crc32=crcs)
         finish()
 
-    placed = texts.mapInPandas(place, "doc_id string, sequence int, slot long, shard long, ids binary")
-    shards = total // SHARD_RECORDS + 1
-    ordered = placed.repartition(shards, "shard").sortWithinPartitions("slot")
-    written = ordered.mapInPandas(write, "doc_id string, sequence int, slot long, shard long, ids_crc32 long")
-    return written.withColumn("doc_id", F.col("doc_id").cast("long"))
+    placed = texts.mapInPandas(place, "doc_id string, sequence int, position long, shard int, ids binary")
+    ordered = placed.repartitionById(shards, "shard").sortWithinPartitions("position")
+    written = stage(ordered.mapInPandas(write, "doc_id string, sequence int, shard int, place long, ids_crc32 long"), "records")
+    sizes = written.groupBy("shard").agg(F.count("*").alias("records"))  # one row per shard
+    before = F.sum("records").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    sizes.select("shard", F.coalesce(before, F.lit(0)).alias("first_slot"), "records").write.mode("overwrite").parquet(f"{out_dir}/index")
+    index = spark.read.schema("shard int, first_slot long, records long").parquet(f"{out_dir}/index")
+    return written.join(F.broadcast(index), "shard").select(
+        F.col("doc_id").cast("long"), "sequence", (F.col("first_slot") + F.col("place")).alias("slot"), "shard", "place", "ids_crc32")
