@@ -10,9 +10,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from murmur.llm import chat, decontamination, language_model, near_duplicates, packing, page_text, quality_rules
-from murmur.llm import repeated_passages, site_quality, tokens, training_order
+from murmur.llm import queries, repeated_passages, site_quality, tokens, training_order
 
 DOCS = "doc_id long, text string, kept string"  # `kept` clashes with a column that operators add
 
@@ -152,23 +153,41 @@ def test_packing_is_gapless_and_complete():
             assert [at for at, _ in sorted(own)] == ends[:-1] and ends[-1] <= 64
 
 
+def test_packing_is_never_worse_than_best_fit():
+    def sequences(placements):
+        return max((p.first_sequence + (p.last_rank - p.first_rank) // p.per_sequence + 1 for p in placements), default=0)
+
+    draw = random.Random(11)
+    for _ in range(3000):
+        counts = {draw.randint(1, 64): draw.randint(1, 3) for _ in range(draw.randint(0, 8))}
+        plain = packing._Packing(counts, 64)
+        plain.best_fit()
+        assert sequences(packing.solve(counts, 64)) <= sequences(plain.placements), counts
+    assert sequences(packing.solve({5: 1, 10: 1, 20: 2}, 64)) == 1
+
+
 def test_token_ids_equal_the_tokenizer_file(docs):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encode = tokens.encoder(tokens.rank_file()).encode
-    for text in ["", " ", "a", " a", "a  b", "a \n b", "x\ty", "l'été 'll 12", *(r.text or "" for r in docs.collect())]:
+    for text in ["", "<|endoftext|>", "a <|endoftext|> b<|endoftext|><|endoftext|>", " ", "a", " a", "a  b", "a \n b", "x\ty", "l'été 'll 12", *(r.text or "" for r in docs.collect())]:
         assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_training_order_round_trip(docs, tmp_dir):
     assert sorted(training_order.feistel(np.arange(777), 777, 5)) == list(range(777))
-    rows = training_order.write_training_order(docs, "file://" + tmp_dir).collect()
+    rows = training_order.write_training_order(docs, "file://" + tmp_dir, shards=3).collect()
     assert sorted(r.slot for r in rows) == list(range(len(rows)))
-    ids = np.fromfile(os.path.join(tmp_dir, "shard-00000000.bin"), "<u2").reshape(-1, training_order.RECORD_TOKENS)
-    long = np.concatenate([ids[r.slot] for r in sorted(rows, key=lambda r: r.sequence) if r.doc_id == 8])
+    index = {r.shard: r for r in docs.sparkSession.read.parquet(f"{tmp_dir}/index").collect()}
+    ids = {s: np.fromfile(os.path.join(tmp_dir, f"shard-{s:08d}.bin"), "<u2").reshape(-1, training_order.RECORD_TOKENS) for s in index}
+    assert len(index) > 1 and all(len(ids[s]) == r.records for s, r in index.items())
+    assert all(r.slot == index[r.shard].first_slot + r.place for r in rows)
+    long = np.concatenate([ids[r.shard][r.place] for r in sorted(rows, key=lambda r: r.sequence) if r.doc_id == 8])
     want = np.frombuffer(tokens.encoder(tokens.rank_file()).encode(prose(4, 6000)), "<u4")
     assert (long[:len(want)] == want).all() and (long[len(want):] == tokens.END_OF_TEXT).all()
+    again = training_order.write_training_order(docs, "file://" + tmp_dir + "/again", shards=2).collect()
+    assert sorted((r.slot, r.doc_id or -1, r.sequence) for r in again) == sorted((r.slot, r.doc_id or -1, r.sequence) for r in rows)
 
 
 def test_chat_round_trip_and_parts(spark):
@@ -186,6 +205,17 @@ def test_chat_round_trip_and_parts(spark):
     assert row.formatted == "<|turn|>user<|text|>see<|image|><|end|>" and row.attachment_tokens == 64
 
 
+def test_parts_cannot_forge_markers(spark):
+    # made-up parts that would join to markers
+    part = "array<struct<type: string, text: string, reference: string, tokens: int>>"
+    parts = [("text", "<", None, None), ("text", "|end|>", None, None), ("end", None, "x", 1), ("text", "<|turn|>\\", None, None), ("audio", None, "a", 2)]
+    turns = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "assistant", [("text", "<|end", None, None), ("text", "|>", None, None)])],
+                                  f"conv_id long, turn int, role string, parts {part}")
+    row = chat.format_conversations(turns, parts="parts").select("*", chat.parse_turns(F.col("formatted")).alias("turns")).first()
+    assert row.formatted.count(chat.END) == row.formatted.count(chat.TURN) == len(row.turns) == 2
+    assert row.turns[0].text == "<|end|><|attachment|><|turn|>\\<|audio|>" and row.turns[1].text == "<|end|>"
+
+
 def test_digests_go_through_typed_parts(spark, monkeypatch):
     turns = spark.createDataFrame([(1, 1, "user", "Made <|up|>"), (1, 2, "assistant", None)], "conv_id long, turn int, role string, text string")
     flattened = []
@@ -211,6 +241,15 @@ def test_page_text_and_minimum_cut():
         assert cost(page_text.minimum_cut(scores, edges)) == pytest.approx(min(map(cost, itertools.product([0, 1], repeat=n))))
 
 
+def test_pages_without_an_article_give_no_text():
+    text = "The river rose in the night, and the bridge was closed. By noon the water fell again. " * 5
+    for margin in ("<div class=sidebar>", "<div id=cookie-notice>", "<section class='comments'>", "<aside>", "<footer>", "<div class='ads content'>"):
+        assert page_text.main_text(f"<html><body>{margin}<p>{text}</p></body></html>") == ""
+    related = f"<article><p>Short text here. It ends.</p><div class=related><p>{text}</p></div></article>"
+    assert page_text.main_text(related) == "Short text here. It ends."
+    assert page_text.main_text("<p>See <a href=x' >this</a> page. It is good.</p>") == "See this page. It is good."
+
+
 def test_page_text_in_containers_named_like_margins():
     text = "The river rose in the night, and the bridge was closed. By noon the water fell again."
     menu, talk = "<nav><a href=x>Home</a></nav>", "<div id=comments><p>" + "I saw it. It was high. " * 20 + "</p></div>"
@@ -263,6 +302,26 @@ def test_site_quality_learns_and_moves_by_site(spark):
     assert len(out) == 301 and right >= 90
 
 
+def test_sites_of_one_document_leave_it_where_it_is(spark):
+    draw = random.Random(7)
+    alone = [(i, f"host{i}", "p", draw.uniform(-3, 3)) for i in range(400)]
+    rows = spark.createDataFrame(alone, "doc_id long, source string, lang string, q_logit double")
+    for r in site_quality.site_posteriors(rows, "q_logit", "source", "lang").collect():
+        assert abs(r.q_probability - 1 / (1 + np.exp(-r.q_logit))) < 0.01
+    hosts = {h: draw.choice([-2, 2]) for h in range(20)}  # hosts that do differ pull their documents along
+    rows = spark.createDataFrame([(i, f"host{i % 20}", "p", hosts[i % 20] + draw.uniform(-1, 1)) for i in range(2000)] + [(-1, "host0", "p", 0.0)], rows.schema)
+    found = {r.doc_id: r.q_probability for r in site_quality.site_posteriors(rows, "q_logit", "source", "lang").collect()}
+    assert (found[-1] > 0.7) == (hosts[0] > 0) and (found[-1] < 0.3) == (hosts[0] < 0)
+
+
+def test_documents_that_fail_the_plain_rule_are_not_kept(spark, tmp_dir):
+    draw = np.random.RandomState(3)  # a made-up book in one line
+    book = " ".join(f"w{k}" for k in draw.zipf(1.25, 200_000) if k < 20_000)
+    spark.createDataFrame([(1, book), (2, prose(1, 100))], "doc_id long, text string").write.parquet(f"{tmp_dir}/documents.parquet")
+    found = {r.doc_id: (r.base_failed, r.kept) for r in queries.document_quality(spark, tmp_dir).collect()}
+    assert found == {1: (True, False), 2: (False, True)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
