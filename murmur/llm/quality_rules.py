@@ -141,7 +141,9 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", min_words: int = 50
     @F.pandas_udf(_RESULT)
     def verdict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([judge(t, min_words, max_repeated, max_lost) for t in texts], columns=VERDICT)
+            for start in range(0, len(texts), 500):  # so that few cleaned texts are held at once
+                rows = [judge(t, min_words, max_repeated, max_lost) for t in texts.iloc[start:start + 500]]
+                yield pd.DataFrame(rows, columns=VERDICT)
 
     own = [c for c in docs.columns if c not in VERDICT]
     # called non-deterministic, so that a filter on the verdict doesn't judge every text once more
