@@ -12,6 +12,16 @@ from murmur.session import scratch_path
 from murmur.sources.tables import table_path
 
 
+TEXTS_PER_BATCH = 1000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Let Python workers take at most `TEXTS_PER_BATCH` rows at a time from now on, since documents can be long."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_PER_BATCH:
+        spark.conf.set(setting, TEXTS_PER_BATCH)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a fresh folder under the shared checkpoint folder and read it back."""
     path = scratch_path(df.sparkSession, name)
