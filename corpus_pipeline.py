@@ -15,7 +15,7 @@ from murmur.llm.near_duplicates import drop_near_duplicates
 from murmur.llm.packing import pack_documents
 from murmur.llm.quality_rules import apply_quality_rules
 from murmur.llm.repeated_passages import remove_repeated_passages
-from murmur.llm.storage import read, stage
+from murmur.llm.storage import limit_batches, read, stage
 
 
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
@@ -27,6 +27,7 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 def apply_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that fail the quality rules, and failing lines from the others."""
+    limit_batches(spark)
     judged = apply_quality_rules(docs.withColumn("__columns", F.struct(*docs.columns)).select("text", "__columns"))
     kept = judged.where("kept").select("__columns.*", F.col("clean_text").alias("__text"))
     return _with_text(docs, kept.withColumn("text", F.col("__text")))
@@ -34,11 +35,13 @@ def apply_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove passages that an earlier document holds, and documents of which nothing remains."""
+    limit_batches(spark)
     cleaned = remove_repeated_passages(docs.withColumn("__columns", F.struct(*docs.columns)).select("doc_id", "text", "__columns"))
     left = cleaned.where("removed_words = 0 or trim(text) != ''").select("__columns.*", F.col("text").alias("__text"))
     return _with_text(docs, left.withColumn("text", F.col("__text")))
@@ -51,6 +54,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pack what is left into training sequences."""
+    limit_batches(spark)
     return pack_documents(docs)
 
 
