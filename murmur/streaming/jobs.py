@@ -4,6 +4,8 @@ result."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from murmur.operators import masking as m
@@ -17,9 +19,10 @@ from murmur.sources.tables import (
     REFERENCE_EMBEDDINGS,
     REQUEST_EMBEDDINGS,
     INTAKE_REQUESTS,
+    ROUTING_EVENTS,
     read_table,
 )
-from murmur.streaming import outcomes, routing
+from murmur.streaming import outcomes, routing, unanswered
 
 
 def outcome_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,6 +55,20 @@ def route_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return routing.read_routed(spark, out)
 
 
+def unanswered_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None, wait: dt.timedelta = unanswered.WAIT) -> DataFrame:
+    """Requests that got no outcome within ``wait`` of their receipt, from both logs read as streams."""
+    out = out_dir or scratch_path(spark, "unanswered-requests")
+    unanswered.watch_requests(spark, data_dir, data_dir, out, f"{out}/_checkpoint", f"{INTAKE_REQUESTS}.parquet", f"{ROUTING_EVENTS}.parquet")
+    return unanswered.read_unanswered(spark, out, wait)
+
+
+UNANSWERED_SQL = """
+WITH r AS (SELECT request_id, min(received_at) AS received_at FROM intake_requests GROUP BY ALL),
+a AS (SELECT request_id, min(event_time) AS answered_at FROM routing_events GROUP BY ALL)
+SELECT request_id, received_at, answered_at FROM r LEFT JOIN a USING (request_id)
+WHERE answered_at IS NULL OR answered_at > received_at + INTERVAL 10 MINUTE
+"""
+
 # The batch definition of the hourly counts, for checking the stream.
 OUTCOME_COUNTS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM intake_events),
