@@ -1,10 +1,8 @@
 """Streaming intake: route requests as they arrive and append to the logs.
 
-Repeated deliveries of a request id are dropped by Structured Streaming's stateful
-de-duplication (checkpointed, so a restart never routes a request twice). The state holds
-every request id seen; sessions built by ``murmur.session`` keep it in RocksDB. An
-event-time watermark would bound it, but would also drop first deliveries that arrive
-late, which the intake log contains. Each micro-batch
+Of a request's deliveries in one micro-batch the earliest received counts, and requests that
+an earlier batch routed are left out; their ids, and nothing else, are read back from that
+batch's output. No watermark is used, since first deliveries can be days late. Each micro-batch
 is routed with the batch router and writes its routed rows and log rows into folders of
 its own batch id; the entity-id base of a batch comes only from the initial logs and the
 rows of earlier batches, so a replayed batch reproduces the same ids and replaces its
@@ -51,13 +49,15 @@ def route_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    deduped = reader.parquet(source_dir).dropDuplicates(["request_id"])
+    requests = reader.parquet(source_dir)
     vectors = request_vectors.persist()
     refs = references.persist()
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        routed = it.route(rows, vectors, refs, lexicon, classify).persist()
+        earlier = read_written(spark, f"{out_dir}/routed", "request_id long, batch_id long").where(F.col("batch_id") < batch_id)
+        rows = batch.join(earlier, "request_id", "left_anti").persist()
+        own = vectors.join(rows.select("request_id"), "request_id", "left_semi")
+        routed = it.route(rows, own, refs, lexicon, classify).persist()
         routed.select(*it.ROUTED_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/routed/batch_id={batch_id}")
         accepted = routed.where(F.col("status") == "accepted")
         pbase = _earlier_max(spark, f"{out_dir}/prediction_log", batch_id, prediction_log)
@@ -72,7 +72,7 @@ def route_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
         routed.unpersist()
         rows.unpersist()
 
-    query = (deduped.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    query = (requests.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     vectors.unpersist()
