@@ -12,6 +12,7 @@ from murmur.functions.pii import mask_pii as mask_pii_column
 from murmur.functions.pii import mask_pronouns as mask_pronouns_column
 from murmur.functions.text import scrub_redactions as scrub_column
 from murmur.operators import cleaning as c
+from murmur.operators import feature_table
 from murmur.operators import masking as m
 from murmur.operators import profile as p
 from murmur.operators import quality as q
@@ -266,6 +267,12 @@ def publish_features(spark: SparkSession, data_dir: str, dry_run: bool = True, f
     return publish(curated, feature_table, dry_run)
 
 
+def sync_features(spark: SparkSession, data_dir: str, feature_table_path: str, dry_run: bool = False, as_of=None) -> DataFrame:
+    """Bring the feature table in line with today's curated complaints, and return the entities that were added,
+    changed or removed. ``read_features`` gives the table as it stands."""
+    return feature_table.sync_features(publish_features(spark, data_dir, as_of=as_of), feature_table_path, dry_run)
+
+
 def curated_count(spark: SparkSession, data_dir: str, as_of=None) -> int:
     return curate_rows(_raw(spark, data_dir), _lexicon(spark, data_dir), as_of).count()
 
