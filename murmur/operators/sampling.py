@@ -112,16 +112,18 @@ def ordered_split(df: DataFrame, order_col: str = "complaint_id", train_share: f
     return train.unionByName(valid)
 
 
-def oversample(df: DataFrame, label: str = "label", seed: int = SEED) -> DataFrame:
+def oversample(df: DataFrame, label: str = "label", seed: int = SEED, only: list[str] | None = None) -> DataFrame:
     """Repeat rows of smaller labels up to the largest label's size M: each row appears
     floor(M/n) or floor(M/n)+1 times; the extra copies go to the first rows of a seeded
-    hash order."""
+    hash order. With ``only``, all labels but these keep their rows as they are."""
     rows = df.where(F.col(label).isNotNull())
     cols = rows.columns
     counts = rows.groupBy(label).agg(F.count("*").alias("_n"))
     top = counts.agg(F.max("_n")).scalar()
+    raised = F.lit(True) if only is None else F.col(label).isin(only)
     plan = counts.select(
-        label, (top / F.col("_n")).cast("long").alias("_base"), (top % F.col("_n")).alias("_extra")
+        label, F.when(raised, (top / F.col("_n")).cast("long")).otherwise(1).alias("_base"),
+        F.when(raised, top % F.col("_n")).otherwise(0).alias("_extra"),
     )
     d = _collapse(rows, cols).join(plan, label)
     bits = bucket_bits(_largest(counts, "_n"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions.labels import LABELS_BY_TARGET
-from murmur.operators import backtest, softmax
+from murmur.operators import backtest, mitigation, softmax
 from murmur.operators import cleaning as c
 from murmur.operators import drift as dr
 from murmur.operators import evaluation as ev
@@ -241,6 +241,17 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.yearly_backtest(rows.select(F.year("date_received").alias("year"), "complaint", F.col("product").alias("label")))
 
 
+def mitigate_bias(spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = mitigation.THRESHOLD) -> DataFrame:
+    """Fit a classifier of product on complaints before 2019, find the products it serves badly in 2019, refit it with
+    their complaints oversampled, and report what each product gains or loses from 2020 on."""
+    out = out_dir or scratch_path(spark, "bias-mitigation")
+    rows = labelled_source(spark, data_dir).where("complaint is not null").select(
+        F.year("date_received").alias("year"), F.col("complaint").alias("text"), F.col("product").alias("label"))
+    train, audit, new = (rows.where(which).drop("year") for which in ("year < 2019", "year = 2019", "year >= 2020"))
+    report = mitigation.mitigate_bias(train, audit, new, out, threshold).withColumnRenamed("label", "product")
+    return mitigation.write_report(report, out, threshold).select("product", "n", "weak", "accuracy_before", "accuracy_after")
+
+
 CANDIDATES = ["naive_bayes", "boosted_trees", "softmax_classifier"]
 
 
