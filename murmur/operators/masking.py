@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from murmur.functions.fuzzy import lcs_lengths
 from murmur.functions.pii import mask_pii_intake, mask_pronouns
 from murmur.functions.text import strip_non_alphanumeric, strip_whitespace
+from murmur.operators.features import distinct_docs, doc_key
 
 BATCH_EN_PLACEHOLDER = "<abusive_data>"
 BATCH_HI_PLACEHOLDER = "<गाल>"
@@ -145,11 +146,11 @@ def mask_lexicon_fuzzy(df: DataFrame, lexicon: DataFrame, col: str = "complaint"
         .distinct()
     )
     matched = fuzzy_matches(tokens, lexicon_words(lexicon, "en"), threshold)
-    texts = base.select("_text").where(F.col("_text").isNotNull()).distinct()
     hits = (
-        texts.select("_text", F.explode(F.array_distinct(F.split("_text", " ", -1))).alias("token"))
+        distinct_docs(base, "_text")
+        .select("doc", F.explode(F.array_distinct(F.split("_text", " ", -1))).alias("token"))
         .join(matched, "token", "left_semi")
-        .groupBy("_text")
+        .groupBy("doc")
         .agg(F.array_sort(F.collect_set("token")).alias("_hits"))
     )
     pattern = F.concat(
@@ -157,7 +158,7 @@ def mask_lexicon_fuzzy(df: DataFrame, lexicon: DataFrame, col: str = "complaint"
         F.array_join(F.transform("_hits", lambda t: F.concat(F.lit(r"\Q"), t, F.lit(r"\E"))), "|"),
         F.lit(r")\b"),
     )
-    joined = base.join(hits, "_text", "left")
+    joined = base.withColumn("doc", doc_key("_text")).join(hits, "doc", "left").drop("doc")
     masked = F.when(F.col("_hits").isNull(), F.col("_text")).otherwise(
         F.regexp_replace(F.col("_text"), pattern, F.lit(placeholder))
     )
