@@ -186,15 +186,18 @@ def column_profile(df: DataFrame, null_threshold: float = 0.99) -> DataFrame:
     """Per column: rows, NULL share, exact distinct count, min and max (in the column's
     own type, written as text), and whether the column is nearly empty.
 
-    All columns are profiled in one aggregate pass; the result is reshaped to one row
-    per column.
+    Counts and extremes of all columns come from one aggregate pass, reshaped to one row
+    per column. Distinct values are counted by their 128-bit hashes, so no text is moved.
     """
     fields = df.schema.fields
+    hashes = F.array(*[F.when(F.col(f.name).isNotNull(), F.struct(
+        F.lit(f.name).alias("column_name"), F.xxhash64(F.lit(1), f.name).alias("h1"), F.xxhash64(F.lit(2), f.name).alias("h2"))) for f in fields])
+    distinct = df.select(F.explode(hashes).alias("h")).where("h is not null").select("h.*").distinct().groupBy("column_name").agg(
+        F.count("*").alias("n_distinct"))
     aggs = [F.count("*").alias("_n")]
     for i, f in enumerate(fields):
         aggs += [
             F.count(f.name).alias(f"_c{i}"),
-            F.count_distinct(f.name).alias(f"_d{i}"),
             F.min(f.name).alias(f"_lo{i}"),
             F.max(f.name).alias(f"_hi{i}"),
         ]
@@ -203,19 +206,19 @@ def column_profile(df: DataFrame, null_threshold: float = 0.99) -> DataFrame:
         F.struct(
             F.lit(f.name).alias("column_name"),
             F.col(f"_c{i}").alias("n_nonnull"),
-            F.col(f"_d{i}").alias("n_distinct"),
             _as_text(f"_lo{i}", f.dataType).alias("min_value"),
             _as_text(f"_hi{i}", f.dataType).alias("max_value"),
         )
         for i, f in enumerate(fields)
     ]
-    out = row.select("_n", F.explode(F.array(*per_col)).alias("p"))
+    out = row.select("_n", F.explode(F.array(*per_col)).alias("p")).join(
+        F.broadcast(distinct), F.col("p.column_name") == distinct["column_name"], "left").drop(distinct["column_name"])  # a row per column
     null_share = (F.col("_n") - F.col("p.n_nonnull")) / F.col("_n")
     return out.select(
         F.col("p.column_name").alias("column_name"),
         F.col("_n").alias("n_rows"),
         null_share.alias("null_share"),
-        F.col("p.n_distinct").cast("bigint").alias("n_distinct"),
+        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
         F.col("p.min_value").alias("min_value"),
         F.col("p.max_value").alias("max_value"),
         (null_share >= null_threshold).alias("nearly_empty"),
