@@ -6,13 +6,14 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, OneVsRest
-from pyspark.ml.feature import IDF, CountVectorizer, IndexToString, Normalizer, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, IndexToString, Normalizer, RegexTokenizer, StringIndexer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.operators.features import TERM_PATTERN, distinct_docs, doc_key, doc_weights
+from murmur.operators.features import TERM_PATTERN, distinct_docs, doc_key, doc_weights, fit_idf
 
 NB_SMOOTHING = 0.8
 
@@ -127,12 +128,14 @@ def naive_bayes_scores(texts: DataFrame, params: DataFrame, idf: DataFrame, text
 
 # ---- Spark ML pipelines ---------------------------------------------------------------
 
-def _text_stages(text_col: str, vocab_size: int):
+def tfidf_stages(idf: DataFrame, text_col: str) -> list[Transformer]:
+    """Pipeline stages that turn a text into the vector of its ``tfidf`` weights. ``idf`` is a fitted vocabulary of
+    bounded size; term by term, it gives the vector's places in alphabetical order."""
+    rows = idf.select("term", "idf").orderBy("term").collect()
     tok = RegexTokenizer(inputCol=text_col, outputCol="_terms", pattern=TERM_PATTERN, gaps=False, toLowercase=True)
-    cv = CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=vocab_size)
-    idf = IDF(inputCol="_tf", outputCol="_tfidf")
-    norm = Normalizer(inputCol="_tfidf", outputCol="features", p=2.0)
-    return [tok, cv, idf, norm]
+    counts = CountVectorizerModel.from_vocabulary([r.term for r in rows], inputCol="_terms", outputCol="_tf")
+    weigh = ElementwiseProduct(inputCol="_tf", outputCol="_tfidf", scalingVec=Vectors.dense([r.idf for r in rows]))
+    return [tok, counts, weigh, Normalizer(inputCol="_tfidf", outputCol="features", p=2.0)]
 
 
 def _fit_label_encoder(train: DataFrame, label_col: str):
@@ -142,17 +145,13 @@ def _fit_label_encoder(train: DataFrame, label_col: str):
                          handleInvalid="error").fit(train)
 
 
-def _features(train: DataFrame, text_col: str, vocab_size: int) -> PipelineModel:
-    return Pipeline(stages=_text_stages(text_col, vocab_size)).fit(train)
-
-
 def fit_boosted_trees(train: DataFrame, text_col: str = "complaint", label_col: str = "label",
                       vocab_size: int = 5000, seed: int = 42) -> PipelineModel:
     """TF-IDF features into one-vs-rest gradient-boosted trees (Spark's GBT is binary),
     with default tree settings. The saved pipeline ends with the label decoder."""
     train = train.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
     labels = _fit_label_encoder(train, label_col)
-    feats = _features(train, text_col, vocab_size)
+    feats = PipelineModel(stages=tfidf_stages(fit_idf(train, text_col, vocab_size), text_col))
     data = feats.transform(labels.transform(train)).select("features", "label_idx").cache()
     gbt = GBTClassifier(featuresCol="features", labelCol="label_idx", seed=seed)
     ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label_idx", predictionCol="_pred_idx",

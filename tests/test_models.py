@@ -11,6 +11,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.ml import PipelineModel
 
 from murmur.operators import backtest
 from murmur.operators import features as fe
@@ -60,6 +61,16 @@ def test_naive_bayes_parameters_match_direct_computation(spark):
             assert abs(params[(label, term)][0] - math.log(len(members) / len(rows))) < 1e-12
 
 
+def test_vectors_hold_the_tfidf_weights(spark):
+    rows = spark.createDataFrame([*_texts(40, 5), (900, "Été été LOAN x loan_2", "a"), (901, "", "a")], "complaint_id long, complaint string, label string")
+    idf = fe.fit_idf(rows, "complaint", 30)
+    want = {(r.complaint_id, r.term): r.weight for r in fe.tfidf(rows, rows, "complaint", max_features=30).collect()}
+    terms = sorted(r.term for r in idf.collect())
+    vectors = PipelineModel(stages=mo.tfidf_stages(idf, "complaint")).transform(rows).select("complaint_id", "features").collect()
+    got = {(r.complaint_id, terms[i]): w for r in vectors for i, w in zip(r.features.indices, r.features.values)}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
 def test_models_beat_majority_and_reload(spark, tmp_dir):
     train = spark.createDataFrame(_texts(300, 2), "complaint_id long, complaint string, label string")
     test = spark.createDataFrame(_texts(120, 3), "complaint_id long, complaint string, label string")
