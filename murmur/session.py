@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 # adaptive execution for runtime coalescing and skew splitting. Coalesced partitions may
 # be as small as 64 KB: text rows are CPU-heavy (regex masking, language detection), so on
 # small inputs parallelism matters more than partition count; large inputs are unaffected.
-# Streaming state (request de-duplication, window state) lives in RocksDB, so it can grow
+# Streaming state (event de-duplication, standing of requests) lives in RocksDB, so it can grow
 # beyond executor memory and is checkpointed incrementally.
 _JOB_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
