@@ -21,6 +21,7 @@ from murmur.sources.tables import (
     INTAKE_REQUESTS,
     ROUTING_EVENTS,
     read_table,
+    stream_path,
 )
 from murmur.streaming import outcomes, routing, unanswered
 
@@ -28,7 +29,7 @@ from murmur.streaming import outcomes, routing, unanswered
 def outcome_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly outcome counts from the event log read as a stream."""
     out = out_dir or scratch_path(spark, "outcome-counts")
-    outcomes.outcome_counts_stream(spark, data_dir, out, f"{out}/_checkpoint", glob=f"{INTAKE_EVENTS}.parquet")
+    outcomes.outcome_counts_stream(spark, stream_path(data_dir, INTAKE_EVENTS), out, f"{out}/_checkpoint")
     return outcomes.read_outcome_counts(spark, out)
 
 

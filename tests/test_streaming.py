@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from murmur.operators import intake as it
 from murmur.operators import masking as m
 from murmur.sources.tables import read_table
-from murmur.streaming import outcomes, routing
+from murmur.streaming import jobs, outcomes, routing
 
 
 def _split_files(src: str, out_dir: str, order: str, parts: int) -> list[str]:
@@ -48,6 +48,23 @@ def test_outcome_counts_stream_restart_equals_batch(spark, sf001, tmp_dir):
     assert got == want
 
 
+def _as_folders(src: str, out_dir: str, **order: str) -> str:
+    """The tables of ``src``, those in ``order`` stored as folders of three files."""
+    for name in os.listdir(src):
+        if name.removesuffix(".parquet") not in order:
+            os.symlink(os.path.join(src, name), os.path.join(out_dir, name))
+    for name, column in order.items():
+        os.makedirs(f"{out_dir}/{name}.parquet")
+        _split_files(f"{src}/{name}.parquet", f"{out_dir}/{name}.parquet", column, 3)
+    return out_dir
+
+
+def test_outcome_counts_of_a_folder(spark, sf001, tmp_dir):
+    folders = _as_folders(sf001, tmp_dir, intake_events="logged_at")
+    got, want = (sorted(map(tuple, jobs.outcome_counts(spark, root).collect())) for root in (folders, sf001))
+    assert got == want and got
+
+
 def test_retrain_signal_stream_restart(spark, sf001, tmp_dir):
     staging, source, out = f"{tmp_dir}/staging", f"{tmp_dir}/source", f"{tmp_dir}/out"
     os.makedirs(staging)
