@@ -36,7 +36,7 @@ def outcome_counts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def retrain_signal_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The retraining signal kept up to date from the drift log read as a stream."""
     out = out_dir or scratch_path(spark, "retrain-signal")
-    outcomes.retrain_signal_stream(spark, data_dir, out, f"{out}/_checkpoint", glob=f"{DRIFT_LOG}.parquet")
+    outcomes.retrain_signal_stream(spark, stream_path(data_dir, DRIFT_LOG), out, f"{out}/_checkpoint")
     return outcomes.read_retrain_signal(spark, out)
 
 

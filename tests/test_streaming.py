@@ -65,6 +65,11 @@ def test_outcome_counts_of_a_folder(spark, sf001, tmp_dir):
     assert got == want and got
 
 
+def test_retrain_signal_stream_of_a_folder(spark, sf001, tmp_dir):
+    row = jobs.retrain_signal_stream(spark, _as_folders(sf001, tmp_dir, drift_log="entity_id")).first()
+    assert row.n_drift_records == read_table(spark, sf001, "drift_log").count() > 0
+
+
 def test_retrain_signal_stream_restart(spark, sf001, tmp_dir):
     staging, source, out = f"{tmp_dir}/staging", f"{tmp_dir}/source", f"{tmp_dir}/out"
     os.makedirs(staging)
