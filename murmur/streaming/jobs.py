@@ -44,14 +44,13 @@ def route_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Requests routed as they arrive; logs are appended per micro-batch."""
     out = out_dir or scratch_path(spark, "route-stream")
     routing.route_stream(
-        spark, data_dir, out, f"{out}/_checkpoint",
+        spark, stream_path(data_dir, INTAKE_REQUESTS), out, f"{out}/_checkpoint",
         read_table(spark, data_dir, REQUEST_EMBEDDINGS),
         read_table(spark, data_dir, REFERENCE_EMBEDDINGS),
         m.load_lexicon(read_table(spark, data_dir, LEXICON)),
         read_table(spark, data_dir, PREDICTION_LOG),
         read_table(spark, data_dir, DRIFT_LOG),
         classify=log_trained_classifier(spark, data_dir),
-        glob=f"{INTAKE_REQUESTS}.parquet",
     )
     return routing.read_routed(spark, out)
 
@@ -59,7 +58,7 @@ def route_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def unanswered_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None, wait: dt.timedelta = unanswered.WAIT) -> DataFrame:
     """Requests that got no outcome within ``wait`` of their receipt, from both logs read as streams."""
     out = out_dir or scratch_path(spark, "unanswered-requests")
-    unanswered.watch_requests(spark, data_dir, data_dir, out, f"{out}/_checkpoint", f"{INTAKE_REQUESTS}.parquet", f"{ROUTING_EVENTS}.parquet")
+    unanswered.watch_requests(spark, stream_path(data_dir, INTAKE_REQUESTS), stream_path(data_dir, ROUTING_EVENTS), out, f"{out}/_checkpoint")
     return unanswered.read_unanswered(spark, out, wait)
 
 

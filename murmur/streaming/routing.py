@@ -55,7 +55,10 @@ def route_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = read_written(spark, f"{out_dir}/routed", "request_id long, batch_id long").where(F.col("batch_id") < batch_id)
-        rows = batch.join(earlier, "request_id", "left_anti").persist()
+        # Read back in the caller's session: queries on the batch itself run without adaptive execution.
+        arrived = f"{out_dir}/arrived/batch_id={batch_id}"
+        batch.join(earlier, "request_id", "left_anti").write.mode("overwrite").parquet(arrived)
+        rows = spark.read.schema(REQUEST_SCHEMA).parquet(arrived)
         own = vectors.join(rows.select("request_id"), "request_id", "left_semi")
         routed = it.route(rows, own, refs, lexicon, classify).persist()
         routed.select(*it.ROUTED_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/routed/batch_id={batch_id}")
@@ -70,7 +73,6 @@ def route_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
             F.lit(None).cast("string").alias("product"), F.lit(None).cast("string").alias("department"),
         ).write.mode("overwrite").parquet(f"{out_dir}/drift_log/batch_id={batch_id}")
         routed.unpersist()
-        rows.unpersist()
 
     query = (requests.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

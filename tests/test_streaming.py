@@ -84,6 +84,12 @@ def test_retrain_signal_stream_restart(spark, sf001, tmp_dir):
     assert row.n_drift_records == total and row.retrain == (total >= 6)
 
 
+def test_route_stream_of_a_folder(spark, data_root, tmp_dir):
+    folders = _as_folders(os.path.join(data_root, "sf0.001"), tmp_dir, intake_requests="received_at")
+    ids = [r.request_id for r in jobs.route_stream(spark, folders).select("request_id").collect()]
+    assert sorted(ids) == sorted(r.request_id for r in read_table(spark, folders, "intake_requests").select("request_id").distinct().collect())
+
+
 def test_route_stream_restart_equals_batch(spark, sf001, tmp_dir):
     staging, source, out = f"{tmp_dir}/staging", f"{tmp_dir}/source", f"{tmp_dir}/out"
     os.makedirs(staging)
