@@ -6,14 +6,13 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, OneVsRest
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, IndexToString, Normalizer, RegexTokenizer, StringIndexer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.operators.features import TERM_PATTERN, distinct_docs, doc_key, doc_weights, fit_idf
+from murmur.operators.features import distinct_docs, doc_key, fit_idf, tfidf_stages, weigh_terms
 
 NB_SMOOTHING = 0.8
 
@@ -52,15 +51,13 @@ def train_naive_bayes_texts(rows: DataFrame, text_col: str, label_col: str, idf:
                             smoothing: float = NB_SMOOTHING) -> DataFrame:
     """Naive Bayes parameters straight from (text, label) rows, repeats counted.
 
-    Rows are collapsed to (text key, label, multiplicity) and each distinct text is
-    weighted once, so no row identifier is needed and a heavily repeated text adds one
-    weighted row to the shuffle.
+    Each row's weights are summed by label and term where the row is, so no row identifier
+    is needed and only the sums are shuffled.
     """
     data = rows.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-    mult = data.groupBy(doc_key(text_col).alias("doc"), F.col(label_col).alias("label")).agg(F.count("*").alias("_m"))
-    weights = doc_weights(distinct_docs(data, text_col), idf)
-    per_term = weights.join(mult, "doc").groupBy("label", "term").agg(F.sum(F.col("weight") * F.col("_m")).alias("_tw"))
-    labels = mult.groupBy("label").agg(F.sum("_m").alias("_n"))
+    data = data.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
+    per_term = weigh_terms(data, idf, "text", ["label"]).groupBy("label", "term").agg(F.sum("weight").alias("_tw"))
+    labels = data.groupBy("label").agg(F.count("*").alias("_n"))
     return _naive_bayes_params(per_term, labels, idf, smoothing)
 
 
@@ -91,7 +88,7 @@ def naive_bayes_doc_scores(texts: DataFrame, params: DataFrame, idf: DataFrame,
     classes = sorted(r.label for r in prior_rows)
     priors = dict((r.label, r.log_prior) for r in prior_rows)
     docs = distinct_docs(texts, text_col)
-    w = doc_weights(docs, idf)
+    w = weigh_terms(docs, idf, "_text", ["doc"])
     p = params.select("label", "term", "log_prob")
     if len(classes) * idf.count() <= MAX_BROADCAST_PARAMS:
         p = F.broadcast(p)
@@ -128,16 +125,6 @@ def naive_bayes_scores(texts: DataFrame, params: DataFrame, idf: DataFrame, text
 
 # ---- Spark ML pipelines ---------------------------------------------------------------
 
-def tfidf_stages(idf: DataFrame, text_col: str) -> list[Transformer]:
-    """Pipeline stages that turn a text into the vector of its ``tfidf`` weights. ``idf`` is a fitted vocabulary of
-    bounded size; term by term, it gives the vector's places in alphabetical order."""
-    rows = idf.select("term", "idf").orderBy("term").collect()
-    tok = RegexTokenizer(inputCol=text_col, outputCol="_terms", pattern=TERM_PATTERN, gaps=False, toLowercase=True)
-    counts = CountVectorizerModel.from_vocabulary([r.term for r in rows], inputCol="_terms", outputCol="_tf")
-    weigh = ElementwiseProduct(inputCol="_tf", outputCol="_tfidf", scalingVec=Vectors.dense([r.idf for r in rows]))
-    return [tok, counts, weigh, Normalizer(inputCol="_tfidf", outputCol="features", p=2.0)]
-
-
 def _fit_label_encoder(train: DataFrame, label_col: str):
     """Label -> index in sorted order; kept out of the inference pipeline so unseen
     labels of scored rows never drop or break a row."""

@@ -71,6 +71,15 @@ def test_vectors_hold_the_tfidf_weights(spark):
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
+def test_terms_are_weighed_without_moving_texts(spark):
+    rows = spark.createDataFrame(_texts(40, 6), "complaint_id long, complaint string, label string")
+    idf = fe.fit_idf(rows, "complaint", 30)
+    weights = fe.tfidf(rows, rows, "complaint", max_features=30)
+    assert "Exchange" not in weights._jdf.queryExecution().executedPlan().toString() and weights.count() > 0
+    nothing = fe.tfidf(rows, rows.where("false"), "complaint")
+    assert nothing.count() == 0 and idf.count() == len({r.term for r in weights.collect()})
+
+
 def test_models_beat_majority_and_reload(spark, tmp_dir):
     train = spark.createDataFrame(_texts(300, 2), "complaint_id long, complaint string, label string")
     test = spark.createDataFrame(_texts(120, 3), "complaint_id long, complaint string, label string")
