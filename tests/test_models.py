@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from murmur.operators import backtest
 from murmur.operators import features as fe
@@ -80,6 +81,16 @@ def test_terms_are_weighed_without_moving_texts(spark):
     assert nothing.count() == 0 and idf.count() == len({r.term for r in weights.collect()})
 
 
+def test_naive_bayes_of_repeated_texts_counts_each_row(spark):
+    rows = spark.createDataFrame([*_texts(40, 7), *_texts(10, 7)], "complaint_id long, complaint string, label string").withColumn("_row", F.monotonically_increasing_id())
+    idf = fe.fit_idf(rows, "complaint", 30)
+    fitted = mo.train_naive_bayes_texts(rows, "complaint", "label", idf)
+    assert "xxhash64" not in fitted._jdf.queryExecution().executedPlan().toString()  # texts aren't moved to meet their copies
+    by_row = mo.train_naive_bayes(fe.tfidf(rows, rows, "complaint", ["_row"], 30), rows.select("_row", "label"), idf, "label", ["_row"])
+    got, want = ({(r.label, r.term): (r.log_prior, r.log_prob) for r in df.collect()} for df in (fitted, by_row))
+    assert got.keys() == want.keys() and all(np.allclose(got[k], want[k]) for k in want)
+
+
 def test_models_beat_majority_and_reload(spark, tmp_dir):
     train = spark.createDataFrame(_texts(300, 2), "complaint_id long, complaint string, label string")
     test = spark.createDataFrame(_texts(120, 3), "complaint_id long, complaint string, label string")
