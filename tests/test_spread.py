@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from murmur.operators import sampling
 
 
-@pytest.mark.parametrize("balance", [sampling.oversample])
+@pytest.mark.parametrize("balance", [sampling.oversample, lambda rows: sampling.undersample(rows, min_count=1)])
 def test_rows_of_a_label_are_balanced_by_several_tasks(spark, balance):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}  # as for large tables
     before = {key: spark.conf.get(key) for key in settings}
