@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from murmur.functions import vectors
 from murmur.operators import sampling
 
 
@@ -23,3 +26,16 @@ def test_rows_of_a_label_are_balanced_by_several_tasks(spark, balance):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert "SortMergeJoin" in plan and not re.search(r"SortMergeJoin \[label#\d+\]", plan)  # no join deals rows by label alone
+
+
+def test_vectors_are_matched_one_pair_of_blocks_at_a_time():
+    draw = np.random.default_rng(5)
+    sides = [[[{"id": 10 * b + i, "embedding": list(draw.normal(size=3))} for i in range(n)] for b in range(4)] for n in (5, 7)]
+    kind = pa.list_(pa.struct([("id", pa.int64()), ("embedding", pa.list_(pa.float32()))]))
+    found = list(vectors.best_matches(iter([pa.RecordBatch.from_arrays([pa.array(side, kind) for side in sides], ["q", "r"])])))
+    assert [part.num_rows for part in found] == [5] * 4
+    for part, here, there in zip(found, *sides):
+        a, b = (np.array([x["embedding"] for x in side]) for side in (here, there))
+        cosines = a @ b.T / np.linalg.norm(a, axis=1)[:, None] / np.linalg.norm(b, axis=1)
+        assert part["sim"].to_pylist() == pytest.approx(cosines.max(axis=1), abs=1e-6)
+        assert part["ref_id"].to_pylist() == [there[i]["id"] for i in cosines.argmax(axis=1)]
