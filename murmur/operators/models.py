@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.feature import IndexToString, StringIndexer
@@ -107,17 +109,40 @@ def naive_bayes_doc_scores(texts: DataFrame, params: DataFrame, idf: DataFrame,
     )
 
 
+def _score_rows(texts: DataFrame, params: DataFrame, priors: dict[str, float], idf: DataFrame, text_col: str, ids: list[str]) -> DataFrame:
+    classes, stages = sorted(priors), tfidf_stages(idf, "_text")
+    column, place = ({name: i for i, name in enumerate(names)} for names in (classes, stages[1].vocabulary))
+    weights = np.zeros((len(place), len(classes)))
+    for r in params.select("label", "term", "log_prob").toLocalIterator():
+        weights[place[r.term], column[r.label]] = r.log_prob
+    shared = texts.sparkSession.sparkContext.broadcast((weights, np.array([priors[c] for c in classes])))
+
+    @F.pandas_udf("array<double>")
+    def score(indices: pd.Series, values: pd.Series) -> pd.Series:
+        weights, prior = shared.value
+        return pd.Series([prior + v @ weights[i] for i, v in zip(indices, values)], dtype=object)
+
+    rows = texts.where(F.col(text_col).isNotNull()).select(*ids, F.col(text_col).alias("_text"))
+    vector = F.unwrap_udt(F.col("features"))
+    scored = PipelineModel(stages=stages).transform(rows).select(*ids, score(vector["indices"], vector["values"]).alias("scores"))
+    labels = F.array(*[F.lit(c) for c in classes])
+    return scored.withColumn("predicted_label", F.element_at(labels, F.array_position("scores", F.array_max("scores")).cast("int")))
+
+
 def naive_bayes_scores(texts: DataFrame, params: DataFrame, idf: DataFrame, text_col: str = "complaint",
                        id_cols: list[str] | None = None) -> DataFrame:
     """Class scores (log prior + sum of weight x log_prob) per row, in sorted label order,
     with the decoded label (first label wins a tie).
 
-    Each distinct text is scored once: its TF-IDF weights meet the parameter table
-    (classes x vocabulary; broadcast when it has at most MAX_BROADCAST_PARAMS rows, joined
-    otherwise) and are summed per (text, class); a text with no vocabulary term scores its
-    priors. Rows are then joined back by text key.
+    With at most MAX_BROADCAST_PARAMS parameters (classes x vocabulary), every row is scored
+    where it is, as the product of its TF-IDF vector with the parameters. With more, each
+    distinct text's weights are joined to the parameter table and summed per (text, class), and
+    rows are joined back by text key. A text with no vocabulary term scores its priors.
     """
     ids = id_cols or ["complaint_id"]
+    priors = {r.label: r.log_prior for r in params.select("label", "log_prior").distinct().collect()}
+    if priors and len(priors) * idf.count() <= MAX_BROADCAST_PARAMS:
+        return _score_rows(texts, params, priors, idf, text_col, ids)
     per_doc = naive_bayes_doc_scores(texts, params, idf, text_col)
     keyed = texts.where(F.col(text_col).isNotNull()).select(*ids, doc_key(text_col).alias("doc"))
     return keyed.join(per_doc, "doc").select(*ids, "scores", "predicted_label")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from murmur.functions import vectors
-from murmur.operators import sampling
+from murmur.operators import features, models, sampling
 
 
 @pytest.mark.parametrize("balance", [sampling.oversample, lambda rows: sampling.undersample(rows, min_count=1)])
@@ -39,3 +39,17 @@ def test_vectors_are_matched_one_pair_of_blocks_at_a_time():
         cosines = a @ b.T / np.linalg.norm(a, axis=1)[:, None] / np.linalg.norm(b, axis=1)
         assert part["sim"].to_pylist() == pytest.approx(cosines.max(axis=1), abs=1e-6)
         assert part["ref_id"].to_pylist() == [there[i]["id"] for i in cosines.argmax(axis=1)]
+
+
+def test_naive_bayes_scores_each_row_where_it_is(spark, monkeypatch):
+    texts = [(1, "red apple pie", "x"), (2, "blue boat boat", "y"), (3, "red boat", "x"), (3, "red boat", "x"), (4, "??", "y"), (5, None, "x")]
+    rows = spark.createDataFrame(texts, "complaint_id long, complaint string, label string")
+    idf = features.fit_idf(rows, "complaint").localCheckpoint()
+    params = models.train_naive_bayes_texts(rows, "complaint", "label", idf).localCheckpoint()
+    scored = models.naive_bayes_scores(rows.coalesce(1), params, idf)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(models, "MAX_BROADCAST_PARAMS", 0)
+    got, want = (sorted(table.collect()) for table in (scored, models.naive_bayes_scores(rows, params, idf)))
+    assert len(got) == len(want) == 5
+    for a, b in zip(got, want):
+        assert (a.complaint_id, a.predicted_label) == (b.complaint_id, b.predicted_label) and a.scores == pytest.approx(b.scores)
