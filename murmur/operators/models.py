@@ -9,11 +9,11 @@ import json
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.operators import boosted_trees
 from murmur.operators.features import distinct_docs, doc_key, fit_idf, tfidf_stages, weigh_terms
 
 NB_SMOOTHING = 0.8
@@ -158,19 +158,14 @@ def _fit_label_encoder(train: DataFrame, label_col: str):
 
 
 def fit_boosted_trees(train: DataFrame, text_col: str = "complaint", label_col: str = "label",
-                      vocab_size: int = 5000, seed: int = 42) -> PipelineModel:
-    """TF-IDF features into one-vs-rest gradient-boosted trees (Spark's GBT is binary),
-    with default tree settings. The saved pipeline ends with the label decoder."""
+                      vocab_size: int = 5000) -> PipelineModel:
+    """TF-IDF features into one-vs-rest gradient-boosted trees. The saved pipeline ends with the label decoder."""
     train = train.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
     labels = _fit_label_encoder(train, label_col)
     feats = PipelineModel(stages=tfidf_stages(fit_idf(train, text_col, vocab_size), text_col))
-    data = feats.transform(labels.transform(train)).select("features", "label_idx").cache()
-    gbt = GBTClassifier(featuresCol="features", labelCol="label_idx", seed=seed)
-    ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label_idx", predictionCol="_pred_idx",
-                    parallelism=8).fit(data)
-    data.unpersist()
+    trees = boosted_trees.fit(feats.transform(labels.transform(train)), len(labels.labels))
     decode = IndexToString(inputCol="_pred_idx", outputCol="predicted_label", labels=labels.labels)
-    return PipelineModel(stages=[*feats.stages, ovr, decode])
+    return PipelineModel(stages=[*feats.stages, trees, decode])
 
 
 def save_model(model: PipelineModel, path: str, meta: dict | None = None) -> None:
