@@ -1,9 +1,8 @@
 """Label encoding, TF-IDF features, label keywords and fixed-length token encoding.
 
 With a vocabulary of bounded size, each text is weighed in its own row, without a shuffle.
-Label keywords, whose vocabulary has no bound, and token encoding key texts by a 96-bit hash
-(two independent hashes), so that equal texts are featurised once; the per-document counts
-and norms reuse the partitioning by that key.
+Label keywords, whose vocabulary has no bound, count the terms of a text in its own row too.
+They and token encoding key texts by a 96-bit hash (two independent hashes).
 """
 
 from __future__ import annotations
@@ -15,11 +14,13 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from murmur.functions.labels import DEPARTMENT_LABELS, PRODUCT_LABELS, label_index
+from murmur.sources.logs import write_step
 
 # Terms: maximal runs of two or more word characters (letters, digits, underscore and
 # combining marks, so Devanagari words with vowel signs stay whole), after lower-casing.
 TERM_PATTERN = r"[\p{L}\p{N}\p{M}_]{2,}"
 MAX_FEATURES = 5000
+MAX_BROADCAST_TERMS = 1_000_000  # a larger table of terms is joined by shuffling
 MAX_SEQUENCE_LENGTH = 128
 PAD_ID, UNK_ID, CLS_ID, SEP_ID = 0, 1, 2, 3
 FIRST_TERM_ID = 4
@@ -35,6 +36,18 @@ def terms_of(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(t), F.lit(TERM_PATTERN), 0)
 
 
+def term_runs(terms: Column) -> Column:
+    """Each distinct one of ``terms``, repeated as often as it occurs, with spaces between; see ``split_run``. Terms are
+    thus counted where their text is, and a task holds one text at a time. Terms have no white space."""
+    return F.regexp_extract_all(F.array_join(F.sort_array(terms), " "), F.lit(r"(\S+)(?: \1(?!\S))*+"), 0)
+
+
+def split_run(run: str) -> tuple[Column, Column]:
+    """The term of a run and how often it occurs."""
+    term = F.substring_index(F.col(run), " ", 1)
+    return term, F.expr(f"(char_length({run}) + 1) div (char_length(substring_index({run}, ' ', 1)) + 1)")
+
+
 def distinct_docs(rows: DataFrame, text_col: str) -> DataFrame:
     """(doc, text) for each distinct non-NULL text, hash-partitioned by doc."""
     return (
@@ -45,14 +58,6 @@ def distinct_docs(rows: DataFrame, text_col: str) -> DataFrame:
     )
 
 
-def term_counts(docs: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
-    """(doc, term, tf) from partitioned docs; grouped within the existing partitioning."""
-    toks = docs.select("doc", F.explode(terms_of("_text")).alias("term"))
-    if stop_words:
-        toks = toks.where(~F.col("term").isin(stop_words))
-    return toks.groupBy("doc", "term").agg(F.count("*").alias("tf"))
-
-
 def fit_idf(fit_rows: DataFrame, text_col: str, max_features: int | None = MAX_FEATURES,
             stop_words: list[str] | None = None) -> DataFrame:
     """(term, idf) for the vocabulary fitted on ``fit_rows`` (every row is a document,
@@ -95,14 +100,6 @@ def weigh_terms(rows: DataFrame, idf: DataFrame, text_col: str, keep: list[str])
         *keep, F.get(terms, F.col("_e.i")).alias("term"), F.col("_e.w").alias("weight"))
 
 
-def doc_weights(docs: DataFrame, idf: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
-    """(doc, term, weight): tf x idf over a vocabulary of any size, L2-normalised per document."""
-    tf = term_counts(docs, stop_words).join(idf.select("term", "idf"), "term")
-    raw = tf.select("doc", "term", (F.col("tf") * F.col("idf")).alias("_w"))
-    norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy("doc")))
-    return raw.select("doc", "term", (F.col("_w") / norm).alias("weight"))
-
-
 def tfidf(rows: DataFrame, fit_rows: DataFrame, text_col: str = "complaint", id_cols: list[str] | None = None,
           max_features: int = MAX_FEATURES) -> DataFrame:
     """One row per input row and vocabulary term with non-zero weight.
@@ -118,23 +115,28 @@ def label_keywords(rows: DataFrame, text_col: str = "complaint", label_col: str
                    stop_words: list[str] | None = None) -> DataFrame:
     """Top terms per label by mean TF-IDF over all of the label's rows (zeros included).
 
-    TF-IDF is fitted on all the rows with an uncapped vocabulary and stop words removed,
-    so the term table is joined, not broadcast. The top-n per label uses a window whose
+    TF-IDF is fitted on all the rows with an uncapped vocabulary and stop words removed. A term's
+    idf is the same in all texts, so texts are only summed by label and term, each divided by its
+    length; the lengths are one number per distinct text. The top-n per label uses a window whose
     group limit Spark applies before the shuffle.
     """
     stop = StopWordsRemover.loadDefaultStopWords("english") if stop_words is None else stop_words
-    data = rows.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-    idf = fit_idf(data, text_col, None, stop)
-    docs = distinct_docs(data, text_col)
-    weights = doc_weights(docs, idf, stop)
-    per_label_doc = data.groupBy(label_col, doc_key(text_col).alias("doc")).agg(F.count("*").alias("_m"))
-    label_n = data.groupBy(label_col).agg(F.count("*").alias("_n"))
-    sums = weights.join(per_label_doc, "doc").groupBy(label_col, "term").agg(
-        F.sum(F.col("weight") * F.col("_m")).alias("_s")
-    )
-    scores = sums.join(label_n, label_col).select(
-        F.col(label_col).alias("label"), F.col("term").alias("keyword"), (F.col("_s") / F.col("_n")).alias("score")
-    )
+    data = rows.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()).select(
+        F.col(label_col).alias("label"), doc_key(text_col).alias("doc"), F.col(text_col).alias("_text"))
+    idf = write_step(fit_idf(data, "_text", None, stop).select("term", "idf"), "idf")
+    term, tf = split_run("_run")
+    # the empty term counts how often a text is there
+    words = data.select("doc", F.explode(F.concat(term_runs(terms_of("_text")), F.array(F.lit("")))).alias("_run")).select(
+        "doc", term.alias("term"), tf.alias("tf"))
+    known = F.broadcast(idf) if idf.count() <= MAX_BROADCAST_TERMS else idf
+    squares = words.join(known, "term", "left").groupBy("doc").agg(
+        F.sum(F.pow(F.col("tf") * F.col("idf"), 2)).alias("_squares"), F.count_if(F.col("term") == "").alias("_copies"))
+    lengths = squares.where("_squares > 0").select("doc", F.sqrt(F.col("_squares") / F.col("_copies")).alias("_length"))
+    sums = data.join(lengths, "doc").select("label", "_length", F.explode(term_runs(terms_of("_text"))).alias("_run")).select(
+        "label", term.alias("term"), (tf / F.col("_length")).alias("_w")).groupBy("label", "term").agg(F.sum("_w").alias("_s"))
+    label_n = data.groupBy("label").agg(F.count("*").alias("_n"))
+    scores = sums.join(idf, "term").join(F.broadcast(label_n), "label").select(
+        "label", F.col("term").alias("keyword"), (F.col("_s") * F.col("idf") / F.col("_n")).alias("score"))
     w = Window.partitionBy("label").orderBy(F.desc("score"), F.asc("keyword"))
     return scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n).select(
         "label", F.col("rank").cast("int"), "keyword", "score"

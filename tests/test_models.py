@@ -81,6 +81,21 @@ def test_terms_are_weighed_without_moving_texts(spark):
     assert nothing.count() == 0 and idf.count() == len({r.term for r in weights.collect()})
 
 
+def test_keywords_count_terms_where_the_texts_are(spark):
+    texts = [("loan loan fee the", "a"), ("loan loan fee the", "a"), ("fee card", "a"), ("card card_2 card", "b"), ("the", "b"), (None, "b"), ("fee", None)]
+    found = fe.label_keywords(spark.createDataFrame(texts, "complaint string, label string"))
+    assert "Window [sum" not in found._jdf.queryExecution().executedPlan().toString()  # terms don't meet again to measure their text
+    docs = [([w for w in text.split() if w != "the"], label) for text, label in texts if text and label]
+    idf = {w: math.log((1 + len(docs)) / (1 + sum(w in words for words, _ in docs))) + 1 for w in ("loan", "fee", "card", "card_2")}
+    want = Counter()
+    for words, label in docs:
+        weights = {w: words.count(w) * idf[w] for w in set(words)}
+        for w in weights:
+            want[label, w] += weights[w] / math.hypot(*weights.values()) / sum(own == label for _, own in docs)
+    got = {(r.label, r.keyword): r.score for r in found.collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
 def test_naive_bayes_of_repeated_texts_counts_each_row(spark):
     rows = spark.createDataFrame([*_texts(40, 7), *_texts(10, 7)], "complaint_id long, complaint string, label string").withColumn("_row", F.monotonically_increasing_id())
     idf = fe.fit_idf(rows, "complaint", 30)
